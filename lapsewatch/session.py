@@ -56,3 +56,15 @@ def is_local_path(path: str) -> bool:
 def ensure_dir(path: str) -> None:
     if is_local_path(path):
         os.makedirs(local_path(path), exist_ok=True)
+
+
+def ship_package() -> None:
+    """Let Python tasks run package code on executors without installing it there.
+
+    Functions and classes of this package that a task closes over are pickled by
+    value instead of by reference.
+    """
+    import lapsewatch
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(lapsewatch)
