@@ -13,6 +13,10 @@ from pyspark.sql import types as T
 # Microseconds kept so timestamps survive a round trip exactly.
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss[.SSSSSS]"
 WRITE_TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
+# Spark compares the unquoted token with ``nullValue``, so an empty ``nullValue`` would
+# also null a quoted empty string. The parser already gives null for an unquoted
+# empty field, so the reader's null token is set to text that never occurs.
+NO_NULL_TOKEN = "\u0000\u0001null\u0001\u0000"
 
 
 def read_csv_table(spark: SparkSession, path: str, schema: T.StructType,
@@ -26,7 +30,7 @@ def read_csv_table(spark: SparkSession, path: str, schema: T.StructType,
     return (spark.read.schema(schema)
             .option("header", True).option("multiLine", True)
             .option("quote", '"').option("escape", '"')
-            .option("nullValue", "").option("emptyValue", "")
+            .option("nullValue", NO_NULL_TOKEN).option("emptyValue", "")
             .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
             .option("timestampNTZFormat", timestamp_format)
             .option("mode", "FAILFAST")
