@@ -92,7 +92,7 @@ def train_repeat_model(train: DataFrame, features: list[str], label: str = "repe
     checkpoint_root(train.sparkSession)
     gbt = GBTClassifier(featuresCol=FEATURES_VECTOR, labelCol="_label", maxIter=max_iter,
                         maxDepth=max_depth, stepSize=step_size, seed=seed, maxBins=max_bins,
-                        cacheNodeIds=True, checkpointInterval=10)
+                        cacheNodeIds=False, checkpointInterval=10)
     if weight_col:
         gbt.setWeightCol(weight_col)
     data = _stable_layout(train.withColumn("_label", F.col(label).cast("double")), partitions)
@@ -106,7 +106,7 @@ def train_clv_model(train: DataFrame, features: list[str], target: str = "log_ta
     checkpoint_root(train.sparkSession)
     gbt = GBTRegressor(featuresCol=FEATURES_VECTOR, labelCol=target, lossType="squared",
                        maxIter=max_iter, maxDepth=max_depth, stepSize=step_size, seed=seed,
-                       maxBins=max_bins, cacheNodeIds=True, checkpointInterval=10)
+                       maxBins=max_bins, cacheNodeIds=False, checkpointInterval=10)
     data = _stable_layout(train, partitions)
     return Pipeline(stages=[*_prep_stages(features), gbt]).fit(data)
 
