@@ -24,7 +24,8 @@ def _union(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
-def _unpivot(df: DataFrame, cols: list[str], value_type: str, table_name: str | None) -> DataFrame:
+def unpivot(df: DataFrame, cols: list[str], value_type: str, table_name: str | None) -> DataFrame:
+    """Long form ``(table_name?, column_name, value)`` with every value cast to ``value_type``."""
     ids = [F.lit(table_name).alias("table_name")] if table_name is not None else []
     stacked = df.select(*ids, F.explode(F.array(*[
         F.struct(F.lit(c).alias("column_name"), F.col(c).cast(value_type).alias("value"))
@@ -56,11 +57,12 @@ def describe_numeric(df: DataFrame, cols: list[str] | None = None, table_name: s
     """Count, mean, sample std (null below 2 values), min, exact quartiles and max per column."""
     if cols is None:
         cols = [f.name for f in df.schema.fields if isinstance(f.dataType, NUMERIC_TYPES)]
-    long = _unpivot(df, cols, value_type, table_name)
-    return _describe_long(long, ["table_name"] if table_name is not None else [])
+    long = unpivot(df, cols, value_type, table_name)
+    return describe_long(long, ["table_name"] if table_name is not None else [])
 
 
-def _describe_long(long: DataFrame, extra_keys: list[str]) -> DataFrame:
+def describe_long(long: DataFrame, extra_keys: list[str]) -> DataFrame:
+    """Numeric describe of a long ``(keys..., column_name, value)`` frame, per column."""
     keys = [*extra_keys, "column_name"]
     v = F.col("value")
     basic = long.groupBy(*keys).agg(
@@ -77,11 +79,11 @@ def describe_numeric_tables(tables: dict[str, DataFrame]) -> DataFrame:
     for name, df in tables.items():
         cols = [f.name for f in df.schema.fields if isinstance(f.dataType, NUMERIC_TYPES)]
         if cols:
-            longs.append(_unpivot(df, cols, "double", name))
-    return _describe_long(_union(longs), ["table_name"])
+            longs.append(unpivot(df, cols, "double", name))
+    return describe_long(_union(longs), ["table_name"])
 
 
-def _describe_text_long(long: DataFrame, extra_keys: list[str]) -> DataFrame:
+def describe_text_long(long: DataFrame, extra_keys: list[str]) -> DataFrame:
     keys = [*extra_keys, "column_name"]
     per_value = (long.where(F.col("value").isNotNull())
                  .groupBy(*keys, "value").agg(F.count(F.lit(1)).alias("_n")))
@@ -101,8 +103,8 @@ def describe_categorical(df: DataFrame, cols: list[str] | None = None,
     """Non-null count, distinct values, most frequent value (ties: smallest in byte order), its count."""
     if cols is None:
         cols = [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
-    long = _unpivot(df, cols, "string", table_name)
-    return _describe_text_long(long, ["table_name"] if table_name is not None else [])
+    long = unpivot(df, cols, "string", table_name)
+    return describe_text_long(long, ["table_name"] if table_name is not None else [])
 
 
 def describe_categorical_tables(tables: dict[str, DataFrame]) -> DataFrame:
@@ -110,8 +112,8 @@ def describe_categorical_tables(tables: dict[str, DataFrame]) -> DataFrame:
     for name, df in tables.items():
         cols = [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
         if cols:
-            longs.append(_unpivot(df, cols, "string", name))
-    return _describe_text_long(_union(longs), ["table_name"])
+            longs.append(unpivot(df, cols, "string", name))
+    return describe_text_long(_union(longs), ["table_name"])
 
 
 def duplicate_count(df: DataFrame) -> DataFrame:

@@ -69,12 +69,18 @@ def customer_profiles(scored: DataFrame, ids: DataFrame, id_col: str = KEY) -> D
 
 def risk_report(top: DataFrame, value_col: str = "clv_target", proba_col: str = "repeat_purchase_proba") -> DataFrame:
     """Display table: spend to 2 decimals and probability as a percentage to 1 decimal
-    (both correctly rounded, ties to even), with currency, percent and out-of-5 labels."""
-    spend = round_exact(F.col(value_col), 2)
-    pct = round_exact(F.col(proba_col) * 100, 1)
-    return top.select(
-        "rank", KEY, spend.alias("spend"), pct.alias("repeat_probability_pct"), "avg_review_score",
-        "tenure_days",
-        F.concat(F.lit("R$"), format_fixed(spend, 2)).alias("spend_label"),
-        F.concat(format_fixed(pct, 1), F.lit("%")).alias("probability_label"),
+    (both correctly rounded, ties to even), with currency, percent and out-of-5 labels.
+
+    Rounding and formatting are two projections: the rounded value is referenced many
+    times by the formatter, and a separate projection keeps Spark from inlining it
+    into every reference.
+    """
+    rounded = top.select(
+        "rank", KEY, round_exact(F.col(value_col), 2).alias("spend"),
+        round_exact(F.col(proba_col) * 100, 1).alias("repeat_probability_pct"),
+        "avg_review_score", "tenure_days")
+    return rounded.select(
+        "*",
+        F.concat(F.lit("R$"), format_fixed(F.col("spend"), 2)).alias("spend_label"),
+        F.concat(format_fixed(F.col("repeat_probability_pct"), 1), F.lit("%")).alias("probability_label"),
         F.concat(F.col("avg_review_score").cast("string"), F.lit("/5")).alias("review_label"))

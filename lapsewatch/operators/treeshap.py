@@ -207,7 +207,12 @@ def shap_values(df: DataFrame, key: str, features: list[str], tables: LeafTables
 
     cols = [key, *[F.col(c).cast("double").alias(c) for c in passthrough],
             *[F.col(f).cast("double").alias(f) for f in features]]
-    return df.select(*cols).mapInPandas(attribute, out_schema)
+    rows = df.select(*cols)
+    # The work is CPU-bound per row: give every core a share when the input is in few pieces.
+    cores = spark.sparkContext.defaultParallelism
+    if rows.rdd.getNumPartitions() < cores:
+        rows = rows.repartition(cores)
+    return rows.mapInPandas(attribute, out_schema)
 
 
 def to_long(wide: DataFrame, key: str, features: list[str]) -> DataFrame:

@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapsewatch.operators.profiling import _unpivot
+from lapsewatch.operators.profiling import unpivot
 from lapsewatch.plans.feature_jobs import load_features
 from lapsewatch.sources.schemas import CUSTOMER_FEATURES
 from lapsewatch.sources.tables import read_table
@@ -32,7 +32,7 @@ def approx_feature_quartiles(spark: SparkSession, data_dir: str, rank_error: flo
     feats = load_features(spark, data_dir)
     cols = [f.name for f in CUSTOMER_FEATURES.fields
             if f.dataType.simpleString() in ("bigint", "double", "int")]
-    long = _unpivot(feats, cols, "double", None)
+    long = unpivot(feats, cols, "double", None)
     acc = _accuracy(rank_error)
     return long.groupBy("column_name").agg(
         F.count("value").alias("count"),

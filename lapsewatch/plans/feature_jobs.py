@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from lapsewatch.functions.timestamps import epoch_seconds
 from lapsewatch.operators import features, models, profiling
 from lapsewatch.operators.orders import build_order_master
-from lapsewatch.operators.profiling import _describe_long, _unpivot
+from lapsewatch.operators.profiling import describe_long, unpivot
 from lapsewatch.plans.order_jobs import ORDER_MASTER_SQL
 from lapsewatch.plans.stages import materialised
 from lapsewatch.sources.schemas import CUSTOMER_FEATURES, FEATURE_COLUMNS, REPEAT_MODEL_FEATURES
@@ -76,7 +76,7 @@ def describe_features(feats: DataFrame) -> DataFrame:
     ts_cols = [f.name for f in CUSTOMER_FEATURES.fields if f.dataType.simpleString() == "timestamp_ntz"]
     as_numbers = feats.select(*[(epoch_seconds(c) if c in ts_cols else F.col(c).cast("double")).alias(c)
                                 for c in cols])
-    out = _describe_long(_unpivot(as_numbers, cols, "double", None), [])
+    out = describe_long(unpivot(as_numbers, cols, "double", None), [])
     return out.withColumn("std", F.when(~F.col("column_name").isin(ts_cols), F.col("std")))
 
 

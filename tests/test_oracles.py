@@ -2,6 +2,7 @@
 
 import pytest
 
+from lapsewatch.plans import cohort_jobs as cj
 from lapsewatch.plans import feature_jobs as fj
 from lapsewatch.plans import model_jobs as mj
 from lapsewatch.plans import order_jobs as oj
@@ -27,6 +28,7 @@ CASES = [
     (fj.feature_null_counts, fj.FEATURE_NULL_COUNTS_SQL), (fj.clv_log_target, fj.CLV_LOG_TARGET_SQL),
     (fj.model_feature_matrix, fj.MODEL_FEATURE_MATRIX_SQL), (mj.class_weights, mj.CLASS_WEIGHTS_SQL),
     (sj.streaming_status_counts, sj.STREAMING_STATUS_COUNTS_SQL),
+    (cj.monthly_cohort_retention, cj.MONTHLY_COHORT_RETENTION_SQL),
 ]
 
 
