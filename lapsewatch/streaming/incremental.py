@@ -3,8 +3,9 @@
 Rows of the five order tables arrive in batches, in any order: late orders, and
 lines, payments or reviews before their order. Each batch is appended to a raw store
 (one folder per table and batch id, written with overwrite, so a retried batch
-replaces itself instead of adding rows twice). Then only the orders the batch touches,
-and the persons owning them, are recomputed and merged into the maintained tables.
+replaces itself instead of adding rows twice). Then only the orders the batch touches
+are rebuilt; the persons owning them change by the difference between the orders' old
+and new rows; and only the key buckets holding those orders and persons are rewritten.
 
 Three values are table-wide: the median of all review scores (fills missing scores),
 the snapshot (latest delivered purchase plus one day) and the median of the persons'
@@ -18,6 +19,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from lapsewatch.functions.timestamps import plus_one_day, whole_days
 from lapsewatch.operators import orders
@@ -25,6 +27,9 @@ from lapsewatch.operators.quantiles import exact_quantiles
 from lapsewatch.sources.schemas import FEATURE_COLUMNS, RAW_SCHEMAS
 
 ORDER_TABLES = ["purchases", "shoppers", "order_lines", "order_payments", "order_reviews"]
+# Key buckets of a maintained table. It is fixed for the life of a store; size it so a
+# bucket holds about a gigabyte (a merge rewrites whole buckets).
+DEFAULT_BUCKETS = 16
 PERSON = "customer_unique_id"
 TS = "order_purchase_timestamp"
 
@@ -94,12 +99,6 @@ def affected_orders(batch: DataFrame, table: str, tables: dict[str, DataFrame])
     return batch.select("order_id").distinct()
 
 
-def upsert(current: DataFrame, changed: DataFrame, replaced_keys: DataFrame, key: str) -> DataFrame:
-    """Rows of ``current`` whose key is not replaced, plus the ``changed`` rows."""
-    kept = current.join(replaced_keys.select(key).distinct(), key, "left_anti")
-    return kept.unionByName(changed)
-
-
 # ----------------------------------------------------------------------------- person parts
 
 def person_parts(parts: DataFrame) -> DataFrame:
@@ -116,14 +115,6 @@ def person_parts(parts: DataFrame) -> DataFrame:
         F.sum("total_freight").alias("freight_sum"), F.count("total_freight").alias("freight_n")))
 
 
-def persons_of(orders_df: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
-    """Persons owning the given orders (through the order's customer account)."""
-    accounts = tables["purchases"].join(orders_df.select("order_id").distinct(), "order_id", "left_semi")
-    return (accounts.select("customer_id").distinct()
-            .join(tables["shoppers"].select("customer_id", PERSON), "customer_id")
-            .select(PERSON).where(F.col(PERSON).isNotNull()).distinct())
-
-
 def finish_features(persons: DataFrame, parts: DataFrame, reviews: DataFrame) -> DataFrame:
     """Features from stored person parts and the current table-wide values."""
     med = review_median(reviews)
@@ -155,77 +146,152 @@ def finish_features(persons: DataFrame, parts: DataFrame, reviews: DataFrame) ->
 
 # ----------------------------------------------------------------------------- maintained state
 
-class MaintainedTables:
-    """Master parts and person parts kept as versioned Parquet folders in ``store``.
+class BucketedTable:
+    """A maintained Parquet table partitioned by ``_bucket = pmod(xxhash64(key), buckets)``.
 
-    Each merge writes a new version named after its batch id, so a retried merge
-    rewrites the same version and a reader always sees a complete one.
+    Replacing the rows of some keys rewrites only the buckets holding them: the new
+    content of those buckets is staged under ``staging`` (overwritten on retry) and
+    swapped in with dynamic partition overwrite, so other buckets are never touched.
+    Keys are never removed (the raw store is append-only), so a touched bucket is
+    never left empty.
     """
 
-    def __init__(self, spark: SparkSession, store: str):
-        self.spark = spark
-        self.store = store.rstrip("/")
+    BUCKET = "_bucket"
+
+    def __init__(self, spark: SparkSession, path: str, key: str, schema: T.StructType,
+                 buckets: int = DEFAULT_BUCKETS):
+        self.spark, self.path, self.key, self.schema, self.buckets = spark, path, key, schema, buckets
 
-    def _versions(self, name: str) -> list[str]:
+    def bucket_of(self, col: str | None = None):
+        return F.pmod(F.xxhash64(F.col(col or self.key)), F.lit(self.buckets)).cast("int")
+
+    def _exists(self) -> bool:
         jvm = self.spark.sparkContext._jvm
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        path = jvm.org.apache.hadoop.fs.Path(f"{self.store}/{name}")
-        fs = path.getFileSystem(conf)
-        if not fs.exists(path):
-            return []
-        out = []
-        for st in fs.listStatus(path):
-            p = st.getPath()
-            if fs.exists(jvm.org.apache.hadoop.fs.Path(p, "_SUCCESS")):
-                out.append(p.getName())
-        return sorted(out)
-
-    def read(self, name: str, empty: DataFrame) -> DataFrame:
-        versions = self._versions(name)
-        if not versions:
-            return empty
-        return self.spark.read.schema(empty.schema).parquet(f"{self.store}/{name}/{versions[-1]}")
-
-    def write(self, name: str, df: DataFrame, version: str) -> DataFrame:
-        path = f"{self.store}/{name}/{version}"
-        df.write.mode("overwrite").parquet(path)
-        return self.spark.read.schema(df.schema).parquet(path)
-
-
-def _empty_like(spark: SparkSession, df: DataFrame) -> DataFrame:
-    return spark.createDataFrame([], df.schema)
+        path = jvm.org.apache.hadoop.fs.Path(self.path)
+        return path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
+
+    def read(self, buckets: list[int] | None = None) -> DataFrame:
+        if not self._exists():
+            return self.spark.createDataFrame([], self.schema)
+        full = T.StructType(self.schema.fields + [T.StructField(self.BUCKET, T.IntegerType())])
+        df = self.spark.read.schema(full).option("basePath", self.path).parquet(self.path)
+        if buckets is not None:
+            df = df.where(F.col(self.BUCKET).isin(buckets))
+        return df.select(*self.schema.fieldNames())
+
+    def touched_buckets(self, keys: DataFrame) -> list[int]:
+        """Bucket numbers of ``keys``: at most ``buckets`` small integers."""
+        return sorted(r[0] for r in keys.select(self.bucket_of().alias("b")).distinct().collect())
+
+    def replace_keys(self, changed: DataFrame, keys: DataFrame, staging: str,
+                     touched: list[int] | None = None) -> None:
+        """Replace the rows of ``keys`` by ``changed`` (``touched``: their buckets, if known).
+
+        ``changed`` may read this table: it is evaluated into the staging folder before
+        the table itself is overwritten.
+        """
+        touched = self.touched_buckets(keys) if touched is None else touched
+        if not touched:
+            return
+        kept = self.read(touched).join(keys.select(self.key).distinct(), self.key, "left_anti")
+        content = kept.unionByName(changed.select(*self.schema.fieldNames()))
+        # One task per bucket, so every bucket is one file.
+        content = content.withColumn(self.BUCKET, self.bucket_of()).repartition(F.col(self.BUCKET))
+        content.write.mode("overwrite").partitionBy(self.BUCKET).parquet(staging)
+        staged = self.spark.read.schema(content.schema).option("basePath", staging).parquet(staging)
+        (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(self.BUCKET).parquet(self.path))
+
+
+def _signed_person_deltas(old_rows: DataFrame, new_rows: DataFrame) -> DataFrame:
+    """Per person, new minus old contributions of the touched orders' master rows."""
+    rows = (new_rows.withColumn("_sign", F.lit(1)).unionByName(old_rows.withColumn("_sign", F.lit(-1)))
+            .where(F.col(PERSON).isNotNull()))
+    has, sign = F.col("has_review"), F.col("_sign")
+    per_order = rows.select(PERSON, "order_id", "_sign").distinct()
+    counts = per_order.groupBy(PERSON).agg(F.sum("_sign").alias("d_frequency"))
+    sums = rows.groupBy(PERSON).agg(
+        F.max(F.when(sign > 0, F.col(TS))).alias("d_last"), F.min(F.when(sign > 0, F.col(TS))).alias("d_first"),
+        F.sum(sign * F.col("payment_value")).alias("d_pay_sum"),
+        F.sum(sign * F.col("payment_value").isNotNull().cast("int")).alias("d_pay_n"),
+        F.sum(F.when(has, sign * F.col("review_score"))).alias("d_rev_sum"),
+        F.sum(F.when(has, sign * F.col("review_score").isNotNull().cast("int"))).alias("d_rev_n"),
+        F.sum(F.when(has & F.col("review_score").isNull(), sign)).alias("d_rev_fill_n"),
+        F.sum(sign * F.col("n_items")).alias("d_items_sum"),
+        F.sum(sign * F.col("n_items").isNotNull().cast("int")).alias("d_items_n"),
+        F.sum(sign * F.col("total_freight")).alias("d_freight_sum"),
+        F.sum(sign * F.col("total_freight").isNotNull().cast("int")).alias("d_freight_n"))
+    return sums.join(counts, PERSON)
+
+
+def _apply_deltas(current: DataFrame, deltas: DataFrame, schema: T.StructType) -> DataFrame:
+    j = deltas.join(current, PERSON, "left")
+
+    def add(col: str):
+        return F.coalesce(F.col(col), F.lit(0)) + F.coalesce(F.col(f"d_{col}"), F.lit(0))
+
+    out = j.select(
+        PERSON,
+        F.greatest("last_purchase", "d_last").alias("last_purchase"),
+        F.least("first_purchase", "d_first").alias("first_purchase"),
+        add("frequency").alias("frequency"), add("pay_sum").alias("pay_sum"), add("pay_n").alias("pay_n"),
+        add("rev_sum").alias("rev_sum"), add("rev_n").alias("rev_n"), add("rev_fill_n").alias("rev_fill_n"),
+        add("items_sum").alias("items_sum"), add("items_n").alias("items_n"),
+        add("freight_sum").alias("freight_sum"), add("freight_n").alias("freight_n"))
+    return out.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
+
+
+def _master_schema(spark: SparkSession) -> T.StructType:
+    return master_parts({t: spark.createDataFrame([], RAW_SCHEMAS[t]) for t in ORDER_TABLES}).schema
+
+
+def _person_schema(spark: SparkSession) -> T.StructType:
+    return person_parts(spark.createDataFrame([], _master_schema(spark))).schema
+
+
+def master_table(spark: SparkSession, store: str, buckets: int = DEFAULT_BUCKETS) -> BucketedTable:
+    return BucketedTable(spark, f"{store}/master_parts", "order_id", _master_schema(spark), buckets)
+
+
+def person_table(spark: SparkSession, store: str, buckets: int = DEFAULT_BUCKETS) -> BucketedTable:
+    return BucketedTable(spark, f"{store}/person_parts", PERSON, _person_schema(spark), buckets)
 
 
 def merge_batch(spark: SparkSession, store: str, table: str, batch: DataFrame, batch_id: int,
-                version: str | None = None) -> None:
-    """Append one batch of ``table`` and merge its effect into the maintained tables."""
+                buckets: int = DEFAULT_BUCKETS) -> None:
+    """Append one batch of ``table`` and merge its effect into the maintained tables.
+
+    Work is proportional to the touched orders and persons: their old master rows are
+    read from the touched buckets only, the person parts change by the signed
+    difference of old and new rows, and only touched buckets are rewritten.
+    """
     append_raw(batch, store, table, batch_id)
     tables = read_raw_tables(spark, store)
-    state = MaintainedTables(spark, store)
-    version = version or f"v{int(batch_id):012d}-{table}"
+    masters, persons = master_table(spark, store, buckets), person_table(spark, store, buckets)
+    staged = f"{store}/staging"
+    # Touched keys and new rows derive from the raw store, which the merge never changes.
     touched = affected_orders(batch, table, tables)
-    new_parts = master_parts(tables, touched)
-    current = state.read("master_parts", _empty_like(spark, new_parts))
-    parts = state.write("master_parts", upsert(current, new_parts, touched, "order_id"), version)
-    persons = persons_of(touched, tables)
-    if table == "shoppers":
-        persons = persons.unionByName(batch.select(PERSON).where(F.col(PERSON).isNotNull())).distinct()
-    # A person's parts come from all of the person's rows, not only the touched ones.
-    fresh = person_parts(parts.join(persons, PERSON, "left_semi"))
-    current_p = state.read("person_parts", _empty_like(spark, fresh))
-    state.write("person_parts", upsert(current_p, fresh, persons, PERSON), version)
+    order_buckets = masters.touched_buckets(touched)
+    old_rows = masters.read(order_buckets).join(touched, "order_id", "left_semi")
+    new_rows = master_parts(tables, touched)
+    # The deltas read the old master rows, so they are written before those are replaced.
+    deltas = _signed_person_deltas(old_rows, new_rows)
+    deltas.write.mode("overwrite").parquet(f"{staged}/deltas")
+    deltas = spark.read.schema(deltas.schema).parquet(f"{staged}/deltas")
+    masters.replace_keys(new_rows, touched, f"{staged}/master_buckets", order_buckets)
+    affected = deltas.select(PERSON)
+    person_buckets = persons.touched_buckets(affected)
+    current = persons.read(person_buckets).join(affected, PERSON, "left_semi")
+    merged = _apply_deltas(current, deltas, persons.schema)
+    persons.replace_keys(merged, affected, f"{staged}/person_buckets", person_buckets)
 
 
 def read_master(spark: SparkSession, store: str) -> DataFrame:
     tables = read_raw_tables(spark, store)
-    empty = master_parts(tables).limit(0)
-    parts = MaintainedTables(spark, store).read("master_parts", empty)
-    return finish_master(parts, tables["order_reviews"])
+    return finish_master(master_table(spark, store).read(), tables["order_reviews"])
 
 
 def read_features(spark: SparkSession, store: str) -> DataFrame:
     tables = read_raw_tables(spark, store)
-    state = MaintainedTables(spark, store)
-    parts = state.read("master_parts", master_parts(tables).limit(0))
-    persons = state.read("person_parts", person_parts(parts).limit(0))
-    return finish_features(persons, parts, tables["order_reviews"])
+    parts = master_table(spark, store).read()
+    return finish_features(person_table(spark, store).read(), parts, tables["order_reviews"])

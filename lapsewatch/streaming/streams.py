@@ -8,8 +8,6 @@ keyed by batch id and overwritten on retry).
 
 from __future__ import annotations
 
-import time
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -41,8 +39,7 @@ def maintain_order_tables(spark: SparkSession, data_dir: str, store: str, checkp
     """Stream every order table into the maintained master and feature tables."""
     for table in tables:
         def handle(batch: DataFrame, batch_id: int, table=table) -> None:
-            version = f"{time.time_ns():020d}-{table}-{batch_id:08d}"
-            incremental.merge_batch(spark, store, table, batch, batch_id, version)
+            incremental.merge_batch(spark, store, table, batch, batch_id)
         _run(table_stream(spark, data_dir, table), f"{checkpoint}/{table}", handle)
 
 

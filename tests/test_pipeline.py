@@ -29,11 +29,11 @@ def test_incremental_merge_in_any_order_equals_rebuild(spark, tmp_path):
     store = str(tmp_path / "store")
     # Children first, the orders last and in two batches, one batch merged twice.
     for i, name in enumerate(["order_reviews", "order_lines", "order_payments", "shoppers"]):
-        incremental.merge_batch(spark, store, name, t[name], 0, f"v{i}")
+        incremental.merge_batch(spark, store, name, t[name], 0)
     early = t["purchases"].where("order_id in ('o1', 'o2', 'o3')")
     late = t["purchases"].where("order_id not in ('o1', 'o2', 'o3')")
-    incremental.merge_batch(spark, store, "purchases", late, 1, "v5")
-    incremental.merge_batch(spark, store, "purchases", early, 2, "v6")
-    incremental.merge_batch(spark, store, "purchases", early, 2, "v7")
+    incremental.merge_batch(spark, store, "purchases", late, 1)
+    incremental.merge_batch(spark, store, "purchases", early, 2)
+    incremental.merge_batch(spark, store, "purchases", early, 2)
     _check(incremental.read_features(spark, store))
     assert incremental.read_master(spark, store).count() == 7
