@@ -45,23 +45,32 @@ def maintain_order_tables(spark: SparkSession, data_dir: str, store: str, checkp
 
 # ----------------------------------------------------------------------------- status counts
 
-def _status_delta(spark: SparkSession, store: str, batch: DataFrame, batch_id: int) -> None:
-    """Rows per status in the batch, and order ids new for their status (unseen in
-    earlier batches and counted once within this one)."""
-    incremental.append_raw(batch, store, "purchases", batch_id)
-    base = incremental.raw_path(store, "purchases")
-    with_batch = T.StructType(RAW_SCHEMAS["purchases"].fields + [T.StructField("batch", T.LongType())])
-    earlier = (spark.read.schema(with_batch).option("basePath", base).parquet(f"{base}/batch=*")
-               .where(F.col("batch") < int(batch_id)))
-    pairs = batch.select("order_status", "order_id").distinct()
-    fresh = pairs.join(earlier.select("order_status", "order_id").distinct(),
-                       ["order_status", "order_id"], "left_anti")
+SEEN_SCHEMA = T.StructType([T.StructField("order_id", T.StringType()),
+                            T.StructField("order_status", T.StringType()),
+                            T.StructField("first_batch", T.LongType())])
+
+
+def _status_delta(spark: SparkSession, store: str, batch: DataFrame, batch_id: int,
+                  buckets: int = incremental.DEFAULT_BUCKETS) -> None:
+    """Rows per status in the batch, and orders new for their status.
+
+    Seen orders live in a table bucketed by order id that records the batch that first
+    saw each order, so the batch is compared only with the buckets it touches, and a
+    retried batch ignores its own earlier attempt and writes the same delta again.
+    """
+    seen = incremental.BucketedTable(spark, f"{store}/seen_orders", "order_id", SEEN_SCHEMA, buckets)
+    pairs = batch.select("order_id", "order_status").distinct()
+    touched = seen.touched_buckets(pairs)
+    earlier = seen.read(touched).where(F.col("first_batch") < int(batch_id))
+    fresh = pairs.join(earlier, ["order_id", "order_status"], "left_anti")
     rows = batch.groupBy("order_status").agg(F.count(F.lit(1)).alias("rows"))
     new_orders = fresh.groupBy("order_status").agg(F.count(F.lit(1)).alias("orders"))
     delta = (rows.join(new_orders, "order_status", "full")
              .select("order_status", F.coalesce("orders", F.lit(0)).alias("orders"),
                      F.coalesce("rows", F.lit(0)).alias("rows")))
     delta.write.mode("overwrite").parquet(f"{store}/status_deltas/batch={int(batch_id):012d}")
+    first_seen = fresh.withColumn("first_batch", F.lit(int(batch_id)).cast("long"))
+    seen.replace_keys(first_seen, fresh.select("order_id"), f"{store}/staging/seen", touched)
 
 
 def maintain_status_counts(spark: SparkSession, data_dir: str, store: str, checkpoint: str) -> None:
