@@ -120,7 +120,7 @@ def run_customer_features_job(spark: SparkSession, data_dir: str, out_path: str)
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB).
+# Expected results in DuckDB SQL.
 # ---------------------------------------------------------------------------
 
 SNAPSHOT_TIME_SQL = f"""

@@ -113,7 +113,7 @@ def run_order_master_job(spark: SparkSession, data_dir: str, out_path: str) -> d
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) for the jobs above.
+# Expected results of the jobs above, in DuckDB SQL.
 # ---------------------------------------------------------------------------
 
 def _strict_ts_sql(col: str) -> str:

@@ -33,7 +33,7 @@ def null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB), generated from the declared schemas.
+# Expected results in DuckDB SQL, generated from the declared schemas.
 # ---------------------------------------------------------------------------
 
 def _cols(kind: str) -> dict[str, list[str]]:

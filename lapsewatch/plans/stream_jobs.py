@@ -1,4 +1,4 @@
-"""Streaming jobs over the raw order tables, and their reference SQL.
+"""Streaming jobs over the raw order tables, and DuckDB SQL of their expected results.
 
 Each job streams the tables found in ``data_dir`` into a fresh store and checkpoint
 under the shared checkpoint folder, runs until all available input is processed, and

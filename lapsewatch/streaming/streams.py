@@ -1,4 +1,4 @@
-"""Structured Streaming drivers: each raw table read as a stream, merged per micro-batch.
+"""Structured Streaming jobs: each raw table read as a stream and merged per micro-batch.
 
 Sources are Parquet folders read with declared schemas; progress lives in a
 checkpoint per stream, so a restarted stream resumes after the last committed batch

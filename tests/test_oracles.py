@@ -1,4 +1,4 @@
-"""Library jobs against their DuckDB reference SQL, on sf0.01 and on the odd tables."""
+"""Library jobs against DuckDB SQL of their expected results, on sf0.01 and on the odd tables."""
 
 import pytest
 
@@ -34,6 +34,6 @@ CASES = [
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_job_matches_reference_sql(spark, data_root, folder, job, sql):
+def test_job_matches_expected_sql(spark, data_root, folder, job, sql):
     path = f"{data_root}/{folder}"
     assert_same_rows(job(spark, path), duck_for(path), sql)
