@@ -49,3 +49,25 @@ def ship_package() -> None:
     from pyspark import cloudpickle
 
     cloudpickle.register_pickle_by_value(lapsewatch)
+
+
+def recommended_conf(shuffle_partitions: int | None = None) -> dict[str, str]:
+    """Session settings the jobs are designed for.
+
+    Adaptive execution re-plans joins from runtime sizes, splits skewed join
+    partitions (a person or product holding a large share of rows) and coalesces small
+    shuffle partitions; input splits and shuffle partitions target about 256 MB so a
+    task's share fits executor memory at any scale.
+    """
+    conf = {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(256 * 1024 * 1024),
+        "spark.sql.files.maxPartitionBytes": str(256 * 1024 * 1024),
+        "spark.sql.session.timeZone": "UTC",
+        "spark.sql.execution.arrow.maxRecordsPerBatch": "10000",
+    }
+    if shuffle_partitions:
+        conf["spark.sql.shuffle.partitions"] = str(int(shuffle_partitions))
+    return conf
