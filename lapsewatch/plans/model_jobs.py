@@ -91,8 +91,8 @@ def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.class_weights(load_features(spark, data_dir), LABEL)
 
 
-def repeat_holdout_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    trained = repeat_model(spark, data_dir)
+def repeat_holdout_scores(spark: SparkSession, data_dir: str, trees: int = TREES) -> DataFrame:
+    trained = repeat_model(spark, data_dir, trees)
     test = repeat_split(spark, data_dir).where(F.col("side") == "test")
     scored = models.score_repeat(trained.model, test, "predicted_proba", None)
     return scored.select(KEY, F.col(LABEL).cast("int").alias("actual"), "predicted_proba")
@@ -123,8 +123,8 @@ def model_persistence_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame
     return before.join(after, KEY)
 
 
-def clv_holdout_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    trained = clv_model(spark, data_dir)
+def clv_holdout_predictions(spark: SparkSession, data_dir: str, trees: int = TREES) -> DataFrame:
+    trained = clv_model(spark, data_dir, trees)
     test = clv_split(spark, data_dir).where(F.col("side") == "test")
     scored = models.score_clv(trained.model, test, "predicted_clv")
     return scored.select(KEY, F.col("clv_target").alias("actual_clv"), "predicted_clv")
@@ -140,16 +140,17 @@ def clv_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select(KEY, "clv_target", "predicted_clv")
 
 
-def holdout_prediction_sample(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+def holdout_prediction_sample(spark: SparkSession, data_dir: str, n: int = 10,
+                              trees: int = TREES) -> DataFrame:
     """Actual beside predicted spend for the first ``n`` holdout persons in split order."""
-    preds = clv_holdout_predictions(spark, data_dir)
+    preds = clv_holdout_predictions(spark, data_dir, trees)
     return splits.split_hash_order(preds, KEY, SEED).limit(n)
 
 
-def run_repeat_model_job(spark: SparkSession, data_dir: str) -> dict:
+def run_repeat_model_job(spark: SparkSession, data_dir: str, trees: int = TREES) -> dict:
     """Train and evaluate the repeat classifier; returns the reports, saves the model."""
-    trained = repeat_model(spark, data_dir)
-    holdout = repeat_holdout_scores(spark, data_dir).withColumn(
+    trained = repeat_model(spark, data_dir, trees)
+    holdout = repeat_holdout_scores(spark, data_dir, trees).withColumn(
         "predicted", (F.col("predicted_proba") > 0.5).cast("int"))
     reports = {
         "split": splits.split_report(repeat_split(spark, data_dir), LABEL),
@@ -166,13 +167,13 @@ def run_repeat_model_job(spark: SparkSession, data_dir: str) -> dict:
     return out
 
 
-def run_clv_model_job(spark: SparkSession, data_dir: str) -> dict:
+def run_clv_model_job(spark: SparkSession, data_dir: str, trees: int = TREES) -> dict:
     """Train and evaluate the spend regressor; returns the reports, saves the model."""
-    trained = clv_model(spark, data_dir)
-    preds = clv_holdout_predictions(spark, data_dir)
+    trained = clv_model(spark, data_dir, trees)
+    preds = clv_holdout_predictions(spark, data_dir, trees)
     out = {
         "metrics": [r.asDict() for r in metrics.regression_metrics(preds, "actual_clv", "predicted_clv").collect()],
-        "sample": [r.asDict() for r in holdout_prediction_sample(spark, data_dir).collect()],
+        "sample": [r.asDict() for r in holdout_prediction_sample(spark, data_dir, 10, trees).collect()],
         "model_path": trained.path,
     }
     for k, v in out.items():
