@@ -20,7 +20,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 BUCKET_COL = "_bucket"
-MAX_BUCKETS = 512
+MAX_BUCKETS = 4096
+# Large inputs get about this many rows per bucket (one window task each).
+ROWS_PER_BUCKET = 1_000_000
 SAMPLES_PER_BUCKET = 20
 # Inputs up to this many rows are ordered in one bucket: no sampling pass is needed.
 SINGLE_BUCKET_ROWS = 200_000
@@ -43,6 +45,7 @@ def desc(c: Column | str) -> SortKey:
 
 
 def _bucket_count(df: DataFrame, num_buckets: int | None) -> int:
+    """At least the requested (or shuffle-partition) count; grown from the row count later."""
     if num_buckets:
         return int(num_buckets)
     parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
@@ -59,6 +62,7 @@ def _boundaries(df: DataFrame, names: list[str], keys: list[SortKey], buckets: i
     if df.limit(SINGLE_BUCKET_ROWS + 1).count() <= SINGLE_BUCKET_ROWS:
         return []
     rows = df.count()
+    buckets = max(buckets, min(MAX_BUCKETS, -(-rows // ROWS_PER_BUCKET)))
     wanted = buckets * SAMPLES_PER_BUCKET
     fraction = min(1.0, 2.0 * wanted / max(rows, 1))
     sample = (df.select(*names).sample(False, fraction, seed=20240607)
