@@ -65,12 +65,11 @@ def median_of(df: DataFrame, col: str, alias: str = "median") -> DataFrame:
 def impute_median(df: DataFrame, col: str, median_col: str = "median") -> DataFrame:
     """Fill nulls of ``col`` with the exact median of its non-null values.
 
-    The median is one row, joined to every row as a broadcast cross join, so the fill
-    is a map-side projection and the rows never move.
+    The median is a scalar subquery, computed once and folded into the projection, so
+    the fill is map-side and the rows never move.
     """
-    med = median_of(df, col, median_col)
-    return (df.crossJoin(F.broadcast(med))
-            .withColumn(col, F.coalesce(F.col(col), F.col(median_col))))
+    med = median_of(df, col, median_col).scalar()
+    return df.withColumns({median_col: med, col: F.coalesce(F.col(col), med)})
 
 
 def fill_review_scores(reviews: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 All per-person measures come from one ``groupBy`` over the order master (partial
 aggregation, so a person who owns a large share of orders costs one row per map
 task). Table-wide values - the snapshot time and the median used to fill review
-scores - are one-row frames joined by broadcast, never Python values.
+scores - are scalar subqueries computed once by Spark, never Python values.
 """
 
 from __future__ import annotations
@@ -49,10 +49,10 @@ def person_aggregates(master: DataFrame) -> DataFrame:
 
 def rfm(master: DataFrame) -> DataFrame:
     """Raw recency (whole days to the snapshot), frequency and monetary value per person."""
-    snap = snapshot_time(master).select("snapshot")
-    return (person_aggregates(master).crossJoin(F.broadcast(snap))
+    snap = snapshot_time(master).select("snapshot").scalar()
+    return (person_aggregates(master)
             .select(PERSON,
-                    whole_days(F.col("last_purchase"), F.col("snapshot")).alias("recency_days"),
+                    whole_days(F.col("last_purchase"), snap).alias("recency_days"),
                     "frequency", "monetary"))
 
 
@@ -62,10 +62,9 @@ def purchase_profile(master: DataFrame) -> DataFrame:
 
 
 def tenure(master: DataFrame) -> DataFrame:
-    snap = snapshot_time(master).select("snapshot")
-    return (person_aggregates(master).crossJoin(F.broadcast(snap))
-            .select(PERSON, "first_purchase",
-                    whole_days(F.col("first_purchase"), F.col("snapshot")).alias("tenure_days")))
+    snap = snapshot_time(master).select("snapshot").scalar()
+    return (person_aggregates(master)
+            .select(PERSON, "first_purchase", whole_days(F.col("first_purchase"), snap).alias("tenure_days")))
 
 
 def basket_behaviour(master: DataFrame) -> DataFrame:
@@ -89,15 +88,13 @@ def build_customer_features(master: DataFrame) -> DataFrame:
     ``avg_review_score`` takes the exact median of the persons' means. Item and freight
     means stay null when unknown.
     """
-    snap = snapshot_time(master).select("snapshot")
-    agg = person_aggregates(master).crossJoin(F.broadcast(snap))
-    feats = agg.withColumns({
-        "recency_days": whole_days(F.col("last_purchase"), F.col("snapshot")),
-        "tenure_days": whole_days(F.col("first_purchase"), F.col("snapshot")),
+    snap = snapshot_time(master).select("snapshot").scalar()
+    feats = person_aggregates(master).withColumns({
+        "recency_days": whole_days(F.col("last_purchase"), snap),
+        "tenure_days": whole_days(F.col("first_purchase"), snap),
     })
     feats = label_clv(label_repeat_purchase(feats))
     feats = feats.withColumn("avg_order_value", F.coalesce("avg_order_value", "monetary"))
-    median = exact_quantiles(feats, "avg_review_score", {"_review_median": 0.5})
-    feats = (feats.crossJoin(F.broadcast(median))
-             .withColumn("avg_review_score", F.coalesce("avg_review_score", "_review_median")))
+    median = exact_quantiles(feats, "avg_review_score", {"_review_median": 0.5}).scalar()
+    feats = feats.withColumn("avg_review_score", F.coalesce(F.col("avg_review_score"), median))
     return feats.select(*FEATURE_COLUMNS)

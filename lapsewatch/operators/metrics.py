@@ -8,7 +8,6 @@ combined), then walk the distinct scores in order with the distributed
 from __future__ import annotations
 
 from decimal import Decimal
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -106,16 +105,21 @@ def precision_at_k(df: DataFrame, key: str, label: str, score: str,
     ranked = global_rank(df.select(key, F.col(label).cast("double").alias("_y"),
                                    _score_or_lowest(score).alias("_s")),
                          [desc("_s"), asc(key)], name="_rank")
-    n = df.agg(F.count(F.lit(1)).alias("_n"), F.avg(F.col(label).cast("double")).alias("base_rate"))
-    frames = []
-    for k in fractions:
-        top = F.floor(F.col("_n").cast("decimal(38,10)") * F.lit(Decimal(str(k))).cast("decimal(20,10)"))
-        picked = (ranked.crossJoin(F.broadcast(n)).where(F.col("_rank") <= top)
-                  .agg(F.sum("_y").alias("_hits")))
-        frames.append(n.crossJoin(picked).select(
-            F.lit(float(k)).alias("fraction"), top.cast("bigint").alias("top_rows"),
-            F.when(top > 0, F.col("_hits") / top.cast("double")).alias("precision"), "base_rate"))
-    out = reduce(lambda a, b: a.unionByName(b), frames)
+    n = df.agg(F.count(F.lit(1))).scalar()
+    base_rate = df.agg(F.avg(F.col(label).cast("double"))).scalar()
+    tops = {k: F.floor(n.cast("decimal(38,10)") * F.lit(Decimal(str(k))).cast("decimal(20,10)")).cast("bigint")
+            for k in fractions}
+    # One pass over the ranked rows for every fraction; the cut-offs are projected first
+    # because an aggregate may not take a subquery over a non-deterministic plan.
+    cutoffs = ranked.withColumns({f"_t{i}": top for i, top in enumerate(tops.values())})
+    hits = cutoffs.agg(*[F.sum(F.when(F.col("_rank") <= F.col(f"_t{i}"), F.col("_y"))).alias(f"_h{i}")
+                         for i in range(len(tops))])
+    rows = F.explode(F.array(*[
+        F.struct(F.lit(float(k)).alias("fraction"), top.alias("top_rows"),
+                 F.when(top > 0, F.col(f"_h{i}") / top.cast("double")).alias("precision"),
+                 base_rate.alias("base_rate"))
+        for i, (k, top) in enumerate(tops.items())]))
+    out = hits.select(rows.alias("_r")).select("_r.*")
     lift = F.when(F.col("base_rate") != 0, F.col("precision") / F.col("base_rate"))
     return out.withColumn("lift", lift)
 
@@ -123,11 +127,11 @@ def precision_at_k(df: DataFrame, key: str, label: str, score: str,
 def regression_metrics(df: DataFrame, actual: str, pred: str) -> DataFrame:
     """MAE, RMSE, R squared (null when the actual values do not vary), mean actual, rows."""
     a, p = F.col(actual).cast("double"), F.col(pred).cast("double")
-    mean = df.agg(F.avg(a).alias("_mean"))
-    d = df.crossJoin(F.broadcast(mean))
-    out = d.agg(F.avg(F.abs(a - p)).alias("mae"), F.avg((a - p) * (a - p)).alias("_mse"),
+    centred = df.withColumn("_mean", df.agg(F.avg(a)).scalar())
+    mean = F.col("_mean")
+    out = centred.agg(F.avg(F.abs(a - p)).alias("mae"), F.avg((a - p) * (a - p)).alias("_mse"),
                 F.sum((a - p) * (a - p)).alias("_sse"),
-                F.sum((a - F.col("_mean")) * (a - F.col("_mean"))).alias("_sst"),
+                F.sum((a - mean) * (a - mean)).alias("_sst"),
                 F.avg(a).alias("mean_actual"), F.count(F.lit(1)).alias("rows"))
     return out.select("mae", F.sqrt("_mse").alias("rmse"),
                       F.when(F.col("_sst") != 0, 1 - F.col("_sse") / F.col("_sst")).alias("r2"),

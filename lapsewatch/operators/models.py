@@ -54,14 +54,13 @@ def class_weights(train: DataFrame, label: str = "repeat_purchase") -> DataFrame
     A single-class set has no meaningful weight; the result then raises when used.
     """
     counts = train.groupBy(label).agg(F.count(F.lit(1)).alias("rows"))
-    totals = counts.agg(F.sum(F.when(F.col(label) == 0, F.col("rows"))).alias("_neg"),
-                        F.sum(F.when(F.col(label) == 1, F.col("rows"))).alias("_pos"))
-    both = F.col("_neg").isNotNull() & F.col("_pos").isNotNull()
+    neg = counts.agg(F.sum(F.when(F.col(label) == 0, F.col("rows")))).scalar()
+    pos = counts.agg(F.sum(F.when(F.col(label) == 1, F.col("rows")))).scalar()
+    both = neg.isNotNull() & pos.isNotNull()
     weight = (F.when(~both, F.raise_error(F.lit("class weights need both classes in the training set")))
-              .when(F.col(label) == 1, F.col("_neg") / F.col("_pos"))
+              .when(F.col(label) == 1, neg / pos)
               .otherwise(F.lit(1.0)))
-    return (counts.crossJoin(F.broadcast(totals))
-            .select(F.col(label).cast("int").alias(label), "rows", weight.cast("double").alias("weight")))
+    return counts.select(F.col(label).cast("int").alias(label), "rows", weight.cast("double").alias("weight"))
 
 
 def with_class_weights(train: DataFrame, label: str = "repeat_purchase",

@@ -118,9 +118,9 @@ def describe_categorical_tables(tables: dict[str, DataFrame]) -> DataFrame:
 
 def duplicate_count(df: DataFrame) -> DataFrame:
     """One row: rows, distinct rows (null equals null) and rows repeating an earlier row."""
-    total = df.agg(F.count(F.lit(1)).alias("row_count"))
-    distinct = df.distinct().agg(F.count(F.lit(1)).alias("distinct_rows"))
-    return (total.crossJoin(distinct)
+    distinct = df.distinct().agg(F.count(F.lit(1))).scalar()
+    return (df.agg(F.count(F.lit(1)).alias("row_count"))
+            .withColumn("distinct_rows", distinct)
             .withColumn("repeated_rows", F.col("row_count") - F.col("distinct_rows")))
 
 
@@ -162,8 +162,7 @@ def value_counts(df: DataFrame, col: str, count_name: str = "count",
     distributed global rank, not a single-partition window."""
     counts = (df.where(F.col(col).isNotNull())
               .groupBy(col).agg(F.count(F.lit(1)).alias(count_name)))
-    total = counts.agg(F.sum(count_name).alias("_total"))
-    shared = (counts.crossJoin(F.broadcast(total))
-              .withColumn(normalize_name, F.col(count_name) / F.col("_total")).drop("_total"))
+    total = counts.agg(F.sum(count_name)).scalar()
+    shared = counts.withColumn(normalize_name, F.col(count_name) / total)
     ranked = global_rank(shared, [desc(count_name), asc(col)], name="rank")
     return ranked.select(F.col("rank").cast("int").alias("rank"), col, count_name, normalize_name)

@@ -39,8 +39,9 @@ def grouped_exact_quantiles(df: DataFrame, group_cols: list[str], value_col: str
             F.min("_q_start").alias("_q_base"), F.sum(_N).alias("_q_total"))
         ranked = ranked.join(group_stats, group_cols)
     else:
-        ranked = ranked.crossJoin(F.broadcast(
-            ranked.agg(F.min("_q_start").alias("_q_base"), F.sum(_N).alias("_q_total"))))
+        # One group: running totals start at 0, and the total is one scalar.
+        ranked = ranked.withColumns({"_q_base": F.lit(0).cast("bigint"),
+                                     "_q_total": counted.agg(F.sum(_N)).scalar()})
     first = F.col("_q_start") - F.col("_q_base")
     last = first + F.col(_N)
     keep = F.lit(False)

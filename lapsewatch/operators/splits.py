@@ -29,12 +29,12 @@ def _quotas(counts: DataFrame, stratum: str, test_size: float) -> DataFrame:
     exact = F.col("n").cast("decimal(38,10)") * t
     base = F.floor(exact)
     with_base = counts.withColumns({"_base": base.cast("bigint"), "_rem": exact - base})
-    total = with_base.agg(F.ceil(F.sum(F.col("n")).cast("decimal(38,10)") * t).cast("bigint").alias("_want"),
-                          F.sum("_base").alias("_have"))
+    want = with_base.agg(F.ceil(F.sum(F.col("n")).cast("decimal(38,10)") * t).cast("bigint")).scalar()
+    have = with_base.agg(F.sum("_base")).scalar()
     # One row per stratum; the window below spans only that small table.
     w = Window.orderBy(F.col("_rem").desc(), F.col(stratum).asc())
-    ranked = with_base.crossJoin(F.broadcast(total)).withColumn("_order", F.row_number().over(w))
-    extra = F.when(F.col("_order") <= F.col("_want") - F.col("_have"), 1).otherwise(0)
+    ranked = with_base.withColumn("_order", F.row_number().over(w))
+    extra = F.when(F.col("_order") <= want - have, 1).otherwise(0)
     return ranked.select(stratum, "n", (F.col("_base") + extra).alias("quota"))
 
 

@@ -25,15 +25,14 @@ def risk_thresholds(scored: DataFrame, value_col: str = "clv_target", proba_col:
     else:
         v = approx_quantiles(scored, value_col, {"clv_threshold": value_q}, rank_error)
         p = approx_quantiles(scored, proba_col, {"proba_threshold": proba_q}, rank_error)
-    n = scored.agg(F.count(F.lit(1)).alias("persons"))
-    return v.crossJoin(p).crossJoin(n).select("clv_threshold", "proba_threshold", "persons")
+    return scored.agg(F.count(F.lit(1)).alias("persons")).select(
+        v.scalar().alias("clv_threshold"), p.scalar().alias("proba_threshold"), "persons")
 
 
 def _at_risk(scored: DataFrame, thresholds: DataFrame, value_col: str, proba_col: str) -> DataFrame:
-    t = thresholds.select("clv_threshold", "proba_threshold")
-    return (scored.crossJoin(F.broadcast(t))
-            .where((F.col(value_col) >= F.col("clv_threshold")) & (F.col(proba_col) <= F.col("proba_threshold")))
-            .drop("clv_threshold", "proba_threshold"))
+    clv = thresholds.select("clv_threshold").scalar()
+    proba = thresholds.select("proba_threshold").scalar()
+    return scored.where((F.col(value_col) >= clv) & (F.col(proba_col) <= proba))
 
 
 def at_risk_segment(scored: DataFrame, thresholds: DataFrame, value_col: str = "clv_target",
@@ -42,8 +41,8 @@ def at_risk_segment(scored: DataFrame, thresholds: DataFrame, value_col: str = "
     segment size on every row."""
     seg = _at_risk(scored, thresholds, value_col, proba_col)
     ranked = global_rank(seg, [desc(value_col), asc(KEY)], name="rank")
-    size = seg.agg(F.count(F.lit(1)).alias("segment_size"))
-    return ranked.crossJoin(F.broadcast(size)).withColumn("rank", F.col("rank").cast("int"))
+    size = seg.agg(F.count(F.lit(1))).scalar()
+    return ranked.withColumns({"segment_size": size, "rank": F.col("rank").cast("int")})
 
 
 def top_at_risk(scored: DataFrame, thresholds: DataFrame, top_n: int = 20,

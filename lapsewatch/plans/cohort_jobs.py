@@ -34,9 +34,9 @@ def cohort_retention(master: DataFrame, horizons=HORIZONS) -> DataFrame:
     later = (orders.join(first, PERSON)
              .where(F.struct(F.col(TS), F.col("order_id")) > F.col("_first"))
              .groupBy(PERSON).agg(F.min(TS).alias("second_purchase")))
-    snap = features.snapshot_time(master).select("snapshot")
     people = (first.select(PERSON, F.col("_first")[TS].alias("first_purchase"))
-              .join(later, PERSON, "left").crossJoin(F.broadcast(snap)))
+              .join(later, PERSON, "left")
+              .withColumn("snapshot", features.snapshot_time(master).select("snapshot").scalar()))
     gap = whole_days(F.col("first_purchase"), F.col("second_purchase"))
     observed = whole_days(F.col("first_purchase"), F.col("snapshot"))
     aggs = [F.count(F.lit(1)).alias("persons")]

@@ -61,9 +61,8 @@ def customer_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def label_balance_of(feats: DataFrame) -> DataFrame:
     counts = feats.groupBy("repeat_purchase").agg(F.count(F.lit(1)).alias("persons"))
-    total = counts.agg(F.sum("persons").alias("_total"))
-    return (counts.crossJoin(F.broadcast(total))
-            .select("repeat_purchase", "persons", (F.col("persons") / F.col("_total")).alias("share")))
+    total = counts.agg(F.sum("persons")).scalar()
+    return counts.select("repeat_purchase", "persons", (F.col("persons") / total).alias("share"))
 
 
 def label_balance(spark: SparkSession, data_dir: str) -> DataFrame:

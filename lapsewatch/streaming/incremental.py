@@ -85,10 +85,9 @@ def review_median(reviews: DataFrame) -> DataFrame:
 
 def finish_master(parts: DataFrame, reviews: DataFrame) -> DataFrame:
     """Apply the current review median to the stored parts: the order master."""
-    med = review_median(reviews)
-    filled = F.when(F.col("has_review"), F.coalesce(F.col("review_score"), F.col("_review_median")))
-    return (parts.crossJoin(F.broadcast(med)).withColumn("review_score", filled)
-            .select(*orders.MASTER_COLUMNS))
+    med = review_median(reviews).scalar()
+    filled = F.when(F.col("has_review"), F.coalesce(F.col("review_score"), med))
+    return parts.withColumn("review_score", filled).select(*orders.MASTER_COLUMNS)
 
 
 def affected_orders(batch: DataFrame, table: str, tables: dict[str, DataFrame]) -> DataFrame:
@@ -117,9 +116,10 @@ def person_parts(parts: DataFrame) -> DataFrame:
 
 def finish_features(persons: DataFrame, parts: DataFrame, reviews: DataFrame) -> DataFrame:
     """Features from stored person parts and the current table-wide values."""
-    med = review_median(reviews)
-    snap = parts.agg(F.max(TS).alias("_latest")).select(plus_one_day("_latest").alias("snapshot"))
-    p = persons.crossJoin(F.broadcast(med)).crossJoin(F.broadcast(snap))
+    p = persons.withColumns({
+        "_review_median": review_median(reviews).scalar(),
+        "snapshot": parts.agg(plus_one_day(F.max(TS))).scalar(),
+    })
     rev_n = F.col("rev_n") + F.when(F.col("_review_median").isNotNull(), F.col("rev_fill_n")).otherwise(0)
     rev_sum = (F.coalesce(F.col("rev_sum"), F.lit(0.0))
                + F.coalesce(F.col("rev_fill_n") * F.col("_review_median"), F.lit(0.0)))
@@ -138,9 +138,8 @@ def finish_features(persons: DataFrame, parts: DataFrame, reviews: DataFrame) ->
         F.try_divide(F.col("freight_sum").cast("double"), F.col("freight_n").cast("double")).alias("avg_freight"),
         (F.col("frequency") > 1).cast("int").alias("repeat_purchase"),
         monetary.alias("clv_target"))
-    score_median = exact_quantiles(feats, "avg_review_score", {"_score_median": 0.5})
-    return (feats.crossJoin(F.broadcast(score_median))
-            .withColumn("avg_review_score", F.coalesce("avg_review_score", "_score_median"))
+    score_median = exact_quantiles(feats, "avg_review_score", {"_score_median": 0.5}).scalar()
+    return (feats.withColumn("avg_review_score", F.coalesce(F.col("avg_review_score"), score_median))
             .select(*FEATURE_COLUMNS))
 
 
