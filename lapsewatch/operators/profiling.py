@@ -84,18 +84,32 @@ def describe_numeric_tables(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def describe_text_long(long: DataFrame, extra_keys: list[str]) -> DataFrame:
+    """Text describe of a long ``(keys..., column_name, value)`` frame, per column.
+
+    Values are grouped by a 128-bit digest, so the counting shuffle moves 16 bytes per
+    distinct value, not the text (free-text columns hold kilobytes per row). The most
+    frequent text is then found without moving texts either: when every value occurs
+    once it is the smallest value of the column (a partial ``min``); otherwise it is the
+    smallest among the few values tied at the top count, fetched with a semi-join on
+    their digests.
+    """
     keys = [*extra_keys, "column_name"]
-    per_value = (long.where(F.col("value").isNotNull())
-                 .groupBy(*keys, "value").agg(F.count(F.lit(1)).alias("_n")))
-    stats = per_value.groupBy(*keys).agg(
-        F.sum("_n").alias("count"), F.count(F.lit(1)).alias("distinct"),
-        F.min_by(F.col("value"), F.struct((-F.col("_n")).alias("k"), F.col("value").alias("v"))).alias("top"),
-        F.max("_n").alias("freq"))
+    hashed = (long.where(F.col("value").isNotNull())
+              .withColumn("_h", F.unhex(F.md5(F.col("value").cast("binary")))))
+    per_hash = hashed.groupBy(*keys, "_h").agg(F.count(F.lit(1)).alias("_n"))
+    stats = per_hash.groupBy(*keys).agg(
+        F.sum("_n").alias("count"), F.count(F.lit(1)).alias("distinct"), F.max("_n").alias("freq"))
+    smallest = hashed.groupBy(*keys).agg(F.min("value").alias("_smallest"))
+    winners = (per_hash.join(stats.where(F.col("freq") > 1), keys)
+               .where(F.col("_n") == F.col("freq")).select(*keys, "_h"))
+    tied_top = (hashed.join(winners, [*keys, "_h"], "left_semi")
+                .groupBy(*keys).agg(F.min("value").alias("_tied_top")))
     all_cols = long.select(*keys).distinct()
-    return (all_cols.join(stats, keys, "left")
-            .select(*keys, F.coalesce("count", F.lit(0)).cast("bigint").alias("count"),
-                    F.coalesce("distinct", F.lit(0)).cast("bigint").alias("distinct"),
-                    "top", F.col("freq").cast("bigint").alias("freq")))
+    out = (all_cols.join(stats, keys, "left").join(smallest, keys, "left").join(tied_top, keys, "left"))
+    top = F.when(F.col("freq") == 1, F.col("_smallest")).otherwise(F.col("_tied_top"))
+    return out.select(*keys, F.coalesce("count", F.lit(0)).cast("bigint").alias("count"),
+                      F.coalesce("distinct", F.lit(0)).cast("bigint").alias("distinct"),
+                      top.alias("top"), F.col("freq").cast("bigint").alias("freq"))
 
 
 def describe_categorical(df: DataFrame, cols: list[str] | None = None,
