@@ -118,8 +118,16 @@ def running_totals(df: DataFrame, order: list[SortKey], sums: dict[str, Column]
     keyed = df.withColumns({n: k.col for n, k in zip(names, order)})
     keyed = keyed.withColumns({f"_v_{k}": v for k, v in sums.items()})
     cuts = _boundaries(keyed, names, order, _bucket_count(df, num_buckets))
-    bucketed = keyed.withColumn(BUCKET_COL, _bucket_expr(names, order, cuts))
     sort_cols = _sort_cols(names, order)
+    if not cuts:
+        # Small input (at most SINGLE_BUCKET_ROWS rows): one ordered window, no offsets.
+        w_one = Window.orderBy(*sort_cols)
+        out_cols = {k: F.sum(F.col(f"_v_{k}")).over(w_one.rowsBetween(Window.unboundedPreceding, 0))
+                    for k in sums}
+        if row_number:
+            out_cols[row_number] = F.row_number().over(w_one).cast("bigint")
+        return keyed.withColumns(out_cols).drop(*names, *[f"_v_{k}" for k in sums])
+    bucketed = keyed.withColumn(BUCKET_COL, _bucket_expr(names, order, cuts))
     w_rows = Window.partitionBy(BUCKET_COL).orderBy(*sort_cols)
     w_run = w_rows.rowsBetween(Window.unboundedPreceding, 0)
     local_cols = {f"_l_{k}": F.sum(F.col(f"_v_{k}")).over(w_run) for k in sums}

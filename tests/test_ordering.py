@@ -59,3 +59,27 @@ def test_approx_quantiles_rank_error(spark):
     df = spark.range(0, 20000).select((F.col("id") * 7919 % 20000).cast("double").alias("x"))
     row = approx_quantiles(df, "x", {"m": 0.5}, rank_error=0.01).first()
     assert abs(row.m - 0.5 * 19999) <= 0.01 * 20000
+
+
+from hypothesis import given, settings, strategies as st
+
+
+@settings(max_examples=15, deadline=None)
+@given(st.lists(st.tuples(st.integers(-3, 3), st.integers(0, 5)), min_size=0, max_size=60))
+def test_running_totals_property(spark, rows):
+    # Many repeated keys: the order is completed by a unique row id.
+    data = [(i, k, w) for i, (k, w) in enumerate(rows)]
+    df = spark.createDataFrame(data, "i int, k int, w int") if data else spark.createDataFrame([], "i int, k int, w int")
+    expected, total = {}, 0
+    for pos, (i, k, w) in enumerate(sorted(data, key=lambda t: (-t[1], t[0])), start=1):
+        total += w
+        expected[i] = (pos, total)
+    saved = ordering.SINGLE_BUCKET_ROWS
+    try:
+        for small in (saved, 5):  # one ordered window, then sampled buckets
+            ordering.SINGLE_BUCKET_ROWS = small
+            out = {r.i: (r.row_number, r.cum) for r in
+                   running_totals(df, [desc("k"), asc("i")], {"cum": F.col("w")}, num_buckets=3).collect()}
+            assert out == expected
+    finally:
+        ordering.SINGLE_BUCKET_ROWS = saved
