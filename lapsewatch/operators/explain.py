@@ -70,6 +70,7 @@ def shap_summary(long: DataFrame, bins: int = 10) -> DataFrame:
     bucket = (F.when(F.col("value").isNull(), F.lit(0))
               .when(F.col("_hi") == F.col("_lo"), F.lit(1))
               .otherwise(F.least(F.greatest(raw, F.lit(1)), F.lit(bins))))
+    # One row per feature: bounded by the model's inputs, so it is broadcast.
     return (long.join(F.broadcast(ranges), "feature")
             .groupBy("feature", bucket.alias("bin"))
             .agg(F.count(F.lit(1)).alias("rows"), F.avg("shap_value").alias("mean_shap"),

@@ -66,7 +66,7 @@ def class_weights(train: DataFrame, label: str = "repeat_purchase") -> DataFrame
 def with_class_weights(train: DataFrame, label: str = "repeat_purchase",
                        weight_col: str = "weight") -> DataFrame:
     w = class_weights(train, label).select(label, F.col("weight").alias(weight_col))
-    return train.join(F.broadcast(w), label)
+    return train.join(w, label)
 
 
 def _prep_stages(features: list[str]) -> list:

@@ -47,7 +47,8 @@ def stratified_split(df: DataFrame, key: str, label: str, test_size: float = 0.2
     ranked = global_rank(hashed, [asc(F.coalesce(F.col(label).cast("bigint"), F.lit(-1))), asc(_H),
                                   asc(key)], name="_pos")
     starts = ranked.groupBy(label).agg(F.min("_pos").alias("_start"))
-    joined = ranked.join(F.broadcast(quotas), label).join(F.broadcast(starts), label)
+    # One row per stratum on the right; Spark's size check decides whether to broadcast.
+    joined = ranked.join(quotas, label).join(starts, label)
     in_test = (F.col("_pos") - F.col("_start")) < F.col("quota")
     return (joined.withColumn(side, F.when(in_test, F.lit("test")).otherwise(F.lit("train")))
             .drop(_H, "_pos", "_start", "quota"))
