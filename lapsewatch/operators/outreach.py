@@ -102,22 +102,33 @@ def template_generator(batch: pd.DataFrame) -> pd.Series:
 
 def generate_messages(df: DataFrame, generator: Callable[[pd.DataFrame], pd.Series] | None = None,
                       source_kind: str = "template", out: str = "email",
-                      inputs: tuple[str, ...] = ("angle", "prompt")) -> DataFrame:
-    """One draft per row from ``generator`` (a function of a pandas batch), run per
-    Arrow batch on the executors. The default is ``template_generator``."""
-    gen = generator or template_generator
+                      inputs: tuple[str, ...] = ("angle", "prompt"),
+                      make_generator: Callable[[], Callable[[pd.DataFrame], pd.Series]] | None = None,
+                      max_parallel_calls: int | None = None) -> DataFrame:
+    """One draft per row from a generator (a function of a pandas batch), run per Arrow
+    batch on the executors. The default is ``template_generator``.
+
+    ``make_generator`` builds the generator once per task instead (for a client that
+    holds a connection), and ``max_parallel_calls`` caps how many tasks call it at once
+    by spreading the rows over at most that many partitions.
+    """
+    default = generator or template_generator
     ship_package()
     cols = [KEY, *[c for c in inputs if c in df.columns]]
     schema = T.StructType([T.StructField(KEY, T.StringType()), T.StructField("source_kind", T.StringType()),
                            T.StructField(out, T.StringType())])
 
     def draft(batches):
+        gen = make_generator() if make_generator else default
         for pdf in batches:
             texts = gen(pdf) if len(pdf) else pd.Series([], dtype=object)
             yield pd.DataFrame({KEY: pdf[KEY].to_numpy(), "source_kind": source_kind,
                                 out: pd.Series(texts).astype(object).to_numpy()})
 
-    return df.select(*cols).mapInPandas(draft, schema)
+    rows = df.select(*cols)
+    if max_parallel_calls:
+        rows = rows.repartition(int(max_parallel_calls))
+    return rows.mapInPandas(draft, schema)
 
 
 def draft_once(df: DataFrame, out_path: str, generator=None, source_kind: str = "template",

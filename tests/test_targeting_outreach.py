@@ -52,3 +52,15 @@ def test_angles_prompts_and_templates(spark, scored, tmp_path):
         assert not re.search(r"score|probability|shap", text, re.IGNORECASE)
         assert not re.search(r"\d", text)
     assert "sorry" in emails["u1"].lower() and "shipping" in emails["u2"].lower()
+
+
+def test_caller_generator_per_task_with_capped_parallelism(spark):
+    # Made-up stand-in for a hosted text service: echoes the angle.
+    def make():
+        return lambda batch: "Hello, this is a " + batch["angle"] + " note."
+    rows = spark.createDataFrame([(f"p{i}", ["apology", "shipping"][i % 2], "prompt") for i in range(50)],
+                                 "customer_unique_id string, angle string, prompt string")
+    out = outreach.generate_messages(rows, make_generator=make, source_kind="service", max_parallel_calls=2)
+    assert out.rdd.getNumPartitions() <= 2
+    got = {r.customer_unique_id: (r.source_kind, r.email) for r in out.collect()}
+    assert len(got) == 50 and got["p1"] == ("service", "Hello, this is a shipping note.")
