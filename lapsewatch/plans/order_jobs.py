@@ -10,7 +10,6 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from lapsewatch.operators import cleaning, orders, profiling
 from lapsewatch.sources.schemas import ORDER_DATE_COLUMNS

@@ -3,7 +3,6 @@ import json
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import functions as F
 
 from lapsewatch.plans import io_jobs, feature_jobs, stream_jobs
 from lapsewatch.sources import csv_io, json_records
