@@ -131,10 +131,12 @@ def score_clv(model: PipelineModel, df: DataFrame, out: str = "predicted_clv") -
     return _drop_model_columns(scored, df.columns + [out])
 
 
-def save_model(model: PipelineModel, features: list[str], path: str) -> None:
+def save_model(model: PipelineModel, features: list[str], path: str,
+               spark: SparkSession | None = None) -> None:
     """Persist the pipeline and its ordered feature list side by side."""
     model.write().overwrite().save(f"{path}/model")
-    spark = SparkSession.getActiveSession()
+    # The active session is per thread; fall back to the process's session.
+    spark = spark or SparkSession.getActiveSession() or SparkSession.builder.getOrCreate()
     (spark.createDataFrame([(json.dumps(features),)], "features string")
      .coalesce(1).write.mode("overwrite").text(f"{path}/features"))
 

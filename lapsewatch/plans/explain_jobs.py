@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from lapsewatch.operators import explain, models, outreach, targeting, treeshap
 from lapsewatch.plans.feature_jobs import load_features
-from lapsewatch.plans.model_jobs import KEY, repeat_model
+from lapsewatch.plans.model_jobs import KEY, TREES, repeat_model
 from lapsewatch.plans.stages import materialised
 from lapsewatch.session import work_path
 from lapsewatch.sources.schemas import FEATURE_COLUMNS, REPEAT_MODEL_FEATURES
@@ -21,12 +21,12 @@ log = logging.getLogger(__name__)
 _TABLES: dict[str, treeshap.LeafTables] = {}
 
 
-def leaf_tables(spark: SparkSession, data_dir: str) -> treeshap.LeafTables:
+def leaf_tables(spark: SparkSession, data_dir: str, trees: int = TREES) -> treeshap.LeafTables:
     """Shapley tables of the trained classifier (log-odds units), built once per model."""
-    trained = repeat_model(spark, data_dir)
+    trained = repeat_model(spark, data_dir, trees)
     if trained.path not in _TABLES:
-        trees = treeshap.gbt_trees(spark, models.tree_stage(trained.model), scale=2.0)
-        _TABLES[trained.path] = treeshap.build_leaf_tables(trees, len(trained.features))
+        nodes = treeshap.gbt_trees(spark, models.tree_stage(trained.model), scale=2.0)
+        _TABLES[trained.path] = treeshap.build_leaf_tables(nodes, len(trained.features))
     return _TABLES[trained.path]
 
 
@@ -36,14 +36,14 @@ def with_log_odds(model, df: DataFrame) -> DataFrame:
     return out.select(*df.columns, "log_odds")
 
 
-def shap_wide(spark: SparkSession, data_dir: str) -> DataFrame:
+def shap_wide(spark: SparkSession, data_dir: str, trees: int = TREES) -> DataFrame:
     """Attributions of every person, one wide row each, checkpointed once per session."""
     def build():
-        trained = repeat_model(spark, data_dir)
+        trained = repeat_model(spark, data_dir, trees)
         scored = with_log_odds(trained.model, load_features(spark, data_dir))
-        return treeshap.shap_values(scored, KEY, trained.features, leaf_tables(spark, data_dir),
+        return treeshap.shap_values(scored, KEY, trained.features, leaf_tables(spark, data_dir, trees),
                                     models.MISSING_VALUE, passthrough=["log_odds"])
-    return materialised(spark, data_dir, "repeat_shap", build)
+    return materialised(spark, data_dir, f"repeat_shap_{trees}", build)
 
 
 def tree_shap_values(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,35 +59,37 @@ def shap_summary_bins(spark: SparkSession, data_dir: str) -> DataFrame:
     return explain.shap_summary(tree_shap_values(spark, data_dir), bins=10)
 
 
-def repeat_explanations(spark: SparkSession, data_dir: str) -> DataFrame:
+def repeat_explanations(spark: SparkSession, data_dir: str, trees: int = TREES) -> DataFrame:
     """Top-three reason string per person, with the base value and the log-odds."""
-    wide = explain.reason_codes(shap_wide(spark, data_dir), KEY, REPEAT_MODEL_FEATURES)
+    wide = explain.reason_codes(shap_wide(spark, data_dir, trees), KEY, REPEAT_MODEL_FEATURES)
     return wide.select(KEY, "churn_reason", "base_value", "log_odds")
 
 
-def run_repeat_explanations_job(spark: SparkSession, data_dir: str, out_path: str) -> dict:
+def run_repeat_explanations_job(spark: SparkSession, data_dir: str, out_path: str,
+                                 trees: int = TREES) -> dict:
     """Write the explanation table and report mean absolute attribution per feature."""
-    repeat_explanations(spark, data_dir).write.mode("overwrite").parquet(out_path)
-    importance = [r.asDict() for r in global_importance(spark, data_dir).collect()]
+    repeat_explanations(spark, data_dir, trees).write.mode("overwrite").parquet(out_path)
+    long = treeshap.to_long(shap_wide(spark, data_dir, trees), KEY, REPEAT_MODEL_FEATURES)
+    importance = [r.asDict() for r in explain.global_importance(long, REPEAT_MODEL_FEATURES).collect()]
     log.info("global importance: %s", importance)
     return {"global_importance": importance, "path": out_path}
 
 
-def scored_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+def scored_customers(spark: SparkSession, data_dir: str, trees: int = TREES) -> DataFrame:
     """Every person's features, the saved classifier's score and the reason string.
 
     The classifier is loaded from its saved files, as a separate scoring job would,
     and the table is checkpointed once so later lookups read it directly.
     """
     def build():
-        trained = repeat_model(spark, data_dir)
+        trained = repeat_model(spark, data_dir, trees)
         loaded, _ = models.load_model(spark, trained.path)
         feats = load_features(spark, data_dir)
         scored = models.score_repeat(loaded, feats, "repeat_purchase_proba", None)
-        reasons = repeat_explanations(spark, data_dir).select(KEY, "churn_reason")
+        reasons = repeat_explanations(spark, data_dir, trees).select(KEY, "churn_reason")
         return scored.join(reasons, KEY, "left").select(*FEATURE_COLUMNS, "repeat_purchase_proba",
                                                          "churn_reason")
-    return materialised(spark, data_dir, "scored_customers", build)
+    return materialised(spark, data_dir, f"scored_customers_{trees}", build)
 
 
 def _thresholds(scored: DataFrame) -> DataFrame:
@@ -128,13 +130,13 @@ def _outreach_rows(rows: DataFrame) -> DataFrame:
 
 
 def retention_campaign(spark: SparkSession, data_dir: str, top_n: int = 20, generator=None,
-                       out_path: str | None = None) -> DataFrame:
+                       out_path: str | None = None, trees: int = TREES) -> DataFrame:
     """Emails for the ``top_n`` highest-spending at-risk persons, each drafted once.
 
     Drafts are appended to ``out_path`` (a new folder under the checkpoint root by
     default); re-running with the same folder drafts only persons still missing.
     """
-    scored = scored_customers(spark, data_dir)
+    scored = scored_customers(spark, data_dir, trees)
     top = targeting.top_at_risk(scored, _thresholds(scored), top_n, "clv_target", "repeat_purchase_proba")
     prompts = _outreach_rows(top)
     path = out_path or work_path(spark, "campaign")
@@ -143,9 +145,10 @@ def retention_campaign(spark: SparkSession, data_dir: str, top_n: int = 20, gene
             .select(KEY, "clv_target", "repeat_purchase_proba", "churn_reason", "retention_email"))
 
 
-def run_retention_campaign_job(spark: SparkSession, data_dir: str, out_path: str, generator=None) -> dict:
+def run_retention_campaign_job(spark: SparkSession, data_dir: str, out_path: str, generator=None,
+                               trees: int = TREES) -> dict:
     """Draft, preview three and write the campaign table."""
-    campaign = retention_campaign(spark, data_dir, 20, generator, f"{out_path}/drafts")
+    campaign = retention_campaign(spark, data_dir, 20, generator, f"{out_path}/drafts", trees)
     campaign.write.mode("overwrite").parquet(f"{out_path}/campaign")
     written = spark.read.parquet(f"{out_path}/campaign")
     preview = [r.asDict() for r in written.orderBy(F.col("clv_target").desc(), KEY).limit(3).collect()]

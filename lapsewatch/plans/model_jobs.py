@@ -59,7 +59,7 @@ def repeat_model(spark: SparkSession, data_dir: str, trees: int = TREES) -> Trai
         model = models.train_repeat_model(weighted, REPEAT_MODEL_FEATURES, LABEL, "weight",
                                           max_iter=trees, max_depth=DEPTH, step_size=RATE, seed=SEED)
         path = work_path(spark, "models", "repeat")
-        models.save_model(model, REPEAT_MODEL_FEATURES, path)
+        models.save_model(model, REPEAT_MODEL_FEATURES, path, spark)
         _MODELS[key] = Trained(model, list(REPEAT_MODEL_FEATURES), path)
     return _MODELS[key]
 
@@ -73,7 +73,7 @@ def clv_model(spark: SparkSession, data_dir: str, trees: int = TREES) -> Trained
         model = models.train_clv_model(train, CLV_MODEL_FEATURES, "log_target", max_iter=trees,
                                        max_depth=DEPTH, step_size=RATE, seed=SEED)
         path = work_path(spark, "models", "clv")
-        models.save_model(model, CLV_MODEL_FEATURES, path)
+        models.save_model(model, CLV_MODEL_FEATURES, path, spark)
         _MODELS[key] = Trained(model, list(CLV_MODEL_FEATURES), path)
     return _MODELS[key]
 

@@ -34,3 +34,14 @@ def test_model_jobs_report_and_save(spark, sf0001):
     assert os.path.isdir(rep["model_path"].replace("file:", "") + "/model")
     clv = model_jobs.run_clv_model_job(spark, sf0001, trees=5)
     assert len(clv["sample"]) == 10 and all(r["predicted_clv"] >= 0 for r in clv["sample"])
+
+
+def test_retention_batch_run_writes_every_output(spark, sf0001, tmp_path):
+    from lapsewatch.plans.batch_run import run_retention_batch
+    out = str(tmp_path / "run")
+    reports = run_retention_batch(spark, sf0001, out, trees=4)
+    assert {"order_master", "customer_features", "repeat_model", "clv_model", "explanations",
+            "campaign"} <= set(reports)
+    for name in ("order_master", "customer_features", "explanations", "scored_customers", "campaign/campaign"):
+        assert spark.read.parquet(f"{out}/{name}").count() > 0
+    assert len(reports["campaign"]["preview"]) <= 3
