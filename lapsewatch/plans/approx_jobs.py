@@ -22,6 +22,7 @@ def _accuracy(rank_error: float) -> int:
 
 
 def approx_review_median(spark: SparkSession, data_dir: str, rank_error: float = RANK_ERROR) -> DataFrame:
+    """Exact count and sketch median of all review scores."""
     reviews = read_table(spark, data_dir, "order_reviews")
     return reviews.agg(F.count("review_score").alias("count"),
                        F.percentile_approx("review_score", 0.5, _accuracy(rank_error)).alias("median"))

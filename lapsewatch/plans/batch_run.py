@@ -22,6 +22,7 @@ log = logging.getLogger(__name__)
 
 def run_retention_batch(spark: SparkSession, data_dir: str, out_dir: str,
                         trees: int = model_jobs.TREES, generator=None) -> dict:
+    """Run every stage, write each output under ``out_dir`` and return the reports."""
     out = out_dir.rstrip("/")
     reports = {"order_master": order_jobs.run_order_master_job(spark, data_dir, f"{out}/order_master"),
                "customer_features": feature_jobs.run_customer_features_job(

@@ -47,15 +47,18 @@ def shap_wide(spark: SparkSession, data_dir: str, trees: int = TREES) -> DataFra
 
 
 def tree_shap_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per person and feature: value, attribution, base value and log-odds."""
     long = treeshap.to_long(shap_wide(spark, data_dir), KEY, REPEAT_MODEL_FEATURES)
     return long.select(KEY, "feature", "value", "shap_value", "base_value", "log_odds")
 
 
 def global_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean absolute attribution per feature, ranked."""
     return explain.global_importance(tree_shap_values(spark, data_dir), REPEAT_MODEL_FEATURES)
 
 
 def shap_summary_bins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Attribution spread per feature and equal-width value bin."""
     return explain.shap_summary(tree_shap_values(spark, data_dir), bins=10)
 
 
@@ -97,6 +100,7 @@ def _thresholds(scored: DataFrame) -> DataFrame:
 
 
 def at_risk_top(spark: SparkSession, data_dir: str, top_n: int = 20) -> DataFrame:
+    """The first ``top_n`` valuable at-risk persons with the API's list columns."""
     scored = scored_customers(spark, data_dir)
     top = targeting.top_at_risk(scored, _thresholds(scored), top_n, "clv_target", "repeat_purchase_proba")
     return top.select("rank", KEY, "clv_target", "repeat_purchase_proba", "avg_review_score",
@@ -104,6 +108,7 @@ def at_risk_top(spark: SparkSession, data_dir: str, top_n: int = 20) -> DataFram
 
 
 def risk_dashboard(spark: SparkSession, data_dir: str, top_n: int = 20) -> DataFrame:
+    """The at-risk list formatted for display."""
     return targeting.risk_report(at_risk_top(spark, data_dir, top_n))
 
 
@@ -116,6 +121,7 @@ def customer_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lookup(scored: DataFrame, ids: DataFrame) -> DataFrame:
+    """Requested ids with a found flag and the served profile columns."""
     prof = targeting.customer_profiles(scored, ids)
     return prof.select(KEY, "found", F.col("clv_target").alias("clv_prediction"),
                        F.col("repeat_purchase_proba").alias("repeat_purchase_probability"),

@@ -22,6 +22,7 @@ ORDER_TABLES = ["purchases", "shoppers", "order_lines", "order_payments", "order
 
 
 def load_master(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The order master built from the raw order tables, as one lazy plan."""
     return build_order_master(read_raw_tables(spark, data_dir, ORDER_TABLES))
 
 
@@ -36,36 +37,44 @@ def load_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def snapshot_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest delivered purchase and the snapshot one day later."""
     return features.snapshot_time(load_master(spark, data_dir))
 
 
 def rfm_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw recency, frequency and monetary value per person."""
     return features.rfm(load_master(spark, data_dir))
 
 
 def purchase_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean payment, mean review score, first and last purchase per person."""
     return features.purchase_profile(load_master(spark, data_dir))
 
 
 def customer_tenure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whole days from each person's first purchase to the snapshot."""
     return features.tenure(load_master(spark, data_dir))
 
 
 def basket_behaviour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean items and mean freight per order row, per person, never filled."""
     return features.basket_behaviour(load_master(spark, data_dir))
 
 
 def customer_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 13-column feature table: one row per person."""
     return load_features(spark, data_dir)
 
 
 def label_balance_of(feats: DataFrame) -> DataFrame:
+    """Persons per repeat-purchase class and their share."""
     counts = feats.groupBy("repeat_purchase").agg(F.count(F.lit(1)).alias("persons"))
     total = counts.agg(F.sum("persons")).scalar()
     return counts.select("repeat_purchase", "persons", (F.col("persons") / total).alias("share"))
 
 
 def label_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Persons per repeat-purchase class and their share."""
     return label_balance_of(load_features(spark, data_dir))
 
 
@@ -80,25 +89,30 @@ def describe_features(feats: DataFrame) -> DataFrame:
 
 
 def feature_describe(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Describe of every feature column, timestamps in epoch seconds."""
     return describe_features(load_features(spark, data_dir))
 
 
 def feature_null_counts_of(feats: DataFrame) -> DataFrame:
+    """Nulls per feature column, in column order, zeros included."""
     return (profiling.null_counts({"customer_features": feats}, only_nonzero=False)
             .orderBy("position").select("column_name", "nulls"))
 
 
 def feature_null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nulls per feature column, in column order, zeros included."""
     return feature_null_counts_of(load_features(spark, data_dir))
 
 
 def clv_log_target(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spend, its log(1 + spend) fitting target, and the clipped inverse."""
     feats = load_features(spark, data_dir).select("customer_unique_id", "clv_target")
     logged = models.log_target(feats, "clv_target", "log_target")
     return models.inverse_log_target(logged, "log_target", "back")
 
 
 def model_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The classifier's five inputs per person, in model order, as doubles."""
     feats = load_features(spark, data_dir)
     return models.select_features(feats, REPEAT_MODEL_FEATURES, keep=["customer_unique_id"])
 

@@ -41,11 +41,13 @@ _MODELS: dict[tuple, Trained] = {}
 
 
 def repeat_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stratified 80/20 split of persons, checkpointed once per session."""
     return materialised(spark, data_dir, "repeat_split", lambda: splits.stratified_split(
         load_features(spark, data_dir), KEY, LABEL, TEST_SIZE, SEED))
 
 
 def clv_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The random 80/20 split of persons, checkpointed once per session."""
     return materialised(spark, data_dir, "clv_split", lambda: splits.random_split(
         load_features(spark, data_dir), KEY, TEST_SIZE, SEED))
 
@@ -79,10 +81,12 @@ def clv_model(spark: SparkSession, data_dir: str, trees: int = TREES) -> Trained
 
 
 def stratified_holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each person's side of the stratified split."""
     return repeat_split(spark, data_dir).select(KEY, LABEL, "side")
 
 
 def random_holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each person's side of the random split."""
     return clv_split(spark, data_dir).select(KEY, "side")
 
 
@@ -92,6 +96,7 @@ def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeat_holdout_scores(spark: SparkSession, data_dir: str, trees: int = TREES) -> DataFrame:
+    """Holdout persons with their label and the classifier's class-1 score."""
     trained = repeat_model(spark, data_dir, trees)
     test = repeat_split(spark, data_dir).where(F.col("side") == "test")
     scored = models.score_repeat(trained.model, test, "predicted_proba", None)
@@ -124,6 +129,7 @@ def model_persistence_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def clv_holdout_predictions(spark: SparkSession, data_dir: str, trees: int = TREES) -> DataFrame:
+    """Holdout persons with actual and predicted spend."""
     trained = clv_model(spark, data_dir, trees)
     test = clv_split(spark, data_dir).where(F.col("side") == "test")
     scored = models.score_clv(trained.model, test, "predicted_clv")
@@ -131,10 +137,12 @@ def clv_holdout_predictions(spark: SparkSession, data_dir: str, trees: int = TRE
 
 
 def clv_model_training(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Holdout rows of the spend regressor: actual and predicted spend."""
     return clv_holdout_predictions(spark, data_dir)
 
 
 def clv_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every person's predicted spend from the trained regressor."""
     trained = clv_model(spark, data_dir)
     scored = models.score_clv(trained.model, load_features(spark, data_dir), "predicted_clv")
     return scored.select(KEY, "clv_target", "predicted_clv")

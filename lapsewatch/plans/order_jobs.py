@@ -29,11 +29,13 @@ def purchase_time_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def review_score_fill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every review row with a missing score filled by the exact median of all scores."""
     reviews = read_table(spark, data_dir, "order_reviews")
     return cleaning.fill_review_scores(reviews).select("review_id", "order_id", "review_score", "median")
 
 
 def catalog_category_fill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products with a missing category labelled 'unknown'."""
     catalog = read_table(spark, data_dir, "catalog")
     return cleaning.fill_categories(catalog).select("product_id", "product_category_name")
 
@@ -47,25 +49,30 @@ def dedup_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def delivered_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct orders with status exactly 'delivered' and a valid purchase time."""
     return (orders.delivered_orders(read_table(spark, data_dir, "purchases"))
             .select("order_id", "customer_id", "order_purchase_timestamp"))
 
 
 def orders_with_persons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivered orders with the person, city and state behind the account."""
     t = read_raw_tables(spark, data_dir, ["purchases", "shoppers"])
     return (orders.attach_customers(orders.delivered_orders(t["purchases"]), t["shoppers"])
             .select("order_id", "customer_id", "customer_unique_id", "customer_city", "customer_state"))
 
 
 def order_item_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per order: item value, freight and item count over distinct lines."""
     return orders.order_item_totals(read_table(spark, data_dir, "order_lines"))
 
 
 def order_payment_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per order: amount paid and payment rows over distinct payments."""
     return orders.order_payment_totals(read_table(spark, data_dir, "order_payments"))
 
 
 def order_review_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivered orders with one row per review score (no aggregation)."""
     t = read_raw_tables(spark, data_dir, ["purchases", "order_reviews"])
     return orders.order_review_rows(t["purchases"], t["order_reviews"])
 

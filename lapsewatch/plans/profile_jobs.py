@@ -12,22 +12,27 @@ NUMERIC_SPARK = ("int", "double", "bigint")
 
 
 def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per raw table and column: position, type, non-null count and row count."""
     return profiling.table_profile(read_raw_tables(spark, data_dir))
 
 
 def numeric_describe(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, mean, deviation, extremes and exact quartiles of every numeric column."""
     return profiling.describe_numeric_tables(read_raw_tables(spark, data_dir))
 
 
 def categorical_describe(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, distinct values, most frequent value and its count of every text column."""
     return profiling.describe_categorical_tables(read_raw_tables(spark, data_dir))
 
 
 def duplicate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, distinct rows and repeated rows per raw table."""
     return profiling.duplicate_counts(read_raw_tables(spark, data_dir))
 
 
 def null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Null counts of the raw-table columns that have any."""
     return (profiling.null_counts(read_raw_tables(spark, data_dir), only_nonzero=True)
             .select("table_name", "column_name", "nulls"))
 

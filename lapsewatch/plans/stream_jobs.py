@@ -16,6 +16,7 @@ from lapsewatch.streaming import incremental, streams
 
 def streaming_order_master(spark: SparkSession, data_dir: str, store: str | None = None,
                            checkpoint: str | None = None) -> DataFrame:
+    """Stream the order tables into the maintained master and return it."""
     store = store or work_path(spark, "stream_store")
     streams.maintain_order_tables(spark, data_dir, store, checkpoint or f"{store}/_checkpoints")
     return incremental.read_master(spark, store)
@@ -23,6 +24,7 @@ def streaming_order_master(spark: SparkSession, data_dir: str, store: str | None
 
 def streaming_customer_features(spark: SparkSession, data_dir: str, store: str | None = None,
                                 checkpoint: str | None = None) -> DataFrame:
+    """Stream the order tables into the maintained features and return them."""
     store = store or work_path(spark, "stream_store")
     streams.maintain_order_tables(spark, data_dir, store, checkpoint or f"{store}/_checkpoints")
     return incremental.read_features(spark, store)
@@ -30,6 +32,7 @@ def streaming_customer_features(spark: SparkSession, data_dir: str, store: str |
 
 def streaming_status_counts(spark: SparkSession, data_dir: str, store: str | None = None,
                             checkpoint: str | None = None) -> DataFrame:
+    """Stream the purchases into running status counts and return them."""
     store = store or work_path(spark, "status_store")
     streams.maintain_status_counts(spark, data_dir, store, checkpoint or f"{store}/_checkpoints")
     return streams.read_status_counts(spark, store)

@@ -25,5 +25,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_raw_tables(spark: SparkSession, data_dir: str, names=None) -> dict[str, DataFrame]:
+    """The named raw tables (all six by default), each with its declared schema."""
     names = list(names or RAW_SCHEMAS)
     return {n: read_table(spark, data_dir, n) for n in names}

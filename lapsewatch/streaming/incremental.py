@@ -47,6 +47,7 @@ def append_raw(df: DataFrame, store: str, table: str, batch_id: int) -> None:
 
 
 def read_raw(spark: SparkSession, store: str, table: str) -> DataFrame:
+    """All arrived rows of one raw table (empty before the first batch)."""
     schema = RAW_SCHEMAS[table]
     path = raw_path(store, table)
     try:
@@ -286,11 +287,13 @@ def merge_batch(spark: SparkSession, store: str, table: str, batch: DataFrame, b
 
 
 def read_master(spark: SparkSession, store: str) -> DataFrame:
+    """The maintained order master, with the current review median applied."""
     tables = read_raw_tables(spark, store)
     return finish_master(master_table(spark, store).read(), tables["order_reviews"])
 
 
 def read_features(spark: SparkSession, store: str) -> DataFrame:
+    """The maintained feature table, with the current table-wide fills applied."""
     tables = read_raw_tables(spark, store)
     parts = master_table(spark, store).read()
     return finish_features(person_table(spark, store).read(), parts, tables["order_reviews"])

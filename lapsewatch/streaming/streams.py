@@ -74,11 +74,13 @@ def _status_delta(spark: SparkSession, store: str, batch: DataFrame, batch_id: i
 
 
 def maintain_status_counts(spark: SparkSession, data_dir: str, store: str, checkpoint: str) -> None:
+    """Stream the purchases into per-batch status deltas."""
     _run(table_stream(spark, data_dir, "purchases"), f"{checkpoint}/status",
          lambda b, i: _status_delta(spark, store, b, i))
 
 
 def read_status_counts(spark: SparkSession, store: str) -> DataFrame:
+    """Status counts summed over all batch deltas."""
     deltas = spark.read.schema(STATUS_SCHEMA).option("basePath", f"{store}/status_deltas").parquet(
         f"{store}/status_deltas/batch=*")
     return deltas.groupBy("order_status").agg(F.sum("orders").cast("bigint").alias("orders"),
