@@ -39,6 +39,20 @@ def noisy_or(weights: np.ndarray, bias: float, buckets: np.ndarray, heads: np.nd
     return p, -np.expm1(-np.bincount(text, np.logaddexp(0, z), n))
 
 
+def _telling(text: np.ndarray, buckets: np.ndarray, y: np.ndarray, errors: float = 5.0, gap: float = 0.05) -> np.ndarray:
+    """Which words lie in clearly more texts of one label than of the other.
+
+    The shares must differ by ``gap`` and by so many standard ``errors``; rarer words are mostly names and copies.
+    """
+    pair = np.unique(text * (1 << BITS) + buckets)
+    text, word = pair >> BITS, pair & ((1 << BITS) - 1)
+    toxic, clean = (np.bincount(word, y[text] == k, 1 << BITS) for k in (1, 0))
+    n, m = y.sum(), len(y) - y.sum()
+    share = np.clip((toxic + clean) / len(y), 1e-9, 1 - 1e-9)
+    error = np.sqrt(share * (1 - share) * (1 / n + 1 / m))
+    return np.abs(toxic / n - clean / m) >= np.maximum(gap, errors * error)
+
+
 def train(docs: DataFrame, labels: DataFrame, per_class: int = 2500, steps: int = 150, ridge: float = 1e-4):
     """Fit word weights and a bias to document labels from about ``per_class`` whole texts of each label.
 
@@ -62,7 +76,9 @@ def train(docs: DataFrame, labels: DataFrame, per_class: int = 2500, steps: int
                     pa.array([(s - a).astype("<i4").tobytes() for s, a in zip(sentences, border)], pa.binary()),
                 ], ["toxic", "words", "heads"])
 
-    rows = (sample.where(F.col("text").isNotNull()).orderBy("doc_id").select("toxic", "text")
+    # Copies would pass off the words of one text as common ones.
+    sample = sample.where(F.col("text").isNotNull()).dropDuplicates(["text"])
+    rows = (sample.orderBy("doc_id").select("toxic", "text")
             .mapInArrow(features, "toxic int, words binary, heads binary").collect())
     y = np.array([r[0] for r in rows], float)
     weights = np.zeros(1 << BITS)
@@ -75,9 +91,7 @@ def train(docs: DataFrame, labels: DataFrame, per_class: int = 2500, steps: int
     heads = np.concatenate([h + s for h, s in zip(own, starts)])
     text = np.repeat(np.arange(len(rows)), list(map(len, own)))
     sentence = np.repeat(np.arange(len(heads)), np.diff(np.append(heads, len(buckets))))
-    # Words of fewer than five sample texts say nothing about others.
-    seen = np.unique(np.repeat(np.arange(len(rows)), np.diff(starts)) * (1 << BITS) + buckets) & ((1 << BITS) - 1)
-    common = np.bincount(seen, minlength=1 << BITS) >= min(5, max(1, len(rows) // 20))
+    common = _telling(np.repeat(np.arange(len(rows)), np.diff(starts)), buckets, y)
     bias, rate = -4.0, 0.1
     moment, square = np.zeros(len(weights) + 1), np.zeros(len(weights) + 1)
     balance = np.where(y == 1, 0.5 / y.sum(), 0.5 / (len(y) - y.sum()))
