@@ -11,15 +11,19 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lapsewatch.llm.storage import bounded_sample
-from lapsewatch.llm.words import ALPHANUMERIC, hash_words, text_chunks
+from lapsewatch.llm.words import ALPHANUMERIC, hash_words, mix, text_chunks
 
 BITS = 18
+PER_WORD = 3
 _STOPS = np.zeros(256, np.int64)
 _STOPS[list(b".!?\n")] = 1
 
 
 def sentence_words(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Word features of all sentences: bucket per word, first word and text of each sentence, first byte of each word."""
+    """Features of all sentences: buckets, first bucket and text of each sentence, first byte of each word.
+
+    A word gives ``PER_WORD`` buckets: itself and its first four and six bytes, which inflected forms share.
+    """
     words, first, start = hash_words(data, bounds, ALPHANUMERIC)
     if not len(words):
         return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int64), start
@@ -27,19 +31,25 @@ def sentence_words(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np
     part = np.cumsum(_STOPS[data])[start]
     new = np.concatenate([[True], (np.diff(part) > 0) | (np.diff(text) > 0)])
     heads = np.flatnonzero(new)
-    return (words >> np.uint64(64 - BITS)).astype(np.int64), heads, text[heads], start
-
-
-def noisy_or(weights: np.ndarray, bias: float, buckets: np.ndarray, heads: np.ndarray, text: np.ndarray, n: int):
-    """Chance of each sentence, and of each of ``n`` texts that at least one of its sentences is toxic."""
-    if not len(heads):
-        return np.zeros(0), np.zeros(n)
-    z = np.clip(np.add.reduceat(weights[buckets], heads) + bias, -30, 30)
+    low = np.append(ALPHANUMERIC[data], np.zeros(6, np.uint8))
+    stems, stem, inside = [], np.zeros(len(start), np.uint64), np.ones(len(start), bool)
+    for k in range(6):
+        inside &= low[start + k] > 0
+        stem = stem << np.uint64(8) | np.where(inside, low[start + k], 0).astype(np.uint64)
+        if k in (3, 5):
+            stems.append(mix(stem))
+    buckets = (np.stack([words, *stems], 1).ravel() >> np.uint64(64 - BITS)).astype(np.int64)
+    return buckets, heads * PER_WORD, text[heads], start
+
+
+def noisy_or(z: np.ndarray, text: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """Chance of each sentence of log-odds ``z``, and of each of ``n`` texts that at least one of its sentences is toxic."""
+    z = np.clip(z, -30, 30)
     p = 1 / (1 + np.exp(-z))
     return p, -np.expm1(-np.bincount(text, np.logaddexp(0, z), n))
 
 
-def _telling(text: np.ndarray, buckets: np.ndarray, y: np.ndarray, errors: float = 5.0, gap: float = 0.05) -> np.ndarray:
+def _telling(text: np.ndarray, buckets: np.ndarray, y: np.ndarray, errors: float = 5.0, gap: float = 0.03) -> np.ndarray:
     """Which words lie in clearly more texts of one label than of the other.
 
     The shares must differ by ``gap`` and by so many standard ``errors``; rarer words are mostly names and copies.
@@ -53,7 +63,7 @@ def _telling(text: np.ndarray, buckets: np.ndarray, y: np.ndarray, errors: float
     return np.abs(toxic / n - clean / m) >= np.maximum(gap, errors * error)
 
 
-def train(docs: DataFrame, labels: DataFrame, per_class: int = 2500, steps: int = 150, ridge: float = 1e-4):
+def train(docs: DataFrame, labels: DataFrame, per_class: int = 1500, steps: int = 400, ridge: float = 1e-5):
     """Fit word weights and a bias to document labels from about ``per_class`` whole texts of each label.
 
     ``labels`` has ``doc_id`` and ``toxic``; rows with a null label or text are left out. Only word
@@ -91,16 +101,17 @@ def train(docs: DataFrame, labels: DataFrame, per_class: int = 2500, steps: int
     heads = np.concatenate([h + s for h, s in zip(own, starts)])
     text = np.repeat(np.arange(len(rows)), list(map(len, own)))
     sentence = np.repeat(np.arange(len(heads)), np.diff(np.append(heads, len(buckets))))
-    common = _telling(np.repeat(np.arange(len(rows)), np.diff(starts)), buckets, y)
+    telling = _telling(np.repeat(np.arange(len(rows)), np.diff(starts)), buckets, y)
+    sentence, buckets = sentence[telling[buckets]], buckets[telling[buckets]]
     bias, rate = -4.0, 0.1
     moment, square = np.zeros(len(weights) + 1), np.zeros(len(weights) + 1)
-    balance = np.where(y == 1, 0.5 / y.sum(), 0.5 / (len(y) - y.sum()))
     for t in range(1, steps + 1):
-        p, whole = noisy_or(weights, bias, buckets, heads, text, len(rows))
+        z = bias + np.bincount(sentence, weights[buckets], len(heads))
+        p, whole = noisy_or(z, text, len(rows))
         whole = np.clip(whole, 1e-9, 1 - 1e-9)
-        slope = np.where(y == 1, -(1 - whole) / whole, 1.0) * balance
+        slope = np.where(y == 1, -(1 - whole) / whole, 1.0) / len(y)
         each = slope[text] * p
-        step = np.append(np.bincount(buckets, each[sentence], len(weights)) * common + ridge * weights, each.sum())
+        step = np.append(np.bincount(buckets, each[sentence], len(weights)) + ridge * weights, each.sum())
         moment = 0.9 * moment + 0.1 * step
         square = 0.99 * square + 0.01 * step**2
         move = rate * (moment / (1 - 0.9**t)) / (np.sqrt(square / (1 - 0.99**t)) + 1e-5)
@@ -126,13 +137,14 @@ def score(docs: DataFrame, model: tuple[np.ndarray, float]) -> DataFrame:
             for _, data, bounds in text_chunks(batch.column("text")):
                 n = len(bounds) - 1
                 buckets, heads, text, start = sentence_words(data, bounds)
-                p, whole = noisy_or(weights, bias, buckets, heads, text, n)
+                z = np.add.reduceat(weights[buckets], heads) + bias if len(heads) else np.zeros(0)
+                p, whole = noisy_or(z, text, n)
                 scores.append(np.clip(whole, 0, 1))
                 own = [[] for _ in range(n)]
                 for s in np.flatnonzero(p >= 0.5):
                     t = int(text[s])
-                    end = start[heads[s + 1]] if s + 1 < len(heads) and text[s + 1] == t else bounds[t + 1]
-                    own[t].append([int(start[heads[s]] - bounds[t]), int(end - bounds[t])])
+                    end = start[heads[s + 1] // PER_WORD] if s + 1 < len(heads) and text[s + 1] == t else bounds[t + 1]
+                    own[t].append([int(start[heads[s] // PER_WORD] - bounds[t]), int(end - bounds[t])])
                 places += own
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(np.concatenate([*scores, np.zeros(0)])),
