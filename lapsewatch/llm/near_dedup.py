@@ -87,9 +87,9 @@ def near_duplicates(docs: DataFrame, size: int = 4, percent: int = 80) -> DataFr
     Returns per row: ``doc_id``, ``n_shingles``, ``component_id`` (the smallest ``doc_id`` reachable over
     links) and ``kept`` (whether that is its own). A null, empty or wordless text links with nothing.
 
-    Equal sets become one class first. Classes that agree in a band are compared with the band's first
-    member; where a band then still holds several groups, so are the pairs between groups that the
-    comparisons with the first member leave possible (one minus likeness obeys the triangle inequality).
+    Equal sets become one class first. Classes that agree in a band are compared with three of its
+    members in turn; where a band then still holds several groups, so are the pairs between groups that the
+    comparisons with its first member leave possible (one minus likeness obeys the triangle inequality).
     Two sets just alike enough share no band with a chance of 1 in 17,000.
     """
     sketches = keep(_sketches(docs, size), "sketches")
@@ -98,19 +98,27 @@ def near_duplicates(docs: DataFrame, size: int = 4, percent: int = 80) -> DataFr
     members = classes.select("node", "n", F.explode("bands").alias("band"))
     shared = (members.groupBy("band").agg(F.min("node").alias("head"), F.max("node").alias("tail"))
               .where("head != tail").select("band", "head"))
-    members = keep(members.join(shared, "band"), "bands")
-    heads = members.where("node = head").select("band", F.col("n").alias("m"))
-    near = F.expr(f"100 * least(n, m) >= {percent} * greatest(n, m)")
-    stars = members.where("node != head").join(heads, "band").where(near).select(
-        F.col("node").alias("a"), F.col("head").alias("b")).distinct()
-    stars = keep(stars, "stars")
+    members = keep(members.join(shared, "band").select("band", "node", "n"), "bands")
     involved = members.select(F.col("node").alias("doc_id")).distinct()
     sets = keep(_full_sets(docs.select("doc_id", "text").join(involved, "doc_id", "left_semi"), size).dropDuplicates(["doc_id"]), "sets")
-    tested = keep(_confirmed(stars, sets, percent), "tested")
-    links = tested.where("linked").select("a", "b")
-    groups = connected_components(links)
-
-    placed = members.join(groups, "node", "left").join(
+    tested = groups = None
+    for order in (F.col("node"), F.hash("node"), F.xxhash64("node")):
+        # Every class against one of its band, another one each time, unless they are in one group by now.
+        placed = members.withColumn("group", F.col("node")) if groups is None else members.join(groups, "node", "left").select(
+            *members.columns, F.coalesce("component", "node").alias("group"))
+        heads = placed.groupBy("band").agg(F.min(F.struct(order.alias("order"), "node", "n", "group")).alias("head"))
+        pairs = placed.join(heads, "band").where(F.col("group") != F.col("head.group")).where(
+            F.expr(f"100 * least(n, head.n) >= {percent} * greatest(n, head.n)")).select(
+            F.greatest("node", "head.node").alias("a"), F.least("node", "head.node").alias("b")).distinct()
+        if tested is not None:
+            pairs = pairs.join(tested.select("a", "b"), ["a", "b"], "left_anti")
+        new = keep(_confirmed(pairs, sets, percent), "tested")
+        tested = new if tested is None else tested.unionByName(new)
+        links = tested.where("linked").select("a", "b")
+        groups = connected_components(links)
+    heads = members.groupBy("band").agg(F.min("node").alias("head"))
+
+    placed = members.join(heads, "band").join(groups, "node", "left").join(
         tested.select(F.col("a").alias("node"), F.col("b").alias("head"), "likeness"), ["node", "head"], "left").select(
         "band", "node", "n", F.coalesce("component", "node").alias("group"),
         F.when(F.col("node") == F.col("head"), 1.0).otherwise(F.col("likeness")).alias("likeness"))
