@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lapsewatch.functions.text import format_fixed
-from lapsewatch.session import ship_package
+from lapsewatch.session import checkpoint_root, path_exists, ship_package
 
 KEY = "customer_unique_id"
 
@@ -31,11 +31,12 @@ ANGLE_BY_FEATURE = {
 }
 FALLBACK_ANGLE = "generic"
 
-ANGLE_GUIDANCE = {
-    "apology": "Acknowledge a past poor experience, apologise sincerely and offer to make it right.",
-    "shipping": "Address shipping cost directly and lead with a free or discounted shipping offer.",
-    "loyalty": "Thank them for their loyalty and offer an appreciation reward; do not apologise.",
-    "generic": "Invite them back warmly with a relevant, specific offer.",
+# What the email should be about, by angle.
+ANGLE_BRIEF = {
+    "apology": "Something went wrong on an earlier order. Own it in the first line and say what happens next.",
+    "shipping": "Delivery fees put this shopper off. Open with an order that ships free.",
+    "loyalty": "This shopper has been around for long or spends well. Make them feel recognised with a members' extra.",
+    "generic": "Nothing stands out. Suggest one reason to look at the shop again this week.",
 }
 
 # Offline drafts per angle. They name no number, score or model output.
@@ -78,20 +79,17 @@ def retention_prompts(df: DataFrame, proba_col: str = "proba") -> DataFrame:
     """The email-writing prompt per person: profile fields, the strongest factor, the
     angle to take and the writing rules."""
     fields = prompt_fields(df, proba_col)
-    guidance = F.lit(FALLBACK_ANGLE)
-    for angle, text in ANGLE_GUIDANCE.items():
-        guidance = F.when(F.col("angle") == angle, F.lit(text)).otherwise(guidance)
-    prompt = F.concat(
-        F.lit("Write a retention email for an online marketplace customer.\n"
-              "Profile:\n- Total spend so far: R$"), F.col("spend_text"),
-        F.lit("\n- Average order value: R$"), F.col("order_value_text"),
-        F.lit("\n- Average review given: "), F.col("review_text"),
-        F.lit("/5\n- Customer for "), F.col("tenure_text"),
-        F.lit(" days\n- Estimated chance of another purchase: "), F.col("probability_text"),
-        F.lit("%\n- Strongest factor: "), F.coalesce(F.col("top_reason"), F.lit("none")),
-        F.lit("\nAngle: "), F.col("angle"), F.lit(". "), guidance,
-        F.lit("\nRules: under 120 words, warm and specific; never mention internal metrics, "
-              "scores, probabilities or model attributions."))
+    brief = F.lit(ANGLE_BRIEF[FALLBACK_ANGLE])
+    for angle, text in ANGLE_BRIEF.items():
+        brief = F.when(F.col("angle") == angle, F.lit(text)).otherwise(brief)
+    facts = F.to_json(F.struct(
+        F.col("top_reason").alias("main_driver"), F.col("tenure_text").alias("days_since_first_order"),
+        F.col("review_text").alias("stars_given"), F.col("probability_text").alias("return_chance_percent"),
+        F.col("order_value_text").alias("typical_basket_brl"), F.col("spend_text").alias("lifetime_brl")))
+    prompt = F.concat(F.lit("Theme: "), F.col("angle"), F.lit("\n"), brief,
+                      F.lit("\n\nBackground for you alone, never to be quoted: "), facts,
+                      F.lit("\n\nReply with the body of one email to this shopper, under 120 words. "
+                            "It must not name any internal metric."))
     return fields.withColumn("prompt", prompt)
 
 
@@ -132,18 +130,22 @@ def generate_messages(df: DataFrame, generator: Callable[[pd.DataFrame], pd.Seri
 
 
 def draft_once(df: DataFrame, out_path: str, generator=None, source_kind: str = "template",
-               out: str = "email") -> DataFrame:
-    """Draft rows not yet present in ``out_path`` and append them there; rows drafted
-    by an earlier, interrupted run are kept and not drafted again. Returns every
-    drafted row for the input persons."""
-    spark = df.sparkSession
-    schema = f"{KEY} string, source_kind string, {out} string"
-    try:
-        done = spark.read.schema(schema).parquet(out_path)
-        done.limit(1).collect()
-    except Exception:  # no earlier output yet
-        done = spark.createDataFrame([], schema)
-    todo = df.join(done.select(KEY), KEY, "left_anti")
-    generate_messages(todo, generator, source_kind, out).write.mode("append").parquet(out_path)
+               out: str = "email", groups: int = 10) -> DataFrame:
+    """Draft the prompts not yet answered in ``out_path`` and append them there.
+
+    A draft belongs to a person and a prompt, so a changed profile or angle gives a new one. Drafts are
+    committed in ``groups`` writes; after a stop, only the unfinished groups are drafted again. Returns
+    one draft per row of ``df``.
+    """
+    spark, key = df.sparkSession, [KEY, "prompt_id"]
+    checkpoint_root(spark)
+    schema = f"{KEY} string, prompt_id string, source_kind string, {out} string"
+    asked = df.withColumn("prompt_id", F.md5("prompt"))
+    done = spark.read.schema(schema).parquet(out_path) if path_exists(spark, out_path) else spark.createDataFrame([], schema)
+    todo = asked.join(done.select(key), key, "left_anti").withColumn("part", F.pmod(F.xxhash64(KEY), F.lit(groups))).checkpoint()
+    for (part,) in sorted(todo.select("part").distinct().collect()):
+        own = todo.where(F.col("part") == part)
+        drafts = generate_messages(own, generator, source_kind, out).join(own.select(key), KEY)
+        drafts.select(*key, "source_kind", out).write.mode("append").parquet(out_path)
     drafted = spark.read.schema(schema).parquet(out_path)
-    return drafted.join(df.select(KEY), KEY, "left_semi").dropDuplicates([KEY])
+    return drafted.join(asked.select(key), key, "left_semi").dropDuplicates(key).drop("prompt_id")

@@ -136,7 +136,8 @@ def _outreach_rows(rows: DataFrame) -> DataFrame:
 
 
 def retention_campaign(spark: SparkSession, data_dir: str, top_n: int = 20, generator=None,
-                       out_path: str | None = None, trees: int = TREES) -> DataFrame:
+                       out_path: str | None = None, trees: int = TREES,
+                       source_kind: str = "template") -> DataFrame:
     """Emails for the ``top_n`` highest-spending at-risk persons, each drafted once.
 
     Drafts are appended to ``out_path`` (a new folder under the checkpoint root by
@@ -146,7 +147,7 @@ def retention_campaign(spark: SparkSession, data_dir: str, top_n: int = 20, gene
     top = targeting.top_at_risk(scored, _thresholds(scored), top_n, "clv_target", "repeat_purchase_proba")
     prompts = _outreach_rows(top)
     path = out_path or work_path(spark, "campaign")
-    drafted = outreach.draft_once(prompts, path, generator, out="retention_email")
+    drafted = outreach.draft_once(prompts, path, generator, source_kind, "retention_email")
     return (top.join(drafted, KEY)
             .select(KEY, "clv_target", "repeat_purchase_proba", "churn_reason", "retention_email"))
 
@@ -164,7 +165,7 @@ def run_retention_campaign_job(spark: SparkSession, data_dir: str, out_path: str
 
 
 def customer_retention_email(spark: SparkSession, data_dir: str, ids: DataFrame | None = None,
-                             generator=None) -> DataFrame:
+                             generator=None, source_kind: str = "template") -> DataFrame:
     """A draft for any known person, at risk or not; unknown ids give no row.
 
     Without ``ids`` every known person is drafted, which shows the batch path; a
@@ -172,5 +173,5 @@ def customer_retention_email(spark: SparkSession, data_dir: str, ids: DataFrame
     """
     scored = scored_customers(spark, data_dir)
     rows = scored if ids is None else scored.join(ids.select(KEY).distinct(), KEY, "left_semi")
-    drafted = outreach.generate_messages(_outreach_rows(rows), generator, out="retention_email")
+    drafted = outreach.draft_once(_outreach_rows(rows), work_path(spark, "emails"), generator, source_kind, "retention_email")
     return drafted.select(KEY, "source_kind", "retention_email")

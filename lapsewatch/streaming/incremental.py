@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lapsewatch.session import path_exists
 from lapsewatch.functions.timestamps import plus_one_day, whole_days
 from lapsewatch.operators import orders
 from lapsewatch.operators.quantiles import exact_quantiles
@@ -50,11 +51,9 @@ def read_raw(spark: SparkSession, store: str, table: str) -> DataFrame:
     """All arrived rows of one raw table (empty before the first batch)."""
     schema = RAW_SCHEMAS[table]
     path = raw_path(store, table)
-    try:
-        df = spark.read.schema(schema).option("basePath", path).parquet(f"{path}/batch=*")
-        return df.select(*schema.fieldNames())
-    except Exception:  # nothing arrived yet for this table
+    if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).option("basePath", path).parquet(f"{path}/batch=*").select(*schema.fieldNames())
 
 
 def read_raw_tables(spark: SparkSession, store: str) -> dict[str, DataFrame]:

@@ -19,13 +19,12 @@ STATUS_SCHEMA = "order_status string, orders bigint, rows bigint"
 
 
 def table_stream(spark: SparkSession, data_dir: str, table: str, files_per_batch: int = 1) -> DataFrame:
-    """The raw table as a stream over the files named ``<table>.parquet`` in ``data_dir``
-    (or in a folder of that name), in file order."""
+    """The raw table as a stream over ``<table>.parquet``, a file or a folder of part files, in
+    ``data_dir`` or in the folders of its deliveries."""
+    file = f"{table}.parquet"
     return (spark.readStream.schema(RAW_SCHEMAS[table])
-            .option("pathGlobFilter", f"{table}.parquet")
-            .option("recursiveFileLookup", "true")
             .option("maxFilesPerTrigger", files_per_batch)
-            .parquet(data_dir))
+            .parquet(f"{data_dir.rstrip('/')}/{{{file},*/{file}}}"))
 
 
 def _run(stream: DataFrame, checkpoint: str, handler) -> None:
