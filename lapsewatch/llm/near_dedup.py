@@ -71,14 +71,52 @@ def _full_sets(docs: DataFrame, size: int) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(run, schema)
 
 
-def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """``pairs`` (a, b) with the exact likeness of their sets and whether it links them."""
+def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Those of ``pairs`` (a, b) whose full sets are alike enough."""
     left = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("x"))
     right = sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("y"))
     common = pairs.join(left, "a").join(right, "b").select("a", "b", F.size(F.array_intersect("x", "y")).alias("i"),
                                                           (F.size("x") + F.size("y")).alias("n"))
-    return common.select("a", "b", (F.col("i") / (F.col("n") - F.col("i"))).alias("likeness"),
-                         (100 * F.col("i") >= percent * (F.col("n") - F.col("i"))).alias("linked"))
+    return common.where(100 * F.col("i") >= percent * (F.col("n") - F.col("i"))).select("a", "b")
+
+
+def _between_groups(members: DataFrame, groups: DataFrame, links: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of one band but different groups; every link between such classes is among them.
+
+    Copies of one text share most shingles, so they are told apart by their differences from the band's
+    most linked class, its centre. Two classes of which one is not linked with the centre can only be linked
+    if their differences overlap by a number that follows from the sizes, and so share one of the first few
+    in any fixed order. What the centre lacks comes first: few others have the same. Edited copies then meet
+    only those with the same edits, and not a whole group.
+    """
+    of_band = members.join(groups, "node", "left").withColumn("group", F.coalesce("component", "node")).drop("component")
+    ties = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("ties"))
+    # The two members of a smaller band have met.
+    centres = of_band.join(ties, "node", "left").groupBy("band").agg(
+        F.min(F.struct((-F.coalesce("ties", F.lit(0))).alias("ties"), F.col("node").alias("centre"), F.col("group").alias("centre_group"))).alias("c"),
+        F.min("group").alias("g"), F.max("group").alias("h"), F.count("*").alias("size")).where("g != h and size > 2").select("band", "c.centre", "c.centre_group")
+    around = of_band.join(centres, "band").where("node != centre").select("centre", "centre_group", "node", "group", "n").distinct()
+    gap, ratio, near = (100 - percent) / (100 + percent), (100 - percent) / percent, 1e-9
+    apart = (around.join(sets.select(F.col("doc_id").alias("node"), F.col("shingles").alias("x")), "node")
+             .join(sets.select(F.col("doc_id").alias("centre"), F.col("shingles").alias("y")), "centre")
+             .select("centre", "centre_group", "node", "group", "n", F.size("y").alias("m"),
+                     F.array_except("x", "y").alias("more"), F.array_except("y", "x").alias("less")))
+    apart = keep(apart.select(
+        "centre", "centre_group", "node", "group", "n", "m", F.concat("more", "less").alias("items"), (F.size("more") + F.size("less")).alias("d"),
+        (100 * (F.col("n") - F.size("more")) < percent * (F.col("m") + F.size("more"))).alias("stray")), "differences")
+
+    def first_items(df: DataFrame, most) -> DataFrame:
+        return df.select("centre", "node", "group", "n", "d", F.posexplode(F.slice("items", 1, most.cast("int"))).alias("pos", "item"))
+
+    any_other = F.floor(ratio * F.col("n") + near) + 1
+    stray_other = F.floor((F.col("d") + gap * (F.col("n") - F.col("m"))) / 2 + near) + 1
+    strays = first_items(apart.where("stray"), any_other).select("centre", "item", *(F.col(c).alias(f"stray_{c}") for c in ("node", "group", "n", "d", "pos")))
+    overlap = (F.col("d") + F.col("stray_d") - gap * (F.col("n") + F.col("stray_n"))) / 2 - near
+    met = first_items(apart, F.least(any_other, stray_other)).join(strays, ["centre", "item"]).where(
+        (F.col("group") != F.col("stray_group")) & (F.col("pos") + overlap <= F.col("d")) & (F.col("stray_pos") + overlap <= F.col("stray_d")))
+    pairs = met.select("node", F.col("stray_node").alias("other")).unionByName(
+        apart.where("not stray and group != centre_group").select("node", F.col("centre").alias("other")))
+    return pairs.select(F.greatest("node", "other").alias("a"), F.least("node", "other").alias("b")).distinct()
 
 
 def near_duplicates(docs: DataFrame, size: int = 4, percent: int = 80) -> DataFrame:
@@ -87,51 +125,24 @@ def near_duplicates(docs: DataFrame, size: int = 4, percent: int = 80) -> DataFr
     Returns per row: ``doc_id``, ``n_shingles``, ``component_id`` (the smallest ``doc_id`` reachable over
     links) and ``kept`` (whether that is its own). A null, empty or wordless text links with nothing.
 
-    Equal sets become one class first. Classes that agree in a band are compared with three of its
-    members in turn; where a band then still holds several groups, so are the pairs between groups that the
-    comparisons with its first member leave possible (one minus likeness obeys the triangle inequality).
-    Two sets just alike enough share no band with a chance of 1 in 17,000.
+    Equal sets become one class first. Classes that agree in a band are compared with its first member,
+    then with those of other groups that may be linked. Two sets just alike enough share no band with a
+    chance of 1 in 17,000.
     """
     sketches = keep(_sketches(docs, size), "sketches")
     classes = sketches.where("n_shingles > 0").groupBy("digest").agg(
         F.min("doc_id").alias("node"), F.first("n_shingles").alias("n"), F.first("bands").alias("bands"))
     members = classes.select("node", "n", F.explode("bands").alias("band"))
-    shared = (members.groupBy("band").agg(F.min("node").alias("head"), F.max("node").alias("tail"))
-              .where("head != tail").select("band", "head"))
-    members = keep(members.join(shared, "band").select("band", "node", "n"), "bands")
+    heads = members.groupBy("band").agg(F.min(F.struct("node", "n")).alias("head"), F.max("node").alias("tail")).where(
+        "head.node != tail").select("band", "head")
+    members = keep(members.join(heads, "band"), "bands")
     involved = members.select(F.col("node").alias("doc_id")).distinct()
     sets = keep(_full_sets(docs.select("doc_id", "text").join(involved, "doc_id", "left_semi"), size).dropDuplicates(["doc_id"]), "sets")
-    tested = groups = None
-    for order in (F.col("node"), F.hash("node"), F.xxhash64("node")):
-        # Every class against one of its band, another one each time, unless they are in one group by now.
-        placed = members.withColumn("group", F.col("node")) if groups is None else members.join(groups, "node", "left").select(
-            *members.columns, F.coalesce("component", "node").alias("group"))
-        heads = placed.groupBy("band").agg(F.min(F.struct(order.alias("order"), "node", "n", "group")).alias("head"))
-        pairs = placed.join(heads, "band").where(F.col("group") != F.col("head.group")).where(
-            F.expr(f"100 * least(n, head.n) >= {percent} * greatest(n, head.n)")).select(
-            F.greatest("node", "head.node").alias("a"), F.least("node", "head.node").alias("b")).distinct()
-        if tested is not None:
-            pairs = pairs.join(tested.select("a", "b"), ["a", "b"], "left_anti")
-        new = keep(_confirmed(pairs, sets, percent), "tested")
-        tested = new if tested is None else tested.unionByName(new)
-        links = tested.where("linked").select("a", "b")
-        groups = connected_components(links)
-    heads = members.groupBy("band").agg(F.min("node").alias("head"))
-
-    placed = members.join(heads, "band").join(groups, "node", "left").join(
-        tested.select(F.col("a").alias("node"), F.col("b").alias("head"), "likeness"), ["node", "head"], "left").select(
-        "band", "node", "n", F.coalesce("component", "node").alias("group"),
-        F.when(F.col("node") == F.col("head"), 1.0).otherwise(F.col("likeness")).alias("likeness"))
-    open_ = placed.groupBy("band").agg(F.min("group").alias("g"), F.max("group").alias("h")).where("g != h").select("band")
-    left = keep(placed.join(open_, "band"), "open")
-    other = left.select("band", *(F.col(c).alias(f"other_{c}") for c in ("node", "n", "group", "likeness")))
-    reach = 1 - percent / 100 + 1e-9
-    rest = left.join(other, "band").where(
-        (F.col("node") > F.col("other_node")) & (F.col("group") != F.col("other_group"))
-        & F.expr(f"100 * least(n, other_n) >= {percent} * greatest(n, other_n)")
-        & F.coalesce(F.abs(F.col("likeness") - F.col("other_likeness")) <= reach, F.lit(True))
-    ).select(F.col("node").alias("a"), F.col("other_node").alias("b")).distinct().join(tested.select("a", "b"), ["a", "b"], "left_anti")
-    late = keep(_confirmed(rest, sets, percent).where("linked").select("a", "b"), "late")
+    pairs = members.where("node != head.node").where(f"100 * least(n, head.n) >= {percent} * greatest(n, head.n)").select(
+        F.col("node").alias("a"), F.col("head.node").alias("b")).distinct()
+    links = keep(_linked(pairs, sets, percent), "links")
+    groups = connected_components(links)
+    late = keep(_linked(_between_groups(members.drop("head"), groups, links, sets, percent), sets, percent), "late")
     groups = connected_components(links.unionByName(late)) if not late.isEmpty() else groups
 
     by_digest = classes.select("digest", "node").join(groups, "node", "left").select(
