@@ -86,8 +86,8 @@ def _between_groups(members: DataFrame, groups: DataFrame, links: DataFrame, set
     Copies of one text share most shingles, so they are told apart by their differences from the band's
     most linked class, its centre. Two classes of which one is not linked with the centre can only be linked
     if their differences overlap by a number that follows from the sizes, and so share one of the first few
-    in any fixed order. What the centre lacks comes first: few others have the same. Edited copies then meet
-    only those with the same edits, and not a whole group.
+    in any fixed order. The rarest around the centre come first. Edited copies then meet only those with
+    the same edits, and not a whole group.
     """
     of_band = members.join(groups, "node", "left").withColumn("group", F.coalesce("component", "node")).drop("component")
     ties = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("ties"))
@@ -105,6 +105,11 @@ def _between_groups(members: DataFrame, groups: DataFrame, links: DataFrame, set
         "centre", "centre_group", "node", "group", "n", "m", F.concat("more", "less").alias("items"), (F.size("more") + F.size("less")).alias("d"),
         (100 * (F.col("n") - F.size("more")) < percent * (F.col("m") + F.size("more"))).alias("stray")), "differences")
 
+    items = apart.select("centre", "node", F.explode("items").alias("item"))
+    rarest = items.join(items.groupBy("centre", "item").agg(F.count("*").alias("uses")), ["centre", "item"]).groupBy("centre", "node").agg(
+        F.sort_array(F.collect_list(F.struct("uses", "item"))).getField("item").alias("items"))
+    apart = keep(apart.drop("items").join(rarest, ["centre", "node"]), "rarest")
+
     def first_items(df: DataFrame, most) -> DataFrame:
         return df.select("centre", "node", "group", "n", "d", F.posexplode(F.slice("items", 1, most.cast("int"))).alias("pos", "item"))
 
