@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from lapsewatch.operators import metrics, models, splits
 from lapsewatch.plans.feature_jobs import CUSTOMER_FEATURES_SQL, load_features
-from lapsewatch.plans.stages import materialised
+from lapsewatch.plans.stages import materialised, stage_key
 from lapsewatch.session import work_path
 from lapsewatch.sources.schemas import CLV_MODEL_FEATURES, REPEAT_MODEL_FEATURES
 
@@ -54,7 +54,7 @@ def clv_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeat_model(spark: SparkSession, data_dir: str, trees: int = TREES) -> Trained:
     """The class-weighted repeat classifier, fitted on the training side and saved."""
-    key = (spark.sparkContext.applicationId, data_dir.rstrip("/"), "repeat", trees)
+    key = stage_key(spark, data_dir, f"repeat_{trees}")
     if key not in _MODELS:
         train = repeat_split(spark, data_dir).where(F.col("side") == "train")
         weighted = models.with_class_weights(train, LABEL, "weight")
@@ -68,7 +68,7 @@ def repeat_model(spark: SparkSession, data_dir: str, trees: int = TREES) -> Trai
 
 def clv_model(spark: SparkSession, data_dir: str, trees: int = TREES) -> Trained:
     """The spend regressor on log spend, fitted on the training side and saved."""
-    key = (spark.sparkContext.applicationId, data_dir.rstrip("/"), "clv", trees)
+    key = stage_key(spark, data_dir, f"clv_{trees}")
     if key not in _MODELS:
         train = clv_split(spark, data_dir).where(F.col("side") == "train")
         train = models.log_target(train, "clv_target", "log_target")

@@ -13,15 +13,23 @@ mean review scores. A new batch can move all three, so the maintained tables kee
 decomposable raw parts - the raw review score and whether a review row exists, and
 per person sums and counts - and the fills are applied when the tables are read,
 with one-row broadcast values. Reading therefore always equals a full rebuild.
+
+A merge may stop at any point. It first writes the new content of all touched buckets
+beside the tables, then marks it ready, and only then swaps it in. Before the mark the
+tables are as they were, so a retry starts afresh; after it, the next merge of any table
+swaps the same content in again.
 """
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lapsewatch.session import path_exists
+from lapsewatch.session import path_exists, storage
 from lapsewatch.functions.timestamps import plus_one_day, whole_days
 from lapsewatch.operators import orders
 from lapsewatch.operators.quantiles import exact_quantiles
@@ -148,11 +156,10 @@ def finish_features(persons: DataFrame, parts: DataFrame, reviews: DataFrame) ->
 class BucketedTable:
     """A maintained Parquet table partitioned by ``_bucket = pmod(xxhash64(key), buckets)``.
 
-    Replacing the rows of some keys rewrites only the buckets holding them: the new
-    content of those buckets is staged under ``staging`` (overwritten on retry) and
-    swapped in with dynamic partition overwrite, so other buckets are never touched.
-    Keys are never removed (the raw store is append-only), so a touched bucket is
-    never left empty.
+    Replacing the rows of some keys rewrites only the buckets holding them: ``stage``
+    writes the new content of those buckets to another folder, and ``swap`` puts it in
+    place with dynamic partition overwrite, so other buckets are never touched. Keys are
+    never removed (the raw store is append-only), so a touched bucket is never left empty.
     """
 
     BUCKET = "_bucket"
@@ -164,16 +171,14 @@ class BucketedTable:
     def bucket_of(self, col: str | None = None):
         return F.pmod(F.xxhash64(F.col(col or self.key)), F.lit(self.buckets)).cast("int")
 
-    def _exists(self) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        path = jvm.org.apache.hadoop.fs.Path(self.path)
-        return path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
+    def _with_buckets(self, path: str) -> DataFrame:
+        full = T.StructType(self.schema.fields + [T.StructField(self.BUCKET, T.IntegerType())])
+        return self.spark.read.schema(full).option("basePath", path).parquet(path)
 
     def read(self, buckets: list[int] | None = None) -> DataFrame:
-        if not self._exists():
+        if not path_exists(self.spark, self.path):
             return self.spark.createDataFrame([], self.schema)
-        full = T.StructType(self.schema.fields + [T.StructField(self.BUCKET, T.IntegerType())])
-        df = self.spark.read.schema(full).option("basePath", self.path).parquet(self.path)
+        df = self._with_buckets(self.path)
         if buckets is not None:
             df = df.where(F.col(self.BUCKET).isin(buckets))
         return df.select(*self.schema.fieldNames())
@@ -182,24 +187,51 @@ class BucketedTable:
         """Bucket numbers of ``keys``: at most ``buckets`` small integers."""
         return sorted(r[0] for r in keys.select(self.bucket_of().alias("b")).distinct().collect())
 
-    def replace_keys(self, changed: DataFrame, keys: DataFrame, staging: str,
-                     touched: list[int] | None = None) -> None:
-        """Replace the rows of ``keys`` by ``changed`` (``touched``: their buckets, if known).
+    def stage(self, changed: DataFrame, keys: DataFrame, staging: str, touched: list[int]) -> None:
+        """Write to ``staging`` what the ``touched`` buckets hold once the rows of ``keys`` are replaced by ``changed``.
 
-        ``changed`` may read this table: it is evaluated into the staging folder before
-        the table itself is overwritten.
+        Rows are matched on all columns of ``keys``; ``touched`` are the buckets of these keys.
         """
-        touched = self.touched_buckets(keys) if touched is None else touched
         if not touched:
             return
-        kept = self.read(touched).join(keys.select(self.key).distinct(), self.key, "left_anti")
+        kept = self.read(touched).join(keys.distinct(), keys.columns, "left_anti")
         content = kept.unionByName(changed.select(*self.schema.fieldNames()))
         # One task per bucket, so every bucket is one file.
         content = content.withColumn(self.BUCKET, self.bucket_of()).repartition(F.col(self.BUCKET))
-        content.write.mode("overwrite").partitionBy(self.BUCKET).parquet(staging)
-        staged = self.spark.read.schema(content.schema).option("basePath", staging).parquet(staging)
-        (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(self.BUCKET).parquet(self.path))
+        content.write.partitionBy(self.BUCKET).parquet(staging)
+
+    def swap(self, staging: str) -> None:
+        """Put staged buckets in place; doing so again changes nothing."""
+        if path_exists(self.spark, staging):
+            (self._with_buckets(staging).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy(self.BUCKET).parquet(self.path))
+
+
+def merge_once(spark: SparkSession, log: str, name: str, tables: dict[str, BucketedTable],
+               prepare: Callable[[str], None]) -> None:
+    """Change ``tables`` together and once only, however often the merge called ``name`` is stopped and retried.
+
+    ``prepare(folder)`` stages the new buckets of each table under ``folder/<its name>`` and changes no table.
+    ``log`` is a folder that all merges of these tables share; merges run one at a time.
+    """
+    files, ready = storage(spark, f"{log}/pending/*/*/ready")
+
+    def finish(folder: str, merge: str) -> None:
+        for table, target in tables.items():
+            target.swap(f"{folder}/{table}")
+        files.create(storage(spark, f"{log}/done/{merge}")[1], True).close()
+
+    for mark in files.globStatus(ready) or []:
+        folder = mark.getPath().getParent()
+        if not path_exists(spark, f"{log}/done/{folder.getParent().getName()}"):
+            finish(folder.toString(), folder.getParent().getName())
+    if path_exists(spark, f"{log}/done/{name}"):
+        return
+    own = f"{log}/pending/{name}/{uuid.uuid4().hex}"
+    prepare(own)
+    files.create(storage(spark, f"{own}/ready")[1], True).close()
+    finish(own, name)
+    files.delete(storage(spark, own)[1], True)
 
 
 def _signed_person_deltas(old_rows: DataFrame, new_rows: DataFrame) -> DataFrame:
@@ -262,27 +294,28 @@ def merge_batch(spark: SparkSession, store: str, table: str, batch: DataFrame, b
 
     Work is proportional to the touched orders and persons: their old master rows are
     read from the touched buckets only, the person parts change by the signed
-    difference of old and new rows, and only touched buckets are rewritten.
+    difference of old and new rows, and only touched buckets are rewritten. A batch that
+    was merged before changes nothing.
     """
-    append_raw(batch, store, table, batch_id)
-    tables = read_raw_tables(spark, store)
     masters, persons = master_table(spark, store, buckets), person_table(spark, store, buckets)
-    staged = f"{store}/staging"
-    # Touched keys and new rows derive from the raw store, which the merge never changes.
-    touched = affected_orders(batch, table, tables)
-    order_buckets = masters.touched_buckets(touched)
-    old_rows = masters.read(order_buckets).join(touched, "order_id", "left_semi")
-    new_rows = master_parts(tables, touched)
-    # The deltas read the old master rows, so they are written before those are replaced.
-    deltas = _signed_person_deltas(old_rows, new_rows)
-    deltas.write.mode("overwrite").parquet(f"{staged}/deltas")
-    deltas = spark.read.schema(deltas.schema).parquet(f"{staged}/deltas")
-    masters.replace_keys(new_rows, touched, f"{staged}/master_buckets", order_buckets)
-    affected = deltas.select(PERSON)
-    person_buckets = persons.touched_buckets(affected)
-    current = persons.read(person_buckets).join(affected, PERSON, "left_semi")
-    merged = _apply_deltas(current, deltas, persons.schema)
-    persons.replace_keys(merged, affected, f"{staged}/person_buckets", person_buckets)
+
+    def prepare(folder: str) -> None:
+        append_raw(batch, store, table, batch_id)
+        tables = read_raw_tables(spark, store)
+        touched = affected_orders(batch, table, tables)
+        order_buckets = masters.touched_buckets(touched)
+        old_rows = masters.read(order_buckets).join(touched, "order_id", "left_semi")
+        new_rows = master_parts(tables, touched)
+        masters.stage(new_rows, touched, f"{folder}/masters", order_buckets)
+        deltas = _signed_person_deltas(old_rows, new_rows)
+        deltas.write.parquet(f"{folder}/deltas")
+        deltas = spark.read.schema(deltas.schema).parquet(f"{folder}/deltas")
+        affected = deltas.select(PERSON)
+        person_buckets = persons.touched_buckets(affected)
+        current = persons.read(person_buckets).join(affected, PERSON, "left_semi")
+        persons.stage(_apply_deltas(current, deltas, persons.schema), affected, f"{folder}/persons", person_buckets)
+
+    merge_once(spark, f"{store}/merges", f"{table}-{int(batch_id):012d}", {"masters": masters, "persons": persons}, prepare)
 
 
 def read_master(spark: SparkSession, store: str) -> DataFrame:

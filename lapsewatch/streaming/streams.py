@@ -34,11 +34,11 @@ def _run(stream: DataFrame, checkpoint: str, handler) -> None:
 
 
 def maintain_order_tables(spark: SparkSession, data_dir: str, store: str, checkpoint: str,
-                          tables=incremental.ORDER_TABLES) -> None:
+                          tables=incremental.ORDER_TABLES, buckets: int = incremental.DEFAULT_BUCKETS) -> None:
     """Stream every order table into the maintained master and feature tables."""
     for table in tables:
         def handle(batch: DataFrame, batch_id: int, table=table) -> None:
-            incremental.merge_batch(spark, store, table, batch, batch_id)
+            incremental.merge_batch(spark, store, table, batch, batch_id, buckets)
         _run(table_stream(spark, data_dir, table), f"{checkpoint}/{table}", handle)
 
 
@@ -53,29 +53,32 @@ def _status_delta(spark: SparkSession, store: str, batch: DataFrame, batch_id: i
                   buckets: int = incremental.DEFAULT_BUCKETS) -> None:
     """Rows per status in the batch, and orders new for their status.
 
-    Seen orders live in a table bucketed by order id that records the batch that first
-    saw each order, so the batch is compared only with the buckets it touches, and a
-    retried batch ignores its own earlier attempt and writes the same delta again.
+    Seen orders live in a table bucketed by order id, one row per status they had, so the
+    batch is compared only with the buckets it touches. A retried batch counts once.
     """
     seen = incremental.BucketedTable(spark, f"{store}/seen_orders", "order_id", SEEN_SCHEMA, buckets)
-    pairs = batch.select("order_id", "order_status").distinct()
-    touched = seen.touched_buckets(pairs)
-    earlier = seen.read(touched).where(F.col("first_batch") < int(batch_id))
-    fresh = pairs.join(earlier, ["order_id", "order_status"], "left_anti")
-    rows = batch.groupBy("order_status").agg(F.count(F.lit(1)).alias("rows"))
-    new_orders = fresh.groupBy("order_status").agg(F.count(F.lit(1)).alias("orders"))
-    delta = (rows.join(new_orders, "order_status", "full")
-             .select("order_status", F.coalesce("orders", F.lit(0)).alias("orders"),
-                     F.coalesce("rows", F.lit(0)).alias("rows")))
-    delta.write.mode("overwrite").parquet(f"{store}/status_deltas/batch={int(batch_id):012d}")
-    first_seen = fresh.withColumn("first_batch", F.lit(int(batch_id)).cast("long"))
-    seen.replace_keys(first_seen, fresh.select("order_id"), f"{store}/staging/seen", touched)
-
-
-def maintain_status_counts(spark: SparkSession, data_dir: str, store: str, checkpoint: str) -> None:
+
+    def prepare(folder: str) -> None:
+        pairs = batch.select("order_id", "order_status").distinct()
+        touched = seen.touched_buckets(pairs)
+        known = seen.read(touched).select(F.col("order_id").alias("seen_order"), F.col("order_status").alias("seen_status"))
+        fresh = pairs.where("order_id is not null").join(
+            known, F.col("order_id").eqNullSafe(F.col("seen_order")) & F.col("order_status").eqNullSafe(F.col("seen_status")), "left_anti")
+        rows = batch.groupBy("order_status").agg(F.count(F.lit(1)).alias("rows"), F.lit(0).cast("long").alias("orders"))
+        new_orders = fresh.groupBy("order_status").agg(F.lit(0).cast("long").alias("rows"), F.count(F.lit(1)).alias("orders"))
+        delta = rows.unionByName(new_orders).groupBy("order_status").agg(F.sum("orders").alias("orders"), F.sum("rows").alias("rows"))
+        delta.write.mode("overwrite").parquet(f"{store}/status_deltas/batch={int(batch_id):012d}")
+        first_seen = fresh.withColumn("first_batch", F.lit(int(batch_id)).cast("long"))
+        seen.stage(first_seen, fresh.select("order_id", "order_status"), f"{folder}/seen", touched)
+
+    incremental.merge_once(spark, f"{store}/status_merges", f"purchases-{int(batch_id):012d}", {"seen": seen}, prepare)
+
+
+def maintain_status_counts(spark: SparkSession, data_dir: str, store: str, checkpoint: str,
+                           buckets: int = incremental.DEFAULT_BUCKETS) -> None:
     """Stream the purchases into per-batch status deltas."""
     _run(table_stream(spark, data_dir, "purchases"), f"{checkpoint}/status",
-         lambda b, i: _status_delta(spark, store, b, i))
+         lambda b, i: _status_delta(spark, store, b, i, buckets))
 
 
 def read_status_counts(spark: SparkSession, store: str) -> DataFrame:

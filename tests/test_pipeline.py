@@ -1,7 +1,10 @@
 import datetime
 
+import pytest
+
 from lapsewatch.operators import cleaning, features, orders
-from lapsewatch.streaming import incremental
+from lapsewatch.plans import feature_jobs
+from lapsewatch.streaming import incremental, streams
 
 from fixtures import HAND_FEATURES, hand_tables
 
@@ -37,3 +40,58 @@ def test_incremental_merge_in_any_order_equals_rebuild(spark, tmp_path):
     incremental.merge_batch(spark, store, "purchases", early, 2)
     _check(incremental.read_features(spark, store))
     assert incremental.read_master(spark, store).count() == 7
+
+
+def test_merge_stopped_after_any_write_ends_right_when_retried(spark, tmp_path, monkeypatch):
+    t = hand_tables(spark)
+    writes = [(incremental, "append_raw"), (incremental.BucketedTable, "stage"), (incremental.BucketedTable, "swap")]
+    left = [0]
+
+    def stopping(write):
+        def run(*args):
+            write(*args)
+            left[0] -= 1
+            if left[0] == 0:
+                raise InterruptedError
+        return run
+
+    for owner, name in writes:
+        monkeypatch.setattr(owner, name, stopping(getattr(owner, name)))
+    store = str(tmp_path / "store")
+    for name in ["order_reviews", "order_lines", "order_payments", "shoppers"]:
+        incremental.merge_batch(spark, store, name, t[name], 0)
+    # One batch of orders for each of the five writes of a merge: the raw rows, two staged tables, two swaps.
+    for stop in range(1, 6):
+        batch = t["purchases"].where(f"pmod(hash(order_id), 5) = {stop - 1}")
+        left[0] = stop
+        if not batch.isEmpty():
+            with pytest.raises(InterruptedError):
+                incremental.merge_batch(spark, store, "purchases", batch, stop)
+            incremental.merge_batch(spark, store, "purchases", batch, stop)
+    left[0] = 5
+    with pytest.raises(InterruptedError):
+        incremental.merge_batch(spark, store, "purchases", t["purchases"], 6)
+    # Another table's merge comes before the retry.
+    incremental.merge_batch(spark, store, "shoppers", t["shoppers"].limit(0), 1)
+    incremental.merge_batch(spark, store, "purchases", t["purchases"], 6)
+    _check(incremental.read_features(spark, store))
+
+
+def test_orders_count_once_for_each_status_they_had(spark, tmp_path):
+    store = str(tmp_path / "store")
+    for i, rows in enumerate([[("a", "shipped"), ("b", "shipped")], [("a", "delivered")], [("a", "shipped"), (None, "shipped")]]):
+        batch = spark.createDataFrame(rows, "order_id string, order_status string")
+        streams._status_delta(spark, store, batch, i)
+    got = {r.order_status: (r.orders, r["rows"]) for r in streams.read_status_counts(spark, store).collect()}
+    assert got == {"shipped": (2, 4), "delivered": (1, 1)}
+
+
+def test_features_follow_new_orders_in_one_session(spark, tmp_path):
+    t = hand_tables(spark)
+    for name, table in t.items():
+        rows = table.where("order_id in ('o1', 'o2', 'o3')") if name == "purchases" else table
+        rows.write.parquet(f"{tmp_path}/{name}.parquet")
+    before = feature_jobs.load_features(spark, str(tmp_path)).count()
+    t["purchases"].where("order_id not in ('o1', 'o2', 'o3')").write.mode("append").parquet(f"{tmp_path}/purchases.parquet")
+    _check(feature_jobs.load_features(spark, str(tmp_path)))
+    assert before < len(HAND_FEATURES)
