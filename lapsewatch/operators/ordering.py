@@ -66,17 +66,11 @@ def _boundaries(df: DataFrame, names: list[str], keys: list[SortKey], buckets: i
     wanted = buckets * SAMPLES_PER_BUCKET
     fraction = min(1.0, 2.0 * wanted / max(rows, 1))
     sample = (df.select(*names).sample(False, fraction, seed=20240607)
-              .orderBy(*_sort_cols(names, keys)).limit(2 * wanted).collect())
+              .orderBy(*_sort_cols(names, keys)).collect())
     if not sample:
         return []
-    step = max(1, len(sample) // buckets)
-    cuts, last = [], None
-    for row in sample[step::step]:
-        t = tuple(row)
-        if t != last:
-            cuts.append(t)
-            last = t
-    return cuts[: buckets - 1]
+    # Evenly over the whole sample, so the last bucket is no larger than the others.
+    return list(dict.fromkeys(tuple(sample[i * len(sample) // buckets]) for i in range(1, buckets)))
 
 
 def _at_or_after(names: list[str], keys: list[SortKey], bound: tuple) -> Column:

@@ -31,6 +31,14 @@ def test_global_rank_descending_is_partition_independent(spark, monkeypatch):
     assert [a[r.k] for r in expected] == list(range(1, 501))
 
 
+def test_buckets_are_even(spark, monkeypatch):
+    _force_buckets(monkeypatch)
+    df = spark.range(200_000).select(F.col("id").alias("k"))
+    cuts = ordering._boundaries(df, ["k"], [asc("k")], 400)
+    sizes = sorted(r["count"] for r in df.groupBy(ordering._bucket_expr(["k"], [asc("k")], cuts)).count().collect())
+    assert len(sizes) == 400 and sizes[-1] <= 2.5 * sizes[200]
+
+
 def test_exact_quantiles_match_interpolation(spark, monkeypatch):
     import numpy as np
     _force_buckets(monkeypatch)
