@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lapsewatch.llm.storage import keep
 from lapsewatch.llm.words import ALPHANUMERIC, hash_words, text_chunks
 
 #: Short notices as projects write them, by SPDX identifier.
@@ -98,7 +99,8 @@ def file_licences(files: DataFrame, licence_file: str = r"(?i)(^|/)(licen[cs]e|c
     nearest one above; both are null without any. Where a directory has several licence files, the
     clearest counts. A null path has no directory. Directories, not files, are joined with those above.
     """
-    found = own_licences(files, least).withColumn("directory", F.regexp_replace("path", r"/?[^/]*$", ""))
+    # Written once, so that the texts are compared once for the three uses below.
+    found = keep(own_licences(files, least), "licences").withColumn("directory", F.regexp_replace("path", r"/?[^/]*$", ""))
     stated = found.where(F.col("path").rlike(licence_file) & F.col("licence").isNotNull()).groupBy(
         F.col("directory").alias("above")).agg(F.max(F.struct("cosine", "licence")).alias("stated"))
     steps = F.split("directory", "/")
