@@ -4,55 +4,41 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 SAMPLES = 48
-TERMS = 4096
 
 
-def _uniform(*of: Column) -> Column:
-    """A number above 0 and below 1, fixed by its arguments."""
-    return (F.pmod(F.xxhash64(*of), F.lit(1 << 52)) + 0.5) / float(1 << 52)
+def _gamma(bits: Column) -> Column:
+    """A Gamma(2, 1) value from 64 random bits: less the logarithm of two numbers between 0 and 1."""
+    low, high = bits.bitwiseAND(F.lit(0xFFFFFFFF)), F.shiftrightunsigned(bits, 32)
+    return -F.log((low + F.lit(0.5)) * (high + F.lit(0.5)) * F.lit(2.0**-64))
 
 
-def sampling_table(spark: SparkSession) -> DataFrame:
-    """For each hashed term: Gamma(2, 1) rates ``r``, logarithms ``c`` of Gamma(2, 1) values, and shifts ``b``."""
-    gamma = lambda k, salt: -F.log(_uniform(F.col("id"), k, F.lit(salt)) * _uniform(F.col("id"), k, F.lit(salt + 1)))
-    each = F.sequence(F.lit(1), F.lit(SAMPLES))
-    return spark.range(TERMS).select(
-        F.col("id").cast("int").alias("term"), F.transform(each, lambda k: gamma(k, 1)).alias("r"),
-        F.transform(each, lambda k: F.log(gamma(k, 3))).alias("c"), F.transform(each, lambda k: _uniform(F.col("id"), k, F.lit(5))).alias("b"))
-
-
-def terms(words: Column) -> Column:
-    """Hashed lower-case word."""
-    return F.pmod(F.xxhash64(F.lower(words)), F.lit(TERMS)).cast("int")
+def _sample(word: Column, weight: Column, k: int) -> Column:
+    """Rank of a ``word`` (64-bit hash) of logarithmic ``weight`` in sample ``k``, above 32 bits that name it and its t."""
+    bits = lambda salt: F.xxhash64(word.bitwiseXOR(F.lit(3 * k + salt).cast("long")))
+    r, c = _gamma(bits(0)), _gamma(bits(1))
+    b = (F.shiftrightunsigned(bits(2), 12) + F.lit(0.5)) * F.lit(2.0**-52)
+    t = F.floor(weight / r + b)
+    # In steps of 2**-24, so that one minimum finds the least a with its word and t.
+    a = F.floor((F.log(c) - r * (t - b + F.lit(1.0))) * F.lit(2.0**24))
+    return F.shiftleft(a, 32).bitwiseOR(word.bitwiseXOR(t).bitwiseAND(F.lit(0xFFFFFFFF)))
 
 
 def fingerprints(texts: DataFrame, keys: list[str]) -> DataFrame:
     """``keys`` and the fingerprint ``samples`` of each row's ``text``; null for a text without words.
 
-    For a term of weight w, sample k takes t = floor(ln w / r + b) and a = c exp(-r (t - b + 1)); the term
+    For a word of count n, sample k takes t = floor(ln n / r + b) and a = c exp(-r (t - b + 1)); the word
     with the least a, together with its t, is the sample. Two texts agree in a sample with a chance of the
-    sum of lesser over the sum of greater term counts. The table of r, c and b is small and the same for
-    all texts (``TERMS`` rows), so it is broadcast. ``keys`` must tell the rows apart.
+    sum of lesser over the sum of greater word counts. The Gamma(2, 1) values r and c and the shift b of each
+    sample come from the hash of the lower-case word itself, so no two words share them. ``keys`` must tell the rows apart.
     """
-    table = F.broadcast(sampling_table(texts.sparkSession))
     words = texts.select(*keys, F.explode(F.split("text", r"\s+")).alias("word")).where("word != ''")
-    ids = words.select(*keys, terms(F.col("word")).alias("term"))
-    counts = ids.groupBy(*keys, "term").count().withColumn("w", F.log("count"))
-    rows = counts.join(table, "term")
-
-    def sample(k: int) -> Column:
-        r, c, b = F.col("r")[k], F.col("c")[k], F.col("b")[k]
-        t = F.floor(F.col("w") / r + b)
-        # The exponent in steps of 2**-24 above, term and t below, so that one minimum finds all three.
-        a = F.floor((c - r * (t - b + 1)) * float(1 << 24))
-        return F.min(a * (1 << 20) + F.pmod(t, F.lit(256)) * TERMS + F.col("term")).alias(f"s{k}")
-
-    least = rows.groupBy(*keys).agg(*(sample(k) for k in range(SAMPLES)))
-    return least.select(*keys, F.array(*(F.pmod(F.col(f"s{k}"), F.lit(1 << 20)).cast("int") for k in range(SAMPLES))).alias("samples"))
+    counts = words.select(*keys, F.xxhash64(F.lower("word")).alias("word")).groupBy(*keys, "word").agg(F.log(F.count("*")).alias("weight"))
+    least = counts.groupBy(*keys).agg(*(F.min(_sample(F.col("word"), F.col("weight"), k)).alias(f"s{k}") for k in range(SAMPLES)))
+    return least.select(*keys, F.array(*(F.col(f"s{k}").bitwiseAND(F.lit(0xFFFFFFFF)) for k in range(SAMPLES))).alias("samples"))
 
 
 def likeness(a: Column, b: Column) -> Column:
@@ -62,8 +48,8 @@ def likeness(a: Column, b: Column) -> Column:
 
 
 def as_text(samples: Column) -> Column:
-    """Five hexadecimal digits per sample; an empty string for a text without words."""
-    return F.coalesce(F.concat(*(F.lpad(F.lower(F.hex(samples[k])), 5, "0") for k in range(SAMPLES))), F.lit(""))
+    """Eight hexadecimal digits per sample; an empty string for a text without words."""
+    return F.coalesce(F.concat(*(F.lpad(F.lower(F.hex(samples[k])), 8, "0") for k in range(SAMPLES))), F.lit(""))
 
 
 def compare_with_next(docs: DataFrame, parts: int = 2000) -> DataFrame:

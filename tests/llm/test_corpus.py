@@ -108,6 +108,13 @@ def test_fingerprints_follow_weighted_likeness(docs):
     assert got[1].near_next > 0.8 and got[9].near_edited > 0.5 and got[5].near_next == 1
 
 
+def test_fingerprints_tell_many_words_apart(spark):
+    span = lambda low, high: " ".join(f"w{k}" for k in range(low, high))
+    long = spark.createDataFrame([(2, span(0, 4000)), (1, span(4000, 8000)), (0, span(6000, 10_000))], "doc_id long, text string")
+    near = {r.doc_id: r.near_next for r in fingerprints.compare_with_next(long).collect()}
+    assert near[2] == 0 and abs(near[1] - 1 / 3) < 0.2
+
+
 def test_models_learn_marked_texts_and_bear_odd_ones(spark, docs):
     rows = [(k, " ".join([*prose(k, 30), *(["vile"] * (k % 2)), "end."]) + (" *** $$$" * 9 if k % 3 == 0 else "")) for k in range(300)]
     table = spark.createDataFrame(rows, "doc_id long, text string")
