@@ -1,4 +1,4 @@
-"""Even shards that keep linked documents together, by balanced label propagation."""
+"""Even shards that keep linked documents together, by packing groups of equal texts."""
 
 from __future__ import annotations
 
@@ -26,85 +26,85 @@ def _number(df: DataFrame, group: str, order: list[str], name: str, bounded: boo
         name, F.col("earlier") + F.col("own")).drop("part", "earlier", "own")
 
 
-def _propagate(places: DataFrame, quota: dict[int, int], rounds: int) -> DataFrame:
-    """Move groups towards the shard that holds most of them. ``places``: ``hub``, ``shard``, ``n`` documents.
+def _pack(groups: DataFrame, quota: dict[int, int]) -> tuple[DataFrame, dict[int, int]]:
+    """Places (``hub``, ``shard``, ``n`` documents) of ``groups`` (``hub``, ``n``), and the room left in each shard.
 
-    In each round a group prefers its largest share among shards that it does not fill by itself, and
-    its smaller shares ask to move there. A shard admits them up to its quota less what it holds.
+    Large groups come first, the largest in front: each goes whole to the emptiest shard, or to as few as hold
+    it. The small ones are laid in a row that is cut in proportion to the room left. The few groups at
+    the cuts then go to the emptiest shard too, so a group is split only where no shard has room for it.
     """
-    room = F.create_map(*(F.lit(x) for s, q in quota.items() for x in (s, q)))
-    for _ in range(rounds):
-        of_hub = Window.partitionBy("hub")
-        open_ = F.when(F.col("n") < room[F.col("shard")], F.struct("n", _part("hub", "shard").alias("tie"), "shard"))
-        asked = places.withColumn("best", F.max(open_).over(of_hub)).withColumn(
-            "to", F.when(F.col("n") <= F.col("best.n"), F.col("best.shard")).otherwise(F.col("shard")))
-        held = places.groupBy("shard").agg(F.sum("n").alias("held")).withColumnRenamed("shard", "to")
-        moving = asked.where("to != shard").withColumn("part", _part("hub"))
-        earlier = moving.groupBy("to", "part").agg(F.sum("n").alias("m")).select("to", "part", F.coalesce(F.sum("m").over(
-            Window.partitionBy("to").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("earlier"))
-        within = F.coalesce(F.sum("n").over(Window.partitionBy("to", "part").orderBy("hub", "shard").rowsBetween(
-            Window.unboundedPreceding, -1)), F.lit(0))
-        left = room[F.col("to")] - F.coalesce("held", F.lit(0)) - F.col("earlier") - F.col("within")
-        moved = (moving.withColumn("within", within).join(F.broadcast(earlier), ["to", "part"]).join(F.broadcast(held), "to", "left")
-                 .withColumn("go", F.greatest(F.lit(0), F.least(F.col("n"), left)))).select("hub", "shard", "to", "n", "go")
-        stay = asked.where("to = shard").select("hub", "shard", "n")
-        places = keep(stay.unionByName(moved.select("hub", "shard", (F.col("n") - F.col("go")).alias("n"))).unionByName(
-            moved.select("hub", F.col("to").alias("shard"), F.col("go").alias("n")))
-            .groupBy("hub", "shard").agg(F.sum("n").alias("n")).where("n > 0"), "places")
-    return places
-
-
-def shard_documents(docs: DataFrame, shards: int = 8, rounds: int = 4) -> DataFrame:
+    spark, room = groups.sparkSession, dict(quota)
+    # Fewer than 16 groups a shard can be larger than this.
+    limit = sum(quota.values()) // (16 * len(quota))
+    placed = []
+
+    def place(hub: bytes, n: int) -> None:
+        while n:
+            shard = max(room, key=room.get)
+            m = min(n, room[shard])
+            placed.append((hub, shard, m))
+            room[shard] -= m
+            n -= m
+
+    for hub, n in sorted(((bytes(r.hub), r.n) for r in groups.where(F.col("n") > limit).collect()), key=lambda g: (-g[1], g[0])):
+        place(hub, n)
+
+    small = groups.where(F.col("n") <= limit).withColumn("part", _part("hub"))
+    sums = {r.part: r.m for r in small.groupBy("part").agg(F.sum("n").alias("m")).collect()}
+    total, space = sum(sums.values()), sum(room.values())
+    if total:
+        starts, low = [], 0
+        for part, m in sorted(sums.items()):
+            starts.append((part, low))
+            low += m
+        within = F.coalesce(F.sum("n").over(Window.partitionBy("part").orderBy("hub").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+        at = small.withColumn("within", within).join(F.broadcast(spark.createDataFrame(starts, "part int, start long")), "part").withColumn(
+            "from", F.col("start") + F.col("within"))
+        spans, low, upto = [], 0, 0
+        for shard, free in list(room.items()):
+            upto += free
+            high = total * upto // space
+            spans.append(F.struct(F.lit(shard).alias("shard"), (F.least(F.col("from") + F.col("n"), F.lit(high)) - F.greatest("from", F.lit(low))).alias("n")))
+            room[shard] -= high - low
+            low = high
+        dealt = keep(at.select("hub", F.filter(F.array(*spans), lambda x: x["n"] > 0).alias("spans")), "places")
+        cut = sorted((bytes(r.hub), r.spans) for r in dealt.where(F.size("spans") > 1).collect())
+        for hub, shares in cut:
+            for share in shares:
+                room[share.shard] += share.n
+            place(hub, sum(share.n for share in shares))
+        whole = dealt.where(F.size("spans") == 1).select("hub", F.inline("spans"))
+    places = spark.createDataFrame(placed, "hub binary, shard int, n long")
+    return (whole.unionByName(places) if total else places), room
+
+
+def shard_documents(docs: DataFrame, shards: int = 8) -> DataFrame:
     """Deal ``docs`` (``doc_id``, ``text``) to shards whose row counts differ by one at most.
 
     Documents with equal texts are linked. Returns per row ``doc_id``, ``size`` (UTF-8 bytes and 1),
     ``text_crc32`` (0 for a null text, which links with nothing), ``shard`` and ``slot`` (gapless from 0).
-    Links are kept as counts per group and shard, so a group of any size is a few rows while it moves;
-    documents without links then fill the shards up. An empty table gives an empty result.
+    Groups are packed by their counts, so one of any size is a single row until then; documents without
+    links fill the shards up. An empty table gives an empty result.
     """
     data = F.col("text").cast("binary")
     rows = keep(docs.select(
         "doc_id", (F.coalesce(F.octet_length("text"), F.lit(0)) + 1).cast("long").alias("size"),
         F.coalesce(F.crc32(data), F.lit(0)).cast("long").alias("text_crc32"),
         F.unhex(F.md5(data)).alias("hub")), "documents")
-    groups = rows.where("hub is not null").withColumn("shard", F.pmod(F.xxhash64("doc_id"), F.lit(shards)).cast("int")).groupBy(
-        "hub", "shard").agg(F.count("*").alias("n"))
-    linked = keep(groups.withColumn("all", F.sum("n").over(Window.partitionBy("hub"))).where("all > 1").drop("all"), "places")
+    groups = keep(rows.where("hub is not null").groupBy("hub").agg(F.count("*").alias("n")).where("n > 1"), "groups")
     total = rows.count()
-    quota = {s: total // shards + (s < total % shards) for s in range(shards)}
-    linked = _propagate(_within_quota(linked, quota), quota, rounds)
+    linked, room = _pack(groups, {s: total // shards + (s < total % shards) for s in range(shards)})
 
-    held = {r[0]: r[1] for r in linked.groupBy("shard").agg(F.sum("n")).collect()}
-    fill = docs.sparkSession.createDataFrame([(b"", s, q - held.get(s, 0)) for s, q in quota.items()], "hub binary, shard int, n long")
+    fill = docs.sparkSession.createDataFrame([(b"", s, n) for s, n in room.items()], "hub binary, shard int, n long")
     places = linked.unionByName(fill.where("n > 0"))
     upto = F.sum("n").over(Window.partitionBy("hub").orderBy("shard"))
     ranges = places.select("hub", F.struct(upto.alias("upto"), "shard").alias("range")).groupBy("hub").agg(
         F.sort_array(F.collect_list("range")).alias("ranges"))
 
-    hubs = linked.select("hub").distinct().withColumn("linked", F.lit(True))
+    hubs = groups.select("hub").withColumn("linked", F.lit(True))
     rows = rows.join(hubs, "hub", "left").withColumn("hub", F.when(F.col("linked"), F.col("hub")).otherwise(F.lit(b""))).drop("linked")
     order = ["doc_id", "text_crc32", "size"]
     ranked = _number(rows, "hub", order, "rank", bounded=False)
     shard = F.filter("ranges", lambda r: r["upto"] > F.col("rank"))[0]["shard"]
     placed = keep(ranked.join(ranges, "hub").select("doc_id", "size", "text_crc32", shard.alias("shard")), "placed")
     return _number(placed, "shard", order, "slot", bounded=True).select("doc_id", "size", "text_crc32", "shard", F.col("slot").cast("long").alias("slot"))
-
-
-def _within_quota(places: DataFrame, quota: dict[int, int]) -> DataFrame:
-    """Take turns from the first shard on where the first deal overfills one; rare but in very small tables."""
-    held = {r[0]: r[1] for r in places.groupBy("shard").agg(F.sum("n")).collect()}
-    if all(held.get(s, 0) <= q for s, q in quota.items()):
-        return places
-    part = _part("hub")
-    before = lambda *by: F.coalesce(F.sum("n").over(Window.partitionBy(*by).orderBy("hub", "shard").rowsBetween(
-        Window.unboundedPreceding, -1)), F.lit(0))
-    sums = places.groupBy(part.alias("part")).agg(F.sum("n").alias("m")).select("part", F.coalesce(F.sum("m").over(
-        Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("earlier"))
-    at = places.withColumn("part", part).withColumn("within", before("part")).join(F.broadcast(sums), "part").withColumn(
-        "from", F.col("earlier") + F.col("within"))
-    low, spans = 0, []
-    for s, q in quota.items():
-        spans.append(F.struct(F.lit(s).alias("shard"), F.greatest(F.lit(0), F.least(F.col("from") + F.col("n"), F.lit(low + q))
-                                                                  - F.greatest("from", F.lit(low))).alias("n")))
-        low += q
-    return at.select("hub", F.inline(F.array(*spans))).where("n > 0").groupBy("hub", "shard").agg(F.sum("n").alias("n"))

@@ -101,6 +101,15 @@ def test_shards_are_even_and_keep_equal_texts_together(spark, docs):
     assert sharding.shard_documents(same, 4).groupBy("shard").count().toPandas()["count"].between(12, 13).all()
 
 
+def test_shards_split_only_the_text_that_none_can_hold(spark):
+    text = "case when id < 4000 then 'same' when id < 5200 then concat('four ', id div 4) else concat('one ', id) end text"
+    table = spark.range(12_000).selectExpr("id doc_id", text)
+    placed = sharding.shard_documents(table, 8).join(table, "doc_id").toPandas()
+    assert (placed.groupby("shard").size() == 1500).all() and placed.doc_id.nunique() == len(placed) == 12_000
+    spread = placed.groupby("text")["shard"].nunique()
+    assert spread["same"] == 3 and (spread.drop("same") == 1).all()
+
+
 def test_fingerprints_follow_weighted_likeness(docs):
     whole = texts(docs)
     got = {r.doc_id: r for r in fingerprints.compare_with_next(docs, parts=5).collect()}
