@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapsewatch.llm import (decontamination, fingerprints, language, line_dedup, near_dedup, packing, quality, sharding,
-                            toxicity)
+from lapsewatch.llm import (collocations, decontamination, fingerprints, jaccard_join, language, line_dedup, near_dedup,
+                            packing, quality, sharding, toxicity, whitening)
 from lapsewatch.llm.storage import fold, read_table
 
 
@@ -70,3 +70,33 @@ def repeated_line_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's text without runs of lines that earlier documents have: ``doc_id``, ``text``, ``n_chars``."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "n_chars")
     return line_dedup.drop_repeated_lines(docs, min_words=50)
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 strongest phrases of two or three words of each language."""
+    found = collocations.collocations(read_table(spark, data_dir, "documents"), min_count=10, max_words=3, percent=50, top=2000)
+    return found.select("lang", "rank", "phrase", F.col("count").alias("a"), F.col("left").alias("l"), F.col("right").alias("r"), "n", "score")
+
+
+def jaccard_linked_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group of every document over exact links of 85% of four-word shingles."""
+    return jaccard_join.jaccard_groups(read_table(spark, data_dir, "documents"), size=4, percent=85)
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Eight whitened coordinates of every embedding, a row each, with figures of the fit.
+
+    ``deviation`` is null where it leaves 64 bits; ``exact_deviation`` has it all the same.
+    """
+    vectors = read_table(spark, data_dir, "embeddings")
+    model = whitening.fit(vectors)
+    if model is None:
+        return spark.createDataFrame([], "vec_id long, component int, n long, deviation long, whitened double, explained double, "
+                                         "identity_error double, exact_deviation decimal(38,0)")
+    rows = whitening.transform(vectors, model, components=8)
+    error = whitening.identity_error(rows, min(8, len(model.axes)))
+    shares = F.array(*(F.lit(float(v / model.total) if model.total else 0.0) for v in model.variances[:8]))
+    return rows.select("vec_id", "deviation", F.posexplode("whitened").alias("at", "value")).select(
+        "vec_id", (F.col("at") + 1).cast("int").alias("component"), F.lit(model.n).cast("long").alias("n"),
+        F.expr("try_cast(deviation as long)").alias("deviation"), F.col("value").alias("whitened"), F.get(shares, F.col("at")).alias("explained"),
+        F.lit(error).cast("double").alias("identity_error"), F.col("deviation").alias("exact_deviation"))

@@ -104,7 +104,7 @@ def _without(text: str | None, runs: list | None) -> str | None:
     gone = {k for pos, length in runs for k in range(pos, pos + length)}
     kept, pos = [], -1
     for line in text.split("\n"):
-        worded = bool(line.strip(" \t\x0b\x0c\r\x00"))
+        worded = bool(line.strip(" \t\x0b\x0c\r"))
         pos += worded
         if not worded or pos not in gone:
             kept.append(line)
@@ -123,6 +123,6 @@ def drop_repeated_lines(docs: DataFrame, min_words: int = 50) -> DataFrame:
     # Only texts with something to cut go to Python.
     text = F.coalesce(cut(F.when(F.col("cut").isNotNull(), F.col("own.text")), "cut"), "own.text")
     out = own.join(runs.withColumnRenamed("doc_id", "id"), "id", "left").withColumn("new", text)
-    out = out.where(F.col("cut").isNull() | F.col("new").rlike(r"[^\s\x00]"))
+    out = out.where(F.col("cut").isNull() | F.col("new").rlike(r"\S"))
     return out.select(*(F.col("new").alias(c) if c == "text" else F.length("new").cast(docs.schema[c].dataType).alias(c)
                         if c == "n_chars" else F.col(f"own.`{c}`").alias(c) for c in docs.columns))

@@ -10,24 +10,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lapsewatch.llm.components import connected_components
+from lapsewatch.llm.set_links import linked_groups, set_digest, shingle_sets, with_components
 from lapsewatch.llm.storage import keep
-from lapsewatch.llm.words import SPACED, hash_words, mix, runs_of, text_chunks
+from lapsewatch.llm.words import mix, text_chunks
 
 BANDS, ROWS = 32, 6
 _SEEDS = mix(np.arange(1, 2 * BANDS * ROWS + 1, dtype=np.uint64))
 _FACTORS, _SHIFTS = _SEEDS[::2] | np.uint64(1), _SEEDS[1::2]
 
 
-def shingle_sets(data: np.ndarray, bounds: np.ndarray, size: int) -> list[np.ndarray]:
-    """Sorted distinct hashes of ``size`` consecutive words per text; of all its words if it has fewer."""
-    words, first, _ = hash_words(data, bounds, SPACED)
-    runs, out = runs_of(words, size), []
-    for a, b in zip(first[:-1], first[1:]):
-        out.append(np.unique(runs[a:b - size + 1]) if b - a >= size else runs_of(words[a:b], max(b - a, 1)))
-    return out
-
-
 def band_keys(shingles: np.ndarray) -> np.ndarray:
     """One key per band from the minima of ``BANDS * ROWS`` universal hashes."""
     least = np.full(len(_FACTORS), np.iinfo(np.uint64).max, np.uint64)
@@ -51,7 +42,7 @@ def _sketches(docs: DataFrame, size: int) -> DataFrame:
             for _, data, bounds in text_chunks(batch.column("text")):
                 for own in shingle_sets(data, bounds, size):
                     counts.append(len(own))
-                    digests.append(np.array([mix(own).sum(), np.bitwise_xor.reduce(mix(own + np.uint64(9)))]).tobytes() if len(own) else None)
+                    digests.append(set_digest(own))
                     bands.append(band_keys(own).view(np.int64) if len(own) else None)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(counts, pa.int64()), pa.array(digests, pa.binary()),
@@ -60,70 +51,6 @@ def _sketches(docs: DataFrame, size: int) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(run, schema)
 
 
-def _full_sets(docs: DataFrame, size: int) -> DataFrame:
-    schema = T.StructType([T.StructField("doc_id", docs.schema["doc_id"].dataType), T.StructField("shingles", T.ArrayType(T.LongType()))])
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sets = [s.view(np.int64) for _, data, bounds in text_chunks(batch.column("text")) for s in shingle_sets(data, bounds, size)]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sets, pa.list_(pa.int64()))], schema.names)
-
-    return docs.select("doc_id", "text").mapInArrow(run, schema)
-
-
-def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Those of ``pairs`` (a, b) whose full sets are alike enough."""
-    left = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("x"))
-    right = sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("y"))
-    common = pairs.join(left, "a").join(right, "b").select("a", "b", F.size(F.array_intersect("x", "y")).alias("i"),
-                                                          (F.size("x") + F.size("y")).alias("n"))
-    return common.where(100 * F.col("i") >= percent * (F.col("n") - F.col("i"))).select("a", "b")
-
-
-def _between_groups(members: DataFrame, groups: DataFrame, links: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs (a, b) of one band but different groups; every link between such classes is among them.
-
-    Copies of one text share most shingles, so they are told apart by their differences from the band's
-    most linked class, its centre. Two classes of which one is not linked with the centre can only be linked
-    if their differences overlap by a number that follows from the sizes, and so share one of the first few
-    in any fixed order. The rarest around the centre come first. Edited copies then meet only those with
-    the same edits, and not a whole group.
-    """
-    of_band = members.join(groups, "node", "left").withColumn("group", F.coalesce("component", "node")).drop("component")
-    ties = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("ties"))
-    # The two members of a smaller band have met.
-    centres = of_band.join(ties, "node", "left").groupBy("band").agg(
-        F.min(F.struct((-F.coalesce("ties", F.lit(0))).alias("ties"), F.col("node").alias("centre"), F.col("group").alias("centre_group"))).alias("c"),
-        F.min("group").alias("g"), F.max("group").alias("h"), F.count("*").alias("size")).where("g != h and size > 2").select("band", "c.centre", "c.centre_group")
-    around = of_band.join(centres, "band").where("node != centre").select("centre", "centre_group", "node", "group", "n").distinct()
-    gap, ratio, near = (100 - percent) / (100 + percent), (100 - percent) / percent, 1e-9
-    apart = (around.join(sets.select(F.col("doc_id").alias("node"), F.col("shingles").alias("x")), "node")
-             .join(sets.select(F.col("doc_id").alias("centre"), F.col("shingles").alias("y")), "centre")
-             .select("centre", "centre_group", "node", "group", "n", F.size("y").alias("m"),
-                     F.array_except("x", "y").alias("more"), F.array_except("y", "x").alias("less")))
-    apart = keep(apart.select(
-        "centre", "centre_group", "node", "group", "n", "m", F.concat("more", "less").alias("items"), (F.size("more") + F.size("less")).alias("d"),
-        (100 * (F.col("n") - F.size("more")) < percent * (F.col("m") + F.size("more"))).alias("stray")), "differences")
-
-    items = apart.select("centre", "node", F.explode("items").alias("item"))
-    rarest = items.join(items.groupBy("centre", "item").agg(F.count("*").alias("uses")), ["centre", "item"]).groupBy("centre", "node").agg(
-        F.sort_array(F.collect_list(F.struct("uses", "item"))).getField("item").alias("items"))
-    apart = keep(apart.drop("items").join(rarest, ["centre", "node"]), "rarest")
-
-    def first_items(df: DataFrame, most) -> DataFrame:
-        return df.select("centre", "node", "group", "n", "d", F.posexplode(F.slice("items", 1, most.cast("int"))).alias("pos", "item"))
-
-    any_other = F.floor(ratio * F.col("n") + near) + 1
-    stray_other = F.floor((F.col("d") + gap * (F.col("n") - F.col("m"))) / 2 + near) + 1
-    strays = first_items(apart.where("stray"), any_other).select("centre", "item", *(F.col(c).alias(f"stray_{c}") for c in ("node", "group", "n", "d", "pos")))
-    overlap = (F.col("d") + F.col("stray_d") - gap * (F.col("n") + F.col("stray_n"))) / 2 - near
-    met = first_items(apart, F.least(any_other, stray_other)).join(strays, ["centre", "item"]).where(
-        (F.col("group") != F.col("stray_group")) & (F.col("pos") + overlap <= F.col("d")) & (F.col("stray_pos") + overlap <= F.col("stray_d")))
-    pairs = met.select("node", F.col("stray_node").alias("other")).unionByName(
-        apart.where("not stray and group != centre_group").select("node", F.col("centre").alias("other")))
-    return pairs.select(F.greatest("node", "other").alias("a"), F.least("node", "other").alias("b")).distinct()
-
-
 def near_duplicates(docs: DataFrame, size: int = 4, percent: int = 80) -> DataFrame:
     """Groups of documents linked by sharing ``percent`` of the union of their word shingles.
 
@@ -141,20 +68,8 @@ def near_duplicates(docs: DataFrame, size: int = 4, percent: int = 80) -> DataFr
     heads = members.groupBy("band").agg(F.min(F.struct("node", "n")).alias("head"), F.max("node").alias("tail")).where(
         "head.node != tail").select("band", "head")
     members = keep(members.join(heads, "band"), "bands")
-    involved = members.select(F.col("node").alias("doc_id")).distinct()
-    sets = keep(_full_sets(docs.select("doc_id", "text").join(involved, "doc_id", "left_semi"), size).dropDuplicates(["doc_id"]), "sets")
-    pairs = members.where("node != head.node").where(f"100 * least(n, head.n) >= {percent} * greatest(n, head.n)").select(
-        F.col("node").alias("a"), F.col("head.node").alias("b")).distinct()
-    links = keep(_linked(pairs, sets, percent), "links")
-    groups = connected_components(links)
-    late = keep(_linked(_between_groups(members.drop("head"), groups, links, sets, percent), sets, percent), "late")
-    groups = connected_components(links.unionByName(late)) if not late.isEmpty() else groups
-
-    by_digest = classes.select("digest", "node").join(groups, "node", "left").select(
-        "digest", F.coalesce("component", "node").alias("component_id"))
-    return sketches.select("doc_id", "n_shingles", "digest").join(by_digest, "digest", "left").select(
-        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")).withColumn(
-        "kept", F.col("doc_id") == F.col("component_id"))
+    groups = linked_groups(docs, members, size, percent)
+    return with_components(sketches, classes, groups).withColumn("kept", F.col("doc_id") == F.col("component_id"))
 
 
 def drop_near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
@@ -162,5 +77,6 @@ def drop_near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> D
 
     Rows without words stay. Rows with the same ``doc_id`` stay or go together.
     """
-    gone = near_duplicates(docs, size, percent).where("not kept").select("doc_id")
+    # Written first, so that Spark knows its size and can leave the texts where they are.
+    gone = keep(near_duplicates(docs, size, percent).where("not kept").select("doc_id"), "gone")
     return docs.join(gone, "doc_id", "left_anti").select(*docs.columns)

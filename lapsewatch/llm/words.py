@@ -13,14 +13,15 @@ _POWERS = np.ones(1, np.uint64)
 
 
 def byte_classes(separators: bytes) -> np.ndarray:
-    """Table of 256 bytes: A-Z become lower case, ``separators`` become 0."""
+    """Table of 256 bytes: A-Z become lower case, ``separators`` become 0, and NUL a byte that no text has."""
     table = np.arange(256, dtype=np.uint8)
     table[65:91] += 32
+    table[0] = 255
     table[list(separators)] = 0
     return table
 
 
-SPACED = byte_classes(b"\x00 \t\n\x0b\x0c\r")
+SPACED = byte_classes(b" \t\n\x0b\x0c\r")
 #: Letters, digits and everything beyond ASCII.
 ALPHANUMERIC = byte_classes(bytes([*range(0x30), *range(0x3A, 0x41), *range(0x5B, 0x61), *range(0x7B, 0x80)]))
 
@@ -71,10 +72,16 @@ def hash_words(data: np.ndarray, bounds: np.ndarray, table: np.ndarray) -> tuple
     if not len(start):
         return np.zeros(0, np.uint64), np.zeros(len(bounds), np.int64), start
     sizes = end - start + 1
-    letters = low[inside[1:-1]].astype(np.uint64) + np.uint64(7)
-    first = np.cumsum(sizes) - sizes
-    letters *= _powers(int(sizes.max()))[np.arange(len(letters)) - np.repeat(first, sizes)]
-    hashes = mix(np.add.reduceat(letters, first) + sizes.astype(np.uint64))
+    hashes = np.empty(len(start), np.uint64)
+    # Letters take eight bytes each here, so a long text is hashed some words at a time.
+    cuts = np.unique(np.append(np.searchsorted(start, np.arange(0, len(low), CHUNK_BYTES)), len(start)))
+    for a, b in zip(cuts[:-1], cuts[1:]):
+        part = low[start[a]:end[b - 1] + 1]
+        letters = part[part != 0].astype(np.uint64) + np.uint64(7)
+        own = sizes[a:b]
+        first = np.cumsum(own) - own
+        letters *= _powers(int(own.max()))[np.arange(len(letters)) - np.repeat(first, own)]
+        hashes[a:b] = mix(np.add.reduceat(letters, first) + own.astype(np.uint64))
     return hashes, np.searchsorted(start, bounds), start
 
 
