@@ -19,7 +19,9 @@ PIECE_ENDS = b".,;:!?\n\x0b\x0c\r"
 _WORDS = byte_classes(b" \t" + PIECE_ENDS)
 _ENDS = np.isin(np.arange(256), list(PIECE_ENDS))
 #: Bytes of text whose phrases are counted together in a task.
-_CHUNK = 8 << 20
+_CHUNK = 2 << 20
+#: Size of the filter that tells which phrases may be frequent, 8 MB however many there are.
+_FILTER_BITS = 1 << 26
 _FREE, _ROOT = -1, -2
 
 
@@ -156,24 +158,39 @@ def count_words(docs: DataFrame) -> DataFrame:
     return parts.groupBy("lang", "term", "word").agg(F.sum("n").alias("n"))
 
 
-def _scan(docs: DataFrame, trie: Trie, ahead: bool) -> DataFrame:
-    """Occurrences of the trie's phrases (``id``; ``next`` null) and, ``ahead``, of each with the word that follows (``next``)."""
-    shared = docs.sparkSession.sparkContext.broadcast(tuple(vars(trie).values()))
+def _bit(phrases: list[np.ndarray]) -> np.ndarray:
+    """Place in the filter of phrases given word by word."""
+    out = np.zeros(len(phrases[0]), np.uint64)
+    for terms in phrases:
+        out = mix(out + terms)
+    return out % np.uint64(_FILTER_BITS)
+
+
+def _scan(docs: DataFrame, trie: Trie, frequent: np.ndarray | None) -> DataFrame:
+    """Occurrences of the trie's phrases (``id``; ``next`` null) and of each with the word that follows (``next``).
+
+    Of the latter there are only those whose last words may be frequent by the filter ``frequent``; without one, none.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast((frequent, *vars(trie).values()))
     size, words = len(trie.ids), trie.words
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        trie = Trie(*shared.value)
+        frequent, *parts = shared.value
+        trie = Trie(*parts)
         total = np.zeros(size, np.int64)
         for batch in batches:
             for terms, follows, *_ in _terms(batch):
                 at, phrase = trie.find(terms, follows)
                 total += np.bincount(phrase, minlength=size)
-                if not ahead:
+                if frequent is None:
                     continue
                 after = at + words
                 goes_on = after < len(terms)
                 goes_on[goes_on] = follows[after[goes_on]]
-                phrase, word = phrase[goes_on], terms[after[goes_on]]
+                at, phrase = at[goes_on], phrase[goes_on]
+                bit = _bit([terms[at + k] for k in range(1, words + 1)])
+                likely = (frequent[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8)) & 1 == 1
+                phrase, word = phrase[likely], terms[at[likely] + words]
                 _, first, n = np.unique(mix(phrase.astype(np.uint64) + mix(word)), return_index=True, return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(trie.ids[phrase[first]]), pa.array(word[first].view(np.int64)), pa.array(n)],
                                                  ["id", "next", "n"])
@@ -183,14 +200,22 @@ def _scan(docs: DataFrame, trie: Trie, ahead: bool) -> DataFrame:
     return docs.select("text", "lang").mapInArrow(run, "id long, next long, n long").groupBy("id", "next").agg(F.sum("n").alias("n"))
 
 
+def _shards(level: DataFrame, shards: int, length: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Ids and word hashes of the phrases of ``level``, one shard at a time."""
+    for shard in range(shards):
+        own = level.where(F.pmod(F.xxhash64("terms"), F.lit(shards)) == shard).select("id", "terms").toArrow()
+        if own.num_rows:
+            yield own.column("id").to_numpy(), own.column("terms").combine_chunks().flatten().to_numpy().view(np.uint64).reshape(-1, length)
+
+
 def count_phrases(docs: DataFrame, min_count: int = 10, max_words: int = 3, trie_phrases: int = 1_000_000) -> tuple[DataFrame, DataFrame]:
     """All phrases of 1 to ``max_words`` words that occur ``min_count`` times, and the number of words of each language.
 
     Returns (``lang``, ``words``, ``count``) and (``lang``, ``n``). Level by level, tries of the frequent
     phrases pass over the texts. They count their phrases, and gather which words follow these how often:
-    a longer phrase can only be frequent if the shorter one is, so the tries of the next level hold nothing
-    else. Each trie has about ``trie_phrases`` phrases at most, whatever the size of the corpus; more phrases
-    take more tries, whose counts are put together.
+    a longer phrase can only be frequent if its first words and its last words are, so the tries of the
+    next level hold nothing else. Each trie has about ``trie_phrases`` phrases at most, whatever the size
+    of the corpus; more phrases take more tries, whose counts are put together.
     """
     words = keep(count_words(docs), "words")
     frequent = words.where(F.col("n") >= min_count)
@@ -199,12 +224,14 @@ def count_phrases(docs: DataFrame, min_count: int = 10, max_words: int = 3, trie
     for length in range(1, max_words + 1):
         level = keep(level.withColumn("id", F.monotonically_increasing_id()), "candidates")
         tries = -(-level.count() // trie_phrases)
-        scans = []
-        for part in range(tries):
-            own = level.where(F.pmod(F.xxhash64("terms"), F.lit(tries)) == part).select("id", "terms").toArrow()
-            if own.num_rows:
-                terms = own.column("terms").combine_chunks().flatten().to_numpy().view(np.uint64).reshape(-1, length)
-                scans.append(keep(_scan(docs, build_trie(terms, own.column("id").to_numpy()), length < max_words).where(F.col("n") >= min_count), "scan"))
+        frequent_bits = None
+        if length < max_words:
+            marked = np.zeros(_FILTER_BITS, bool)
+            for _, terms in _shards(level, tries, length):
+                marked[_bit(list(terms.T))] = True
+            frequent_bits = np.packbits(marked, bitorder="little")
+        scans = [keep(_scan(docs, build_trie(terms, ids), frequent_bits).where(F.col("n") >= min_count), "scan")
+                 for ids, terms in _shards(level, tries, length)]
         if not scans:
             break
         found = scans[0]
