@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lapsewatch.llm.set_links import linked_groups, set_digest, shingle_sets, with_components
-from lapsewatch.llm.storage import keep
+from lapsewatch.llm.storage import keep, passing_tables
 from lapsewatch.llm.words import mix, text_chunks
 
 
@@ -96,12 +96,13 @@ def jaccard_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
     Equal sets become one class first. Classes that share a key are compared with its first member,
     then with those of other groups that may be linked, always on the full sets.
     """
-    sketches = keep(_signatures(docs, size, percent), "signatures")
-    classes = sketches.where("n_shingles > 0").groupBy("digest").agg(
-        F.min("doc_id").alias("node"), F.first("n_shingles").alias("n"), F.first("keys").alias("keys"))
-    members = classes.select("node", "n", F.explode("keys").alias("band"))
-    in_bucket = Window.partitionBy("band").orderBy("node")
-    found = members.select("node", "n", "band", F.first(F.struct("node", "n")).over(in_bucket).alias("head"),
-                           F.lead("node").over(in_bucket).alias("next"))
-    buckets = keep(found.where("node != head.node or next is not null").drop("next"), "buckets")
-    return with_components(sketches, classes.select("digest", "node"), linked_groups(docs, buckets, size, percent))
+    with passing_tables(docs.sparkSession):
+        sketches = keep(_signatures(docs, size, percent), "signatures")
+        classes = keep(sketches.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("node")), "classes")
+        members = sketches.join(classes, ["digest"]).where("doc_id = node").select("node", F.col("n_shingles").alias("n"), F.explode("keys").alias("band"))
+        in_bucket = Window.partitionBy("band").orderBy("node")
+        found = members.select("node", "n", "band", F.first(F.struct("node", "n")).over(in_bucket).alias("head"),
+                               F.lead("node").over(in_bucket).alias("next"))
+        buckets = keep(found.where("node != head.node or next is not null").drop("next"), "buckets")
+        groups = linked_groups(docs, buckets, size, percent)
+        return keep(with_components(sketches, classes, groups), "jaccard_groups", lasting=True)

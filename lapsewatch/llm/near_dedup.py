@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lapsewatch.llm.set_links import linked_groups, set_digest, shingle_sets, with_components
-from lapsewatch.llm.storage import keep
+from lapsewatch.llm.storage import keep, passing_tables
 from lapsewatch.llm.words import mix, text_chunks
 
 BANDS, ROWS = 32, 6
@@ -61,15 +61,17 @@ def near_duplicates(docs: DataFrame, size: int = 4, percent: int = 80) -> DataFr
     then with those of other groups that may be linked. Two sets just alike enough share no band with a
     chance of 1 in 17,000.
     """
-    sketches = keep(_sketches(docs, size), "sketches")
-    classes = sketches.where("n_shingles > 0").groupBy("digest").agg(
-        F.min("doc_id").alias("node"), F.first("n_shingles").alias("n"), F.first("bands").alias("bands"))
-    members = classes.select("node", "n", F.explode("bands").alias("band"))
-    heads = members.groupBy("band").agg(F.min(F.struct("node", "n")).alias("head"), F.max("node").alias("tail")).where(
-        "head.node != tail").select("band", "head")
-    members = keep(members.join(heads, "band"), "bands")
-    groups = linked_groups(docs, members, size, percent)
-    return with_components(sketches, classes, groups).withColumn("kept", F.col("doc_id") == F.col("component_id"))
+    with passing_tables(docs.sparkSession):
+        sketches = keep(_sketches(docs, size), "sketches")
+        classes = sketches.where("n_shingles > 0").groupBy("digest").agg(
+            F.min("doc_id").alias("node"), F.first("n_shingles").alias("n"), F.first("bands").alias("bands"))
+        members = classes.select("node", "n", F.explode("bands").alias("band"))
+        heads = members.groupBy("band").agg(F.min(F.struct("node", "n")).alias("head"), F.max("node").alias("tail")).where(
+            "head.node != tail").select("band", "head")
+        members = keep(members.join(heads, "band"), "bands")
+        groups = linked_groups(docs, members, size, percent)
+        found = with_components(sketches, classes, groups).withColumn("kept", F.col("doc_id") == F.col("component_id"))
+        return keep(found, "near_duplicates", lasting=True)
 
 
 def drop_near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:

@@ -76,13 +76,17 @@ def _between_groups(members: DataFrame, groups: DataFrame, links: DataFrame, set
         "centre", "centre_group", "node", "group", "n", "m", F.concat("more", "less").alias("items"), (F.size("more") + F.size("less")).alias("d"),
         (100 * (F.col("n") - F.size("more")) < percent * (F.col("m") + F.size("more"))).alias("stray")), "differences")
 
+    # Differences that no other class around the centre has come first, and cannot be shared: a number stands for them.
     items = apart.select("centre", "node", F.explode("items").alias("item"))
-    rarest = items.join(items.groupBy("centre", "item").agg(F.count("*").alias("uses")), ["centre", "item"]).groupBy("centre", "node").agg(
+    shared = items.groupBy("centre", "item").agg(F.count("*").alias("uses")).where("uses > 1")
+    rarest = items.join(shared, ["centre", "item"]).groupBy("centre", "node").agg(
         F.sort_array(F.collect_list(F.struct("uses", "item"))).getField("item").alias("items"))
-    apart = keep(apart.drop("items").join(rarest, ["centre", "node"]), "rarest")
+    apart = keep(apart.drop("items").join(rarest, ["centre", "node"], "left").withColumn("alone", F.col("d") - F.coalesce(F.size("items"), F.lit(0))), "rarest")
 
     def first_items(df: DataFrame, most) -> DataFrame:
-        return df.select("centre", "node", "group", "n", "d", F.posexplode(F.slice("items", 1, most.cast("int"))).alias("pos", "item"))
+        common = F.slice("items", 1, F.greatest(most.cast("int") - F.col("alone"), F.lit(0)))
+        return df.select("centre", "node", "group", "n", "d", "alone", F.posexplode(common).alias("pos", "item")).withColumn(
+            "pos", F.col("pos") + F.col("alone"))
 
     any_other = F.floor(ratio * F.col("n") + near) + 1
     stray_other = F.floor((F.col("d") + gap * (F.col("n") - F.col("m"))) / 2 + near) + 1

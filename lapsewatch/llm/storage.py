@@ -2,21 +2,45 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapsewatch.session import checkpoint_root, work_path
+from lapsewatch.session import checkpoint_root, storage, work_path
+
+_passing: ContextVar[list[str] | None] = ContextVar("passing", default=None)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
-def keep(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` once under the session's shared checkpoint folder and read it back."""
+@contextmanager
+def passing_tables(spark: SparkSession) -> Iterator[None]:
+    """Delete what ``keep`` writes inside the block when it ends, except lasting results."""
+    outer = _passing.set([])
+    try:
+        yield
+    finally:
+        for path in _passing.get():
+            files, where = storage(spark, path)
+            files.delete(where, True)
+        _passing.reset(outer)
+
+
+def keep(df: DataFrame, name: str, lasting: bool = False) -> DataFrame:
+    """Write ``df`` once under the session's shared checkpoint folder and read it back.
+
+    Inside ``passing_tables`` only a ``lasting`` table outlives the block.
+    """
     spark = df.sparkSession
     checkpoint_root(spark)
     path = work_path(spark, name)
+    if not lasting and _passing.get() is not None:
+        _passing.get().append(path)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
