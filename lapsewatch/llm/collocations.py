@@ -30,7 +30,7 @@ class Trie:
     """A double-array trie of phrases of equal length.
 
     A word is a number in ``vocabulary``, spelled in ``digits`` bytes. From state s, byte c leads to
-    t = base[s] + c if check[t] = s. ``accepts`` gives the phrase of a final state.
+    t = base[s] + c if check[t] = s. The base of a final state is the number of its phrase, counted under ``ids``.
     """
 
     vocabulary: np.ndarray
@@ -38,7 +38,6 @@ class Trie:
     words: int
     base: np.ndarray
     check: np.ndarray
-    accepts: np.ndarray
     ids: np.ndarray
 
     def find(self, terms: np.ndarray, follows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -57,7 +56,7 @@ class Trie:
                 step = self.base[state] + ((at[begins + k] >> (8 * d)) & 255)
                 passed = self.check[step] == state
                 begins, state = begins[passed], step[passed]
-        return begins, self.accepts[state]
+        return begins, self.base[state]
 
 
 def _place(check: np.ndarray, node: np.ndarray, letter: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -67,17 +66,18 @@ def _place(check: np.ndarray, node: np.ndarray, letter: np.ndarray) -> tuple[np.
     # A node with many edges gets 256 slots of its own.
     wide = np.flatnonzero(edges >= 8)
     base[wide] = len(check) + 256 * np.arange(len(wide))
-    few = np.flatnonzero((edges > 1) & (edges < 8))
-    check = np.append(check, np.full(256 * len(wide) + 4 * int(edges[few].sum()) + 512, _FREE, np.int32))
+    check = np.append(check, np.full(256 * len(wide), _FREE, np.int32))
     of_wide = edges[node] >= 8
     check[base[node[of_wide]] + letter[of_wide]] = 0
-    # Those with few try places at random; most fit at once, as most slots are free.
+    # Those with few try places at random, in a table with at least twice as many free slots as edges.
     rng = np.random.default_rng(len(check))
     left = np.flatnonzero((edges[node] > 1) & (edges[node] < 8))
+    room = 2 * len(left) + int((edges == 1).sum()) - np.count_nonzero(check == _FREE)
+    check = np.append(check, np.full(max(room, 0) + 512, _FREE, np.int32))
     while len(left):
         base[node[left]] = rng.integers(256, len(check) - 256, len(edges))[node[left]]
         slot = base[node[left]] + letter[left]
-        claim = np.full(len(check), -1, np.int64)
+        claim = np.full(len(check), -1, np.int32)
         claim[slot] = node[left]
         fails = (check[slot] != _FREE) | (claim[slot] != node[left])
         failed = np.bincount(node[left], fails, len(edges)) > 0
@@ -99,7 +99,7 @@ def build_trie(phrases: np.ndarray, ids: np.ndarray) -> Trie:
     vocabulary, numbers = np.unique(phrases, return_inverse=True)
     numbers = numbers.reshape(phrases.shape)
     digits = max(1, -(-int(len(vocabulary) - 1).bit_length() // 8))
-    letters = np.stack([(numbers[:, k] >> (8 * d)) & 255 for k in range(phrases.shape[1]) for d in range(digits)])
+    letters = np.stack([((numbers[:, k] >> (8 * d)) & 255).astype(np.uint8) for k in range(phrases.shape[1]) for d in range(digits)])
     order = np.lexsort(letters[::-1])
     letters = letters[:, order]
     check = np.full(1024, _FREE, np.int32)
@@ -116,9 +116,9 @@ def build_trie(phrases: np.ndarray, ids: np.ndarray) -> Trie:
         node, slots = np.cumsum(first) - 1, below
     # Any byte may be tried from the last slots.
     check = np.append(check, np.full(256, _FREE, np.int32))
-    accepts = np.zeros(len(check), np.int32)
-    accepts[slots] = np.arange(len(slots))
-    return Trie(vocabulary, digits, phrases.shape[1], np.append(base, np.zeros(256, np.int32)), check, accepts, ids[order])
+    base = np.append(base, np.zeros(256, np.int32))
+    base[slots] = np.arange(len(slots))
+    return Trie(vocabulary, digits, phrases.shape[1], base, check, ids[order])
 
 
 def _language_seeds(langs: pa.Array) -> np.ndarray:
@@ -208,7 +208,7 @@ def _shards(level: DataFrame, shards: int, length: int) -> Iterator[tuple[np.nda
             yield own.column("id").to_numpy(), own.column("terms").combine_chunks().flatten().to_numpy().view(np.uint64).reshape(-1, length)
 
 
-def count_phrases(docs: DataFrame, min_count: int = 10, max_words: int = 3, trie_phrases: int = 1_000_000) -> tuple[DataFrame, DataFrame]:
+def count_phrases(docs: DataFrame, min_count: int = 10, max_words: int = 3, trie_phrases: int = 500_000) -> tuple[DataFrame, DataFrame]:
     """All phrases of 1 to ``max_words`` words that occur ``min_count`` times, and the number of words of each language.
 
     Returns (``lang``, ``words``, ``count``) and (``lang``, ``n``). Level by level, tries of the frequent
@@ -258,7 +258,7 @@ def _own_phrases(phrases: DataFrame, percent: int) -> DataFrame:
 
 
 def collocations(docs: DataFrame, min_count: int = 10, max_words: int = 3, percent: int = 50, top: int = 2000,
-                 trie_phrases: int = 1_000_000) -> DataFrame:
+                 trie_phrases: int = 500_000) -> DataFrame:
     """The ``top`` phrases of each language whose words occur together far more often than apart.
 
     Cutting a phrase in two parts that occur l and r times gives the score a * a / (l * r) in whole
