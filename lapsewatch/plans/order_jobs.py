@@ -12,8 +12,10 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from lapsewatch.operators import cleaning, orders, profiling
-from lapsewatch.sources.schemas import ORDER_DATE_COLUMNS
-from lapsewatch.sources.tables import read_raw_tables, read_table
+from lapsewatch.session import work_path
+from lapsewatch.sources.csv_io import read_csv_table
+from lapsewatch.sources.schemas import ORDER_DATE_COLUMNS, RAW_SCHEMAS
+from lapsewatch.sources.tables import read_raw_tables, read_table, table_path
 
 log = logging.getLogger(__name__)
 
@@ -82,6 +84,23 @@ def order_master(spark: SparkSession, data_dir: str) -> DataFrame:
     return orders.build_order_master(read_raw_tables(spark, data_dir))
 
 
+def import_csv_tables(spark: SparkSession, csv_dir: str, out_dir: str) -> None:
+    """Turn the headed CSV exports of all six raw tables (``csv_dir``/purchases.csv, ...) into typed Parquet tables."""
+    for name, schema in RAW_SCHEMAS.items():
+        read_csv_table(spark, f"{csv_dir.rstrip('/')}/{name}.csv", schema).write.parquet(table_path(out_dir, name))
+
+
+def csv_order_master(spark: SparkSession, csv_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The order master of a marketplace's CSV exports, written with the typed tables under ``out_dir``.
+
+    By default ``out_dir`` is a new folder under the checkpoint root.
+    """
+    out_dir = out_dir or work_path(spark, "csv_import")
+    import_csv_tables(spark, csv_dir, out_dir)
+    order_master(spark, out_dir).write.parquet(table_path(out_dir, "order_master"))
+    return spark.read.parquet(table_path(out_dir, "order_master"))
+
+
 def order_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders per exact status text after dropping unparseable purchase times."""
     parsed = cleaning.parse_orders(read_table(spark, data_dir, "purchases"))

@@ -3,10 +3,12 @@ import json
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql.types import StructType
 
-from lapsewatch.plans import io_jobs, feature_jobs, stream_jobs
+from lapsewatch.plans import io_jobs, feature_jobs, order_jobs, stream_jobs
 from lapsewatch.sources import csv_io, json_records
 from lapsewatch.sources.schemas import CUSTOMER_FEATURES, ORDER_REVIEWS, PURCHASES
+from lapsewatch.sources.tables import read_raw_tables
 from lapsewatch.streaming import incremental
 
 from conftest import assert_same_rows, duck_for
@@ -24,6 +26,35 @@ def test_review_csv_round_trip_keeps_text(spark, tmp_path):
     assert sorted(tuple(r) for r in back) == sorted(rows)
 
 
+def test_csv_keeps_quoted_tokens_apart_from_missing_ones(spark, tmp_path):
+    # A made-up export with CRLF line ends, columns in another order, and blocks far smaller than a record.
+    (tmp_path / "a.csv").write_bytes(b'"n","text","day"\r\n1,"NA",2023-01-02 03:04:05\r\nNA,NA,NA\r\n,"",\r\n'
+                                     b'-2,"' + b'one ""two"",\r\n\r\n' * 40 + b'",2023-01-02 03:04:05.000006\r\n\r\n')
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "64")
+    spark.conf.set("spark.sql.files.openCostInBytes", "1")
+    try:
+        got = csv_io.read_csv_table(spark, str(tmp_path / "a.csv"), StructType.fromDDL("text string, n int, day timestamp_ntz")).collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+        spark.conf.unset("spark.sql.files.openCostInBytes")
+    moment = datetime.datetime(2023, 1, 2, 3, 4, 5)
+    want = [("NA", 1, moment), (None, None, None), ("", None, None), ('one "two",\r\n\r\n' * 40, -2, moment.replace(microsecond=6))]
+    assert sorted(map(tuple, got), key=repr) == sorted(want, key=repr)
+
+
+def test_order_master_of_csv_exports_equals_that_of_the_tables(spark, data_root, tmp_path):
+    for folder in ("sf0.001", "odd"):
+        tables = read_raw_tables(spark, f"{data_root}/{folder}")
+        for name, table in tables.items():
+            csv_io.write_csv_table(table.repartition(3), f"{tmp_path}/{folder}/{name}.csv")
+        got = order_jobs.csv_order_master(spark, f"{tmp_path}/{folder}", f"{tmp_path}/{folder}-typed")
+        for name, table in read_raw_tables(spark, f"{tmp_path}/{folder}-typed").items():
+            assert table.exceptAll(tables[name]).isEmpty() and table.count() == tables[name].count()
+        want = order_jobs.order_master(spark, f"{data_root}/{folder}")
+        assert got.schema.simpleString() == want.schema.simpleString()
+        assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
+
+
 def test_features_csv_round_trip_is_exact(spark, sf0001, tmp_path):
     feats = feature_jobs.load_features(spark, sf0001)
     back = io_jobs.features_file_roundtrip(spark, sf0001, str(tmp_path / "f"))
