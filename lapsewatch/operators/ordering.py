@@ -1,15 +1,9 @@
 """Global order without a single-task window.
 
-An unpartitioned ``Window`` moves every row into one task. Ranks and running totals
-here are instead computed in three distributed steps:
-
-1. cut the key space into ordered buckets at boundaries taken from a bounded sample
-   of the keys (a unique tie-breaker at the end of the order splits a hot value over
-   many buckets); the boundaries become literals, so every evaluation of the plan,
-   including recomputation after a lost executor, assigns the same bucket;
-2. number and total the rows inside each bucket with a window partitioned by bucket;
-3. add the totals of all earlier buckets, a table with one row per bucket that is
-   small by construction and broadcast.
+An unpartitioned ``Window`` moves every row into one task. Here Spark's range partitioning
+puts the rows in order over many partitions, which are kept once by a checkpoint. Rows are
+numbered and totalled inside each partition, and the totals of all earlier partitions, one
+row per partition, are added. The same steps serve every size of input.
 """
 
 from __future__ import annotations
@@ -19,13 +13,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-BUCKET_COL = "_bucket"
-MAX_BUCKETS = 4096
-# Large inputs get about this many rows per bucket (one window task each).
-ROWS_PER_BUCKET = 1_000_000
-SAMPLES_PER_BUCKET = 20
-# Inputs up to this many rows are ordered in one bucket: no sampling pass is needed.
-SINGLE_BUCKET_ROWS = 200_000
+from lapsewatch.session import checkpoint_root
+
+PART = "_part"
 
 
 @dataclass(frozen=True)
@@ -44,107 +34,39 @@ def desc(c: Column | str) -> SortKey:
     return SortKey(F.col(c) if isinstance(c, str) else c, False)
 
 
-def _bucket_count(df: DataFrame, num_buckets: int | None) -> int:
-    """At least the requested (or shuffle-partition) count; grown from the row count later."""
-    if num_buckets:
-        return int(num_buckets)
-    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    return max(1, min(MAX_BUCKETS, parts))
-
-
-def _sort_cols(names: list[str], keys: list[SortKey]) -> list[Column]:
-    return [F.col(n).asc() if k.ascending else F.col(n).desc() for n, k in zip(names, keys)]
-
-
-def _boundaries(df: DataFrame, names: list[str], keys: list[SortKey], buckets: int) -> list[tuple]:
-    if buckets <= 1:
-        return []
-    if df.limit(SINGLE_BUCKET_ROWS + 1).count() <= SINGLE_BUCKET_ROWS:
-        return []
-    rows = df.count()
-    buckets = max(buckets, min(MAX_BUCKETS, -(-rows // ROWS_PER_BUCKET)))
-    wanted = buckets * SAMPLES_PER_BUCKET
-    fraction = min(1.0, 2.0 * wanted / max(rows, 1))
-    sample = (df.select(*names).sample(False, fraction, seed=20240607)
-              .orderBy(*_sort_cols(names, keys)).collect())
-    if not sample:
-        return []
-    # Evenly over the whole sample, so the last bucket is no larger than the others.
-    return list(dict.fromkeys(tuple(sample[i * len(sample) // buckets]) for i in range(1, buckets)))
-
-
-def _at_or_after(names: list[str], keys: list[SortKey], bound: tuple) -> Column:
-    """True when the row's key is at or after ``bound`` in the sort order."""
-    expr = None
-    for n, k, b in reversed(list(zip(names, keys, bound))):
-        c, lit = F.col(n), F.lit(b)
-        after = (c > lit) if k.ascending else (c < lit)
-        if expr is None:
-            expr = after | (c == lit)
-        else:
-            expr = after | ((c == lit) & expr)
-    return expr
-
-
-def _bucket_expr(names: list[str], keys: list[SortKey], cuts: list[tuple]) -> Column:
-    """Index of the bucket (number of boundaries at or before the key), as a balanced
-    tree of comparisons so each row makes about log2(buckets) of them."""
-    def build(lo: int, hi: int) -> Column:
-        # rows reaching here have a key at or after cuts[lo-1] and before cuts[hi]
-        if lo >= hi:
-            return F.lit(lo)
-        mid = (lo + hi) // 2
-        return F.when(_at_or_after(names, keys, cuts[mid]), build(mid + 1, hi)).otherwise(build(lo, mid))
-    return build(0, len(cuts))
-
-
 def running_totals(df: DataFrame, order: list[SortKey], sums: dict[str, Column] | None = None,
-                   row_number: str | None = "row_number", num_buckets: int | None = None) -> DataFrame:
+                   row_number: str | None = "row_number", partitions: int | None = None) -> DataFrame:
     """Add inclusive running totals over a total order.
 
     ``order`` must be a total order (end it with a unique key) for ranks to be
-    deterministic; keys must be non-null. ``sums`` maps output names to numeric
-    columns; each output is the sum of that column over all rows up to and including
-    the current one. ``row_number`` (1-based) is added unless it is None.
+    deterministic; a unique key also lets a value that many rows share spread over several
+    partitions. ``sums`` maps output names to numeric columns; each output is the sum of that
+    column over all rows up to and including the current one. ``row_number`` (1-based) is
+    added unless it is None. ``partitions`` defaults to the shuffle partitions.
     """
     sums = dict(sums or {})
     names = [f"_key{i}" for i in range(len(order))]
-    keyed = df.withColumns({n: k.col for n, k in zip(names, order)})
-    keyed = keyed.withColumns({f"_v_{k}": v for k, v in sums.items()})
-    cuts = _boundaries(keyed, names, order, _bucket_count(df, num_buckets))
-    sort_cols = _sort_cols(names, order)
-    if not cuts:
-        # Small input (at most SINGLE_BUCKET_ROWS rows): one ordered window, no offsets.
-        w_one = Window.orderBy(*sort_cols)
-        out_cols = {k: F.sum(F.col(f"_v_{k}")).over(w_one.rowsBetween(Window.unboundedPreceding, 0))
-                    for k in sums}
-        if row_number:
-            out_cols[row_number] = F.row_number().over(w_one).cast("bigint")
-        return keyed.withColumns(out_cols).drop(*names, *[f"_v_{k}" for k in sums])
-    bucketed = keyed.withColumn(BUCKET_COL, _bucket_expr(names, order, cuts))
-    w_rows = Window.partitionBy(BUCKET_COL).orderBy(*sort_cols)
-    w_run = w_rows.rowsBetween(Window.unboundedPreceding, 0)
-    local_cols = {f"_l_{k}": F.sum(F.col(f"_v_{k}")).over(w_run) for k in sums}
-    local_cols["_l_rows"] = F.row_number().over(w_rows)
-    local = bucketed.withColumns(local_cols)
-    per_bucket = bucketed.groupBy(BUCKET_COL).agg(
-        F.count(F.lit(1)).alias("_t_rows"),
-        *[F.sum(F.col(f"_v_{k}")).alias(f"_t_{k}") for k in sums])
-    w_before = Window.orderBy(BUCKET_COL).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_bucket.select(
-        BUCKET_COL,
-        F.coalesce(F.sum("_t_rows").over(w_before), F.lit(0)).alias("_o_rows"),
-        *[F.sum(F.col(f"_t_{k}")).over(w_before).alias(f"_o_{k}") for k in sums])
-    joined = local.join(F.broadcast(offsets), BUCKET_COL)
-    out_cols = {k: F.coalesce(F.col(f"_o_{k}"), F.lit(0)) + F.col(f"_l_{k}") for k in sums}
+    values = {f"_v_{k}": v for k, v in sums.items()}
+    keyed = df.withColumns({n: k.col for n, k in zip(names, order)} | values)
+    ordered = [F.col(n).asc() if k.ascending else F.col(n).desc() for n, k in zip(names, order)]
+    ranged = keyed.repartitionByRange(*([partitions] if partitions else []), *ordered)
+    checkpoint_root(df.sparkSession)
+    # The boundaries come from a sample, so the partition of each row is fixed here once.
+    ranged = ranged.withColumn(PART, F.spark_partition_id()).checkpoint()
+    within = Window.partitionBy(PART).orderBy(*ordered).rowsBetween(Window.unboundedPreceding, 0)
+    local = ranged.withColumns({f"_l_{k}": F.sum(f"_v_{k}").over(within) for k in sums} | {"_l_rows": F.count("*").over(within)})
+    # One row per partition.
+    earlier = Window.orderBy(PART).rowsBetween(Window.unboundedPreceding, -1)
+    totals = ranged.groupBy(PART).agg(F.count("*").alias("_t_rows"), *[F.sum(f"_v_{k}").alias(f"_t_{k}") for k in sums])
+    offsets = totals.select(PART, *[F.sum(f"_t_{k}").over(earlier).alias(f"_o_{k}") for k in [*sums, "rows"]])
+    joined = local.join(F.broadcast(offsets), PART)
+    out = {k: F.coalesce(F.col(f"_o_{k}"), F.lit(0)) + F.col(f"_l_{k}") for k in sums}
     if row_number:
-        out_cols[row_number] = F.col("_o_rows") + F.col("_l_rows")
-    drop = [BUCKET_COL, "_l_rows", "_o_rows", *names, *[f"_v_{k}" for k in sums],
-            *[f"_l_{k}" for k in sums], *[f"_o_{k}" for k in sums]]
-    return joined.withColumns(out_cols).drop(*drop)
+        out[row_number] = F.coalesce("_o_rows", F.lit(0)) + F.col("_l_rows")
+    scratch = [PART, *names, *values, *[f"_{side}_{k}" for side in "lo" for k in [*sums, "rows"]]]
+    return joined.withColumns(out).drop(*scratch)
 
 
-def global_rank(df: DataFrame, order: list[SortKey], name: str = "rank",
-                num_buckets: int | None = None) -> DataFrame:
+def global_rank(df: DataFrame, order: list[SortKey], name: str = "rank", partitions: int | None = None) -> DataFrame:
     """1-based position of each row in a total order (a distributed ``row_number``)."""
-    return running_totals(df, order, None, row_number=name, num_buckets=num_buckets)
+    return running_totals(df, order, None, row_number=name, partitions=partitions)

@@ -20,7 +20,7 @@ _N = "_q_count"
 
 def grouped_exact_quantiles(df: DataFrame, group_cols: list[str], value_col: str,
                             probs: dict[str, float], count_alias: str | None = None,
-                            num_buckets: int | None = None) -> DataFrame:
+                            partitions: int | None = None) -> DataFrame:
     """Per group, the exact quantile at position p(n-1) of the sorted non-null values,
     linear between the two neighbouring order statistics. Null when a group has no value.
 
@@ -32,7 +32,7 @@ def grouped_exact_quantiles(df: DataFrame, group_cols: list[str], value_col: str
                .groupBy(*groups, F.col(value_col).cast("double").alias(_V))
                .agg(F.count(F.lit(1)).alias(_N)))
     ranked = running_totals(counted, [*[asc(g) for g in groups], asc(_V)],
-                            {"_q_cum": F.col(_N)}, row_number=None, num_buckets=num_buckets)
+                            {"_q_cum": F.col(_N)}, row_number=None, partitions=partitions)
     ranked = ranked.withColumn("_q_start", F.col("_q_cum") - F.col(_N))
     if group_cols:
         group_stats = ranked.groupBy(*group_cols).agg(

@@ -1,47 +1,42 @@
 from pyspark.sql import functions as F
 
-from lapsewatch.operators import ordering
+from lapsewatch.operators import splits
 from lapsewatch.operators.ordering import asc, desc, global_rank, running_totals
 from lapsewatch.operators.quantiles import exact_quantiles, grouped_exact_quantiles, approx_quantiles
 
 
-def _force_buckets(monkeypatch):
-    monkeypatch.setattr(ordering, "SINGLE_BUCKET_ROWS", 10)
-
-
-def test_running_totals_across_buckets(spark, monkeypatch):
-    _force_buckets(monkeypatch)
+def test_running_totals_across_buckets(spark):
     # A hot value (a third of the rows share v = 0) must still be ordered by the tie-breaker.
     df = spark.range(0, 3000).select(F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") * 7919 % 1000)
                                      .cast("double").alias("v"), F.col("id"), F.lit(1).alias("one"))
     out = running_totals(df.repartition(5), [asc("v"), asc("id")], {"cum": F.col("one")},
-                         num_buckets=6).collect()
+                         partitions=6).collect()
     ordered = sorted(out, key=lambda r: (r.v, r.id))
     assert [r.row_number for r in ordered] == list(range(1, 3001))
     assert [r.cum for r in ordered] == list(range(1, 3001))
 
 
-def test_global_rank_descending_is_partition_independent(spark, monkeypatch):
-    _force_buckets(monkeypatch)
+def test_global_rank_descending_is_partition_independent(spark):
     df = spark.range(0, 500).select((F.col("id") % 17).alias("s"), F.col("id").cast("string").alias("k"))
-    a = {r.k: r.rank for r in global_rank(df.repartition(3), [desc("s"), asc("k")], num_buckets=4).collect()}
-    b = {r.k: r.rank for r in global_rank(df.repartition(7), [desc("s"), asc("k")], num_buckets=5).collect()}
+    a = {r.k: r.rank for r in global_rank(df.repartition(3), [desc("s"), asc("k")], partitions=4).collect()}
+    b = {r.k: r.rank for r in global_rank(df.repartition(7), [desc("s"), asc("k")], partitions=5).collect()}
     assert a == b
     expected = sorted(df.collect(), key=lambda r: (-r.s, r.k))
     assert [a[r.k] for r in expected] == list(range(1, 501))
 
 
-def test_buckets_are_even(spark, monkeypatch):
-    _force_buckets(monkeypatch)
-    df = spark.range(200_000).select(F.col("id").alias("k"))
-    cuts = ordering._boundaries(df, ["k"], [asc("k")], 400)
-    sizes = sorted(r["count"] for r in df.groupBy(ordering._bucket_expr(["k"], [asc("k")], cuts)).count().collect())
-    assert len(sizes) == 400 and sizes[-1] <= 2.5 * sizes[200]
+def test_splits_take_the_smallest_hashes_of_each_class(spark):
+    df = spark.range(5_003).select("id", F.when(F.col("id") % 11 == 0, 1).when(F.col("id") % 500 != 3, 0).alias("y"))
+    got = splits.stratified_split(df, "id", "y", 0.2, seed=5)
+    rows = got.withColumn("h", F.xxhash64(F.lit(5), F.col("id"))).collect()
+    by_class = {c: sorted((r.h, r.side) for r in rows if r.y == c) for c in (0, 1, None)}
+    sizes = {c: sum(s == "test" for _, s in own) for c, own in by_class.items()}
+    assert sum(sizes.values()) == 1001 and all(abs(sizes[c] - 0.2 * len(by_class[c])) <= 1 for c in sizes)
+    assert all([s for _, s in own] == ["test"] * sizes[c] + ["train"] * (len(own) - sizes[c]) for c, own in by_class.items())
 
 
-def test_exact_quantiles_match_interpolation(spark, monkeypatch):
+def test_exact_quantiles_match_interpolation(spark):
     import numpy as np
-    _force_buckets(monkeypatch)
     rng = np.random.default_rng(3)
     vals = list(rng.normal(size=997)) + [None] * 5
     df = spark.createDataFrame([(float(v) if v is not None else None, i % 3) for i, v in enumerate(vals)],
@@ -82,12 +77,6 @@ def test_running_totals_property(spark, rows):
     for pos, (i, k, w) in enumerate(sorted(data, key=lambda t: (-t[1], t[0])), start=1):
         total += w
         expected[i] = (pos, total)
-    saved = ordering.SINGLE_BUCKET_ROWS
-    try:
-        for small in (saved, 5):  # one ordered window, then sampled buckets
-            ordering.SINGLE_BUCKET_ROWS = small
-            out = {r.i: (r.row_number, r.cum) for r in
-                   running_totals(df, [desc("k"), asc("i")], {"cum": F.col("w")}, num_buckets=3).collect()}
-            assert out == expected
-    finally:
-        ordering.SINGLE_BUCKET_ROWS = saved
+    out = {r.i: (r.row_number, r.cum) for r in
+           running_totals(df, [desc("k"), asc("i")], {"cum": F.col("w")}, partitions=3).collect()}
+    assert out == expected
