@@ -77,10 +77,10 @@ def _prep_stages(features: list[str]) -> list:
     return [prep, assemble]
 
 
-def _stable_layout(df: DataFrame, partitions: int | None) -> DataFrame:
+def _stable_layout(df: DataFrame, partitions: int | None, order: list[str]) -> DataFrame:
     if partitions is None:
         partitions = max(1, math.ceil(df.count() / ROWS_PER_TRAINING_PARTITION))
-    return df.repartition(partitions, KEY).sortWithinPartitions(KEY)
+    return df.repartition(partitions, KEY).sortWithinPartitions(KEY, *order)
 
 
 def train_repeat_model(train: DataFrame, features: list[str], label: str = "repeat_purchase",
@@ -94,7 +94,7 @@ def train_repeat_model(train: DataFrame, features: list[str], label: str = "repe
                         cacheNodeIds=False, checkpointInterval=10)
     if weight_col:
         gbt.setWeightCol(weight_col)
-    data = _stable_layout(train.withColumn("_label", F.col(label).cast("double")), partitions)
+    data = _stable_layout(train.withColumn("_label", F.col(label).cast("double")), partitions, [*features, "_label"])
     return Pipeline(stages=[*_prep_stages(features), gbt]).fit(data)
 
 
@@ -106,7 +106,7 @@ def train_clv_model(train: DataFrame, features: list[str], target: str = "log_ta
     gbt = GBTRegressor(featuresCol=FEATURES_VECTOR, labelCol=target, lossType="squared",
                        maxIter=max_iter, maxDepth=max_depth, stepSize=step_size, seed=seed,
                        maxBins=max_bins, cacheNodeIds=False, checkpointInterval=10)
-    data = _stable_layout(train, partitions)
+    data = _stable_layout(train, partitions, [*features, target])
     return Pipeline(stages=[*_prep_stages(features), gbt]).fit(data)
 
 

@@ -68,6 +68,27 @@ def repeat_explanations(spark: SparkSession, data_dir: str, trees: int = TREES)
     return wide.select(KEY, "churn_reason", "base_value", "log_odds")
 
 
+def explain_requested(spark: SparkSession, data_dir: str, ids: DataFrame, trees: int = TREES) -> DataFrame:
+    """Why the trained classifier scores the requested persons as it does, strongest feature first.
+
+    ``ids`` holds the wanted ids in its first column; an id asked for twice counts once. A known person gives a row
+    per feature, an unknown id one row with ``found`` false.
+    """
+    wanted = ids.select(F.col(ids.columns[0]).alias(KEY)).distinct()
+    scores = scored_customers(spark, data_dir, trees).select(KEY, "repeat_purchase_proba")
+    known = shap_wide(spark, data_dir, trees).join(scores, KEY).select(
+        KEY, "repeat_purchase_proba", explain.attribution_array(REPEAT_MODEL_FEATURES).alias("reasons"))
+    rows = wanted.join(known, KEY, "left").select(KEY, "repeat_purchase_proba", F.posexplode_outer("reasons").alias("at", "r"))
+    return rows.select(KEY, F.col("r").isNotNull().alias("found"), (F.col("at") + 1).cast("int").alias("rank"),
+                       "r.feature", "r.value", "r.shap_value", "repeat_purchase_proba")
+
+
+def requested_explanations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Explanations requested for every person id in the customer table plus one unknown id."""
+    unknown = spark.createDataFrame([("no-such-person",)], f"{KEY} string")
+    return explain_requested(spark, data_dir, read_table(spark, data_dir, "shoppers").select(KEY).unionByName(unknown))
+
+
 def run_repeat_explanations_job(spark: SparkSession, data_dir: str, out_path: str,
                                  trees: int = TREES) -> dict:
     """Write the explanation table and report mean absolute attribution per feature."""

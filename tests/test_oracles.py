@@ -2,8 +2,10 @@
 
 import pytest
 
+from lapsewatch.plans import category_jobs as catj
 from lapsewatch.plans import cohort_jobs as cj
 from lapsewatch.plans import feature_jobs as fj
+from lapsewatch.plans import forecast_jobs as fcj
 from lapsewatch.plans import model_jobs as mj
 from lapsewatch.plans import order_jobs as oj
 from lapsewatch.plans import profile_jobs as pj
@@ -29,6 +31,7 @@ CASES = [
     (fj.model_feature_matrix, fj.MODEL_FEATURE_MATRIX_SQL), (mj.class_weights, mj.CLASS_WEIGHTS_SQL),
     (sj.streaming_status_counts, sj.STREAMING_STATUS_COUNTS_SQL),
     (cj.monthly_cohort_retention, cj.MONTHLY_COHORT_RETENTION_SQL),
+    (fcj.forecast_training_set, fcj.FORECAST_TRAINING_SET_SQL), (catj.category_repeat_rates, catj.CATEGORY_REPEAT_RATES_SQL),
 ]
 
 
