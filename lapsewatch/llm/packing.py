@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 import zlib
 from collections.abc import Iterator
 
@@ -14,6 +15,9 @@ from pyspark.sql import types as T
 
 #: How the vocabulary's byte-level BPE splits a text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: The vocabulary's one special token.
+END_OF_TEXT = "<|endoftext|>"
+LONGEST_SPACE = 100_000
 PIECE_COLUMNS = ("start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "sequence_tokens")
 
 
@@ -26,6 +30,18 @@ def load_encoder(folder: str):
     return tiktoken.Encoding("byte_bpe_50k", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
+def load_tokenizer(folder: str):
+    """The same vocabulary in the library that defines its ids: slower, but it takes any text."""
+    import tokenizers
+
+    return tokenizers.Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
+
+
+def needs_tokenizer(text: str) -> bool:
+    """Whether the fast encoder cannot encode ``text``: it holds a special token, or a run of white space too long for it."""
+    return END_OF_TEXT in text or (len(text) > LONGEST_SPACE and re.search(rf"\s{{{LONGEST_SPACE}}}", text) is not None)
+
+
 def balance(lengths: np.ndarray, capacity: int, quadratic: float = 1.0) -> list[tuple[int, int, int, int, int]]:
     """Assign documents to the fewest sequences: (document, start, length, sequence, offset) per piece.
 
@@ -84,10 +100,16 @@ def pack(docs: DataFrame, tokenizer_dir: str, capacity: int = 1024, end_id: int
         from pyspark import TaskContext
 
         encoder, following = load_encoder(tokenizer_dir), TaskContext.get().partitionId() << 33
+        tokenizer = None
         ids, tokens, held = [], [], 0
         for batch in batches:
             for doc_id, text in zip(batch.column("doc_id"), batch.column("text")):
-                own = np.array([*encoder.encode_ordinary(text.as_py() or ""), end_id], "<u4")
+                text = text.as_py() or ""
+                if needs_tokenizer(text):
+                    tokenizer = tokenizer or load_tokenizer(tokenizer_dir)
+                    own = np.array([*tokenizer.encode(text, add_special_tokens=False).ids, end_id], "<u4")
+                else:
+                    own = np.array([*encoder.encode_ordinary(text), end_id], "<u4")
                 ids.append(doc_id)
                 tokens.append(own)
                 held += len(own)

@@ -169,14 +169,14 @@ def train(docs: DataFrame, labels: DataFrame, per_class: int = 4000) -> Additive
     return fit(np.array([r[2] for r in rows]).reshape(len(rows), len(FEATURES)), np.array([r[1] for r in rows], float))
 
 
-def score(docs: DataFrame, model: AdditiveModel, keep: list[str] = ()) -> DataFrame:
-    """Every row's ``doc_id`` and the chance ``score`` that its text is good; a null text counts as empty.
+def score(docs: DataFrame, model: AdditiveModel, keep: list[str] = (), out: str = "score") -> DataFrame:
+    """Every row's ``doc_id`` and the chance ``out`` that its text is good; a null text counts as empty.
 
-    ``keep`` names further columns to carry along.
+    ``keep`` names further columns to carry along; ``out`` must be none of them.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     extra = ["doc_id", *(c for c in keep if c != "doc_id")]
-    schema = T.StructType([*(docs.schema[c] for c in extra), T.StructField("score", T.DoubleType())])
+    schema = T.StructType([*(docs.schema[c] for c in extra), T.StructField(out, T.DoubleType())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
