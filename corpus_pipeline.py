@@ -13,7 +13,8 @@ from lapsewatch.llm.storage import keep, read_table
 def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose quality score is 0.5 or more, by a model of the labelled ones."""
     model = quality.train(docs, read_table(spark, sf_dir, "labels"))
-    return quality.score(docs, model, keep=docs.columns).where("score >= 0.5").select(*docs.columns)
+    scored = quality.score(docs, model, keep=docs.columns, out="_chance_good")
+    return scored.where("_chance_good >= 0.5").select(*docs.columns)
 
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
