@@ -1,6 +1 @@
 """Preparation of large text corpora for language-model training."""
-
-from lapsewatch.session import ship_package
-
-# Executors need not have the package installed.
-ship_package()

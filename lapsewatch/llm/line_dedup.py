@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lapsewatch.llm.storage import keep
+from lapsewatch.llm.storage import keep, passing_tables
 from lapsewatch.llm.words import SPACED, hash_words, text_chunks
 
 _LINE = np.arange(256, dtype=np.uint8)
@@ -83,7 +83,8 @@ def repeated_runs(docs: DataFrame, min_words: int = 50) -> DataFrame:
         runs = asked.withColumn("tail", F.col("pos") + F.col("length") - step).join(tail, ["doc_id", "tail"])
         runs = keep(runs.select("doc_id", "pos", "length", "rank", "last"), "runs")
         interval = ["length", "rank", "last"]
-        first = runs.groupBy(*interval).agg(F.min(F.struct("doc_id", "pos")).alias("first"), F.count("*").alias("n")).where("n > 1")
+        # Written first, so that Spark can broadcast it, or else split the rows of a very common run.
+        first = keep(runs.groupBy(*interval).agg(F.min(F.struct("doc_id", "pos")).alias("first"), F.count("*").alias("n")).where("n > 1"), "firsts")
         found.append(runs.join(first, interval).where(F.struct("doc_id", "pos") > F.col("first")).select("doc_id", "pos", "length"))
         if 2 * step <= longest:
             after = at.select("doc_id", (F.col("pos") - step).alias("pos"), F.col("rank").alias("following"))
@@ -111,18 +112,34 @@ def _without(text: str | None, runs: list | None) -> str | None:
     return "\n".join(kept)
 
 
+def _merged(runs):
+    """Overlapping and adjacent runs (``pos``, ``length``) of a sorted array as one."""
+    def add(done, run):
+        last = F.element_at(done, -1)
+        end = last["pos"] + last["length"]
+        longer = F.struct(last["pos"].alias("pos"), (F.greatest(end, run["pos"] + run["length"]) - last["pos"]).alias("length"))
+        return F.when((F.size(done) > 0) & (run["pos"] <= end), F.concat(F.slice(done, 1, F.size(done) - 1), F.array(longer))).otherwise(
+            F.concat(done, F.array(run)))
+
+    return F.aggregate(F.slice(runs, 2, F.greatest(F.size(runs) - 1, F.lit(0))), F.slice(runs, 1, 1), add)
+
+
 def drop_repeated_lines(docs: DataFrame, min_words: int = 50) -> DataFrame:
     """``docs`` without later copies of runs of lines that have ``min_words`` words or more.
 
     Other texts stay as they are, null and empty ones included. A document that loses all its words
     goes. Rows with the same ``doc_id`` count as one document. ``n_chars`` follows the new text.
     """
-    runs = repeated_runs(docs, min_words).groupBy("doc_id").agg(F.collect_set(F.struct("pos", "length")).alias("cut"))
-    cut = F.udf(_without, "string")
+    with passing_tables(docs.sparkSession):
+        runs = repeated_runs(docs, min_words).groupBy("doc_id").agg(F.sort_array(F.collect_set(F.struct("pos", "length"))).alias("cut"))
+        runs = keep(runs.select(F.col("doc_id").alias("id"), _merged(F.col("cut")).alias("cut")), "repeated_runs", lasting=True)
+        ids = keep(runs.select("id"), "changed", lasting=True)
+    # Only texts with something to cut are moved and go to Python.
     own = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("own"), F.col("doc_id").alias("id"))
-    # Only texts with something to cut go to Python.
-    text = F.coalesce(cut(F.when(F.col("cut").isNotNull(), F.col("own.text")), "cut"), "own.text")
-    out = own.join(runs.withColumnRenamed("doc_id", "id"), "id", "left").withColumn("new", text)
-    out = out.where(F.col("cut").isNull() | F.col("new").rlike(r"\S"))
-    return out.select(*(F.col("new").alias(c) if c == "text" else F.length("new").cast(docs.schema[c].dataType).alias(c)
-                        if c == "n_chars" else F.col(f"own.`{c}`").alias(c) for c in docs.columns))
+    cut = own.join(ids, "id", "left_semi").join(runs, "id").withColumn("new", F.udf(_without, "string")("own.text", "cut")).where(
+        F.col("new").isNull() | F.col("new").rlike(r"\S"))
+    changed = cut.select(*(F.col("new").alias(c) if c == "text" else F.length("new").cast(docs.schema[c].dataType).alias(c)
+                           if c == "n_chars" else F.col(f"own.`{c}`").alias(c) for c in docs.columns))
+    rest = own.join(ids, "id", "left_anti").select(*(
+        F.length("own.text").cast(docs.schema[c].dataType).alias(c) if c == "n_chars" else F.col(f"own.`{c}`").alias(c) for c in docs.columns))
+    return rest.unionByName(changed)

@@ -106,7 +106,8 @@ def linked_groups(docs: DataFrame, buckets: DataFrame, size: int, percent: int)
     shingles) and ``head`` (``node`` and ``n`` of one member, the same for the whole bucket). All members
     are compared with the head first, then with those of other groups that they may be linked with.
     """
-    involved = buckets.select(F.col("node").alias("doc_id")).distinct()
+    # A list of ids alone, written first, is small enough to leave the texts where they are.
+    involved = keep(buckets.select(F.col("node").alias("doc_id")).distinct(), "involved")
     sets = keep(_full_sets(docs.select("doc_id", "text").join(involved, "doc_id", "left_semi"), size).dropDuplicates(["doc_id"]), "sets")
     pairs = buckets.where("node != head.node").where(f"100 * least(n, head.n) >= {percent} * greatest(n, head.n)").select(
         F.col("node").alias("a"), F.col("head.node").alias("b")).distinct()
