@@ -14,7 +14,20 @@ from lapsewatch.session import checkpoint_root, storage, work_path
 _passing: ContextVar[list[str] | None] = ContextVar("passing", default=None)
 
 
+#: Texts are long, so batches that go to Python hold fewer rows than Spark's usual 10,000.
+TEXTS_PER_BATCH = 1000
+_BATCH_CONF = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+
+def _limit_batches(spark: SparkSession) -> None:
+    """Lower the session's batch size to ``TEXTS_PER_BATCH`` if it is unlimited or higher."""
+    rows = int(spark.conf.get(_BATCH_CONF))
+    if rows <= 0 or rows > TEXTS_PER_BATCH:
+        spark.conf.set(_BATCH_CONF, str(TEXTS_PER_BATCH))
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    _limit_batches(spark)
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
@@ -38,6 +51,7 @@ def keep(df: DataFrame, name: str, lasting: bool = False) -> DataFrame:
     """
     spark = df.sparkSession
     checkpoint_root(spark)
+    _limit_batches(spark)
     path = work_path(spark, name)
     if not lasting and _passing.get() is not None:
         _passing.get().append(path)
