@@ -99,6 +99,21 @@ def test_shards_are_even_and_keep_equal_texts_together(spark, docs):
     assert shard[0] == shard[2] and shard[6] == shard[7]
     same = spark.range(50).selectExpr("id doc_id", "if(id < 30, 'same', cast(id as string)) text")
     assert sharding.shard_documents(same, 4).groupBy("shard").count().toPandas()["count"].between(12, 13).all()
+    assert sharding.shard_documents(docs.limit(0), 4).count() == 0
+
+
+def test_shards_draw_texts_with_shared_lines_together(spark):
+    shared = "case when id < 1200 then concat('a line that six documents share ', repeat('x', 60), id div 6, '\n', id) else concat('alone ', id) end text"
+    table = spark.range(2000).selectExpr("id doc_id", shared)
+
+    def cut(rounds: int) -> int:
+        placed = sharding.shard_documents(table, 4, rounds=rounds).toPandas()
+        assert (placed.groupby("shard").size() == 500).all() and placed.doc_id.nunique() == 2000
+        linked = placed[placed.doc_id < 1200]
+        most = linked.groupby([linked.doc_id // 6, "shard"]).size().groupby(level=0).max()
+        return 1200 - int(most.sum())
+
+    assert cut(6) < cut(0) / 5
 
 
 def test_shards_split_only_the_text_that_none_can_hold(spark):
