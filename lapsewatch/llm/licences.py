@@ -10,23 +10,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lapsewatch.llm.licence_notices import LICENCES, PART_OF, SIGNS, Licence
 from lapsewatch.llm.storage import keep
 from lapsewatch.llm.words import ALPHANUMERIC, hash_words, text_chunks
 
-#: Short notices as projects write them, by SPDX identifier.
-NOTICES = {
-    "Apache-2.0": ("Licensed under the Apache License, Version 2.0.",
-                   "Licensed under the Apache License, Version 2.0 (the License); you may not use this file except in compliance with the License."),
-    "MIT": ("Released under the MIT License.", "This project is licensed under the terms of the MIT license.",
-            "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"),
-    "GPL-3.0": ("This work is licensed under the GNU General Public License, version 3.",
-                "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License"),
-    "BSD-3-Clause": ("Use of this source code is governed by a BSD-style license.",
-                     "Redistribution and use in source and binary forms, with or without modification, are permitted"),
-    "CC-BY-4.0": ("Licensed under CC BY 4.0.", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
-    "CC-BY-NC-4.0": ("Licensed under CC BY-NC 4.0.",
-                     "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."),
-}
+#: Passages compared at once, so that a text of many short lines needs no more memory than others.
+BLOCK = 4096
 
 
 def _words(text: str) -> np.ndarray:
@@ -35,59 +24,109 @@ def _words(text: str) -> np.ndarray:
 
 
 class NoticeIndex:
-    """TF-IDF vectors of the notices over the words that occur in them."""
-
-    def __init__(self, notices: dict[str, tuple[str, ...]]):
-        self.names = [name for name, texts in notices.items() for _ in texts]
-        bags = [_words(t) for texts in notices.values() for t in texts]
-        self.vocabulary = np.unique(np.concatenate(bags))
-        counts = np.stack([np.bincount(np.searchsorted(self.vocabulary, b), minlength=len(self.vocabulary)) for b in bags])
-        self.idf = np.log((1 + len(bags)) / (1 + (counts > 0).sum(0))) + 1
-        self.rare = np.log(1 + len(bags)) + 1
-        vectors = counts * self.idf
+    """TF-IDF vectors of the notices of ``licences`` over the words that occur in them."""
+
+    def __init__(self, licences: dict[str, Licence]):
+        self.names = list(licences)
+        notices = [(k, text) for k, own in enumerate(licences.values())
+                   for text in (*own.notices, f"SPDX-License-Identifier: {self.names[k]}")]
+        self.licence = np.array([k for k, _ in notices])
+        bags = [_words(text) for _, text in notices]
+        tests = [_words(" ".join(group)) for own in licences.values() for group in (*own.needs, own.bars) if group]
+        self.vocabulary = np.unique(np.concatenate([*bags, *tests, _words(" ".join(SIGNS))]))
+        self.counts = np.stack([np.bincount(self.places(bag), minlength=len(self.vocabulary)) for bag in bags])
+        self.needs = [[self.places(_words(" ".join(group))) for group in own.needs] for own in licences.values()]
+        self.bars = [self.places(_words(" ".join(own.bars))) if own.bars else [] for own in licences.values()]
+        self.signs = np.isin(self.vocabulary, _words(" ".join(SIGNS)))
+        self.weigh(0, {})
+
+    def places(self, words: np.ndarray) -> np.ndarray:
+        """Position of each word in the vocabulary; of no meaning for words that are not in it."""
+        return np.minimum(np.searchsorted(self.vocabulary, words), len(self.vocabulary) - 1)
+
+    def weigh(self, texts: int, found: dict[int, int]) -> None:
+        """Weigh the words by the number of ``texts`` and of those in which each is ``found``."""
+        seen = np.array([found.get(k, 0) for k in range(len(self.vocabulary))])
+        self.idf = np.log((1 + texts) / (1 + seen)) + 1
+        # Words that no notice has weigh as much as the middle one of those that some have.
+        self.other = float(np.median(self.idf))
+        vectors = self.counts * self.idf
         self.vectors = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
-    def lines(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Text, best notice and cosine of every line with at least two words of the notices."""
+    def best(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """Highest cosine of any line or paragraph of each text (rows) with any notice of each licence (columns)."""
+        best = np.zeros((len(bounds) - 1, len(self.names)))
         words, first, start = hash_words(data, bounds, ALPHANUMERIC)
         if not len(words):
-            return np.zeros(0, int), np.zeros(0, int), np.zeros(0)
+            return best
         text = np.repeat(np.arange(len(bounds) - 1), np.diff(first))
-        line = np.cumsum(data == 10)[start] + text
-        line = np.cumsum(np.concatenate([[0], np.diff(line) > 0]))
-        at = np.minimum(np.searchsorted(self.vocabulary, words), len(self.vocabulary) - 1)
+        steps = np.diff(np.cumsum(data == 10)[start])
+        at = self.places(words)
         known = self.vocabulary[at] == words
-        some = np.flatnonzero(np.bincount(line, known) >= 2)
-        place = np.full(line[-1] + 1, -1)
-        place[some] = np.arange(len(some))
-        row = place[line]
-        counts = np.zeros((len(some), len(self.vocabulary)))
-        np.add.at(counts, (row[known & (row >= 0)], at[known & (row >= 0)]), 1)
-        # Each further word counts as a word of its own that no notice has.
-        other = np.bincount(row[~known & (row >= 0)], minlength=len(some)) * self.rare**2
-        vectors = counts * self.idf
-        cosine = vectors @ self.vectors.T / np.sqrt((vectors**2).sum(1) + other)[:, None] if len(some) else np.zeros((0, 1))
-        return text[np.searchsorted(line, some)], cosine.argmax(1), cosine.max(1, initial=0)
-
-
-def own_licences(files: DataFrame, least: float = 0.7, notices: dict[str, tuple[str, ...]] = NOTICES) -> DataFrame:
-    """``path``, the ``licence`` that a line of ``text`` states most clearly, and its ``cosine``; null below ``least``.
-
-    Every line of the text is compared. A null or empty text states none.
+        for gap in (1, 2):
+            # A paragraph ends where a line has no word.
+            passage = np.concatenate([[0], np.cumsum((steps >= gap) | (np.diff(text) > 0))])
+            signed = np.flatnonzero((np.bincount(passage, known) >= 2) & (np.bincount(passage, known & self.signs[at]) > 0))
+            for low in range(0, len(signed), BLOCK):
+                some = signed[low:low + BLOCK]
+                mine = np.flatnonzero(np.isin(passage, some))
+                row, own = np.searchsorted(some, passage[mine]), known[mine]
+                counts = np.zeros((len(some), len(self.vocabulary)))
+                np.add.at(counts, (row[own], at[mine][own]), 1)
+                rest = np.bincount(row[~own], minlength=len(some)) * self.other**2
+                vectors = counts * self.idf
+                cosine = vectors @ self.vectors.T / np.sqrt((vectors**2).sum(1) + rest)[:, None]
+                to = text[np.searchsorted(passage, some)]
+                for k in range(len(self.names)):
+                    fits = ~counts[:, self.bars[k]].any(1) if len(self.bars[k]) else np.ones(len(some), bool)
+                    for group in self.needs[k]:
+                        fits &= counts[:, group].any(1)
+                    np.maximum.at(best[:, k], to[fits], cosine[fits][:, self.licence == k].max(1, initial=0))
+        return best
+
+
+def _weighed_index(files: DataFrame, licences: dict[str, Licence]) -> NoticeIndex:
+    """The notices, their words weighed by the number of ``files`` that have them. One number a word reaches the driver."""
+    index = NoticeIndex(licences)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found, texts = np.zeros(len(index.vocabulary), np.int64), 0
+        for batch in batches:
+            texts += len(batch)
+            for _, data, bounds in text_chunks(batch.column("text")):
+                words, first, _ = hash_words(data, bounds, ALPHANUMERIC)
+                at = index.places(words)
+                known = index.vocabulary[at] == words
+                text = np.repeat(np.arange(len(bounds) - 1), np.diff(first))
+                found += np.bincount(np.unique(text[known] * len(found) + at[known]) % len(found), minlength=len(found))
+        yield pa.RecordBatch.from_arrays([pa.array(range(-1, len(found)), pa.int32()), pa.array([texts, *found], pa.int64())], ["word", "files"])
+
+    sums = {r.word: r.files for r in files.select("text").mapInArrow(count, "word int, files long").groupBy("word").agg(F.sum("files").alias("files")).collect()}
+    index.weigh(sums.pop(-1, 0), sums)
+    return index
+
+
+def own_licences(files: DataFrame, least: float = 0.7, licences: dict[str, Licence] = LICENCES) -> DataFrame:
+    """``path``, the ``licence`` that ``text`` states most clearly, and its ``cosine``; null below ``least``.
+
+    Every line and every paragraph of the text is compared with the notices of each licence, words weighed by
+    how few of the ``files`` have them. Of equal cosines the licence listed first counts. A null or empty text
+    states none; repeated rows stay, and other columns are ignored.
     """
     schema = T.StructType([files.schema["path"], T.StructField("licence", T.StringType()), T.StructField("cosine", T.DoubleType())])
-    index = NoticeIndex(notices)
+    index = _weighed_index(files, licences)
+    part_of = [(index.names.index(a), index.names.index(b)) for a, b in PART_OF.items() if a in licences and b in licences]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            names, scores = np.full(len(batch), None, object), np.zeros(len(batch))
+            names, scores = np.full(len(batch), None, object), np.full(len(batch), np.nan)
             for row, data, bounds in text_chunks(batch.column("text")):
-                text, notice, cosine = index.lines(data, bounds)
-                for k in np.flatnonzero(cosine >= least):
-                    if cosine[k] > scores[row + text[k]]:
-                        names[row + text[k]], scores[row + text[k]] = index.names[notice[k]], cosine[k]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("path"), pa.array(names, pa.string()), pa.array(np.where(scores, np.minimum(scores, 1), np.nan), from_pandas=True)], schema.names)
+                best = index.best(data, bounds)
+                for inner, outer in part_of:
+                    best[best[:, outer] >= least, inner] = 0
+                for k in np.flatnonzero(best.max(1) >= least):
+                    names[row + k], scores[row + k] = index.names[best[k].argmax()], min(best[k].max(), 1.0)
+            yield pa.RecordBatch.from_arrays([batch.column("path"), pa.array(names, pa.string()), pa.array(scores, from_pandas=True)], schema.names)
 
     return files.select("path", "text").mapInArrow(run, schema)
 

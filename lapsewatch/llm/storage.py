@@ -9,7 +9,7 @@ from contextvars import ContextVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapsewatch.session import checkpoint_root, storage, work_path
+from lapsewatch.session import checkpoint_root, ship_package, storage, work_path
 
 _passing: ContextVar[list[str] | None] = ContextVar("passing", default=None)
 
@@ -19,15 +19,16 @@ TEXTS_PER_BATCH = 1000
 _BATCH_CONF = "spark.sql.execution.arrow.maxRecordsPerBatch"
 
 
-def _limit_batches(spark: SparkSession) -> None:
-    """Lower the session's batch size to ``TEXTS_PER_BATCH`` if it is unlimited or higher."""
+def _prepare_tasks(spark: SparkSession) -> None:
+    """Send package code with Python tasks, and batches of ``TEXTS_PER_BATCH`` rows at most."""
+    ship_package()
     rows = int(spark.conf.get(_BATCH_CONF))
     if rows <= 0 or rows > TEXTS_PER_BATCH:
         spark.conf.set(_BATCH_CONF, str(TEXTS_PER_BATCH))
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    _limit_batches(spark)
+    _prepare_tasks(spark)
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
@@ -51,7 +52,7 @@ def keep(df: DataFrame, name: str, lasting: bool = False) -> DataFrame:
     """
     spark = df.sparkSession
     checkpoint_root(spark)
-    _limit_batches(spark)
+    _prepare_tasks(spark)
     path = work_path(spark, name)
     if not lasting and _passing.get() is not None:
         _passing.get().append(path)

@@ -167,3 +167,31 @@ def test_licences_are_inherited_from_the_nearest_directory(spark):
     got = {r.path: (r.licence, r.origin) for r in licences.file_licences(files).collect()}
     assert got == {"LICENSE": ("MIT", "own"), "a/x.py": ("MIT", ""), "a/b/COPYING": ("Apache-2.0", "own"),
                    "a/b/c/y.py": ("Apache-2.0", "a/b"), "a/b/z.py": ("CC-BY-NC-4.0", "own"), None: (None, None)}
+
+
+def test_licence_variants_get_their_own_names(spark):
+    gnu = "This {0} is free software: you can redistribute it and/or modify\n# it under the terms of the GNU {1} as published by\n# the Free Software Foundation, either version {2} of the License, or\n# (at your option) any later version."
+    redistribution = "Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that the following conditions\nare met:\n\n1. Keep this.\n\n"
+    stated = {
+        "LGPL-3.0": "#!/bin/sh\n#\n# " + gnu.format("program", "Lesser General Public License", 3) + "\n#\n\necho done",
+        "LGPL-2.1": gnu.format("library", "Lesser General Public License", "2.1"),
+        "AGPL-3.0": gnu.format("program", "Affero General Public License", 3),
+        "GPL-3.0": gnu.format("program", "General Public License", 3),
+        "GPL-2.0": gnu.format("program", "General Public License", 2),
+        "MPL-2.0": "/* This Source Code Form is subject to the terms of the Mozilla Public\n * License, v. 2.0. If a copy of the MPL was not distributed with this\n * file, You can obtain one at http://mozilla.org/MPL/2.0/. */\n\nint x;",
+        "CC-BY-SA-4.0": "Some words first.\nThis work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
+        "CC-BY-ND-4.0": "Licensed under CC BY-ND 4.0.",
+        "CC-BY-4.0": "Licensed under CC BY 4.0.",
+        "CC-BY-NC-SA-4.0": "Licensed under CC BY-NC-SA 4.0.",
+        "ISC": "// SPDX-License-Identifier: ISC\nint main;",
+        "Apache-2.0": "# SPDX-License-Identifier: Apache-2.0",
+        "MIT": "x = 1  \n\nReleased under the MIT License.",
+        "BSD-3-Clause": redistribution + "3. Neither the name of the owner nor the names of its contributors may be\nused to endorse or promote products derived from this software without\nspecific prior written permission.",
+        "BSD-2-Clause": redistribution + "2. Keep that.",
+    }
+    plain = ["You need a driving license to rent the car.", "The committee gave permission for the walk.", "", None, "the of\n" * 200_000 + "license the of"]
+    files = spark.createDataFrame([(name, text, 1.0) for name, text in stated.items()] + [(f"none {k}", text, 1.0) for k, text in enumerate(plain)],
+                                  "path string, text string, cosine double")
+    got = {r.path: r.licence for r in licences.own_licences(files).collect()}
+    assert got == {name: name for name in stated} | {f"none {k}": None for k in range(len(plain))}
+    assert licences.file_licences(files.limit(0)).count() == 0
