@@ -106,21 +106,22 @@ def generate_messages(df: DataFrame, generator: Callable[[pd.DataFrame], pd.Seri
     """One draft per row from a generator (a function of a pandas batch), run per Arrow
     batch on the executors. The default is ``template_generator``.
 
+    A ``prompt_id`` column is kept, so that drafts of several prompts for one person stay apart.
     ``make_generator`` builds the generator once per task instead (for a client that
     holds a connection), and ``max_parallel_calls`` caps how many tasks call it at once
     by spreading the rows over at most that many partitions.
     """
     default = generator or template_generator
     ship_package()
-    cols = [KEY, *[c for c in inputs if c in df.columns]]
-    schema = T.StructType([T.StructField(KEY, T.StringType()), T.StructField("source_kind", T.StringType()),
-                           T.StructField(out, T.StringType())])
+    keys = [KEY, *(["prompt_id"] if "prompt_id" in df.columns else [])]
+    cols = [*keys, *[c for c in inputs if c in df.columns]]
+    schema = T.StructType([T.StructField(c, T.StringType()) for c in (*keys, "source_kind", out)])
 
     def draft(batches):
         gen = make_generator() if make_generator else default
         for pdf in batches:
             texts = gen(pdf) if len(pdf) else pd.Series([], dtype=object)
-            yield pd.DataFrame({KEY: pdf[KEY].to_numpy(), "source_kind": source_kind,
+            yield pd.DataFrame({**{c: pdf[c].to_numpy() for c in keys}, "source_kind": source_kind,
                                 out: pd.Series(texts).astype(object).to_numpy()})
 
     rows = df.select(*cols)
@@ -142,10 +143,9 @@ def draft_once(df: DataFrame, out_path: str, generator=None, source_kind: str =
     schema = f"{KEY} string, prompt_id string, source_kind string, {out} string"
     asked = df.withColumn("prompt_id", F.md5("prompt"))
     done = spark.read.schema(schema).parquet(out_path) if path_exists(spark, out_path) else spark.createDataFrame([], schema)
-    todo = asked.join(done.select(key), key, "left_anti").withColumn("part", F.pmod(F.xxhash64(KEY), F.lit(groups))).checkpoint()
+    todo = asked.join(done.select(key), key, "left_anti").dropDuplicates(key).withColumn("part", F.pmod(F.xxhash64(KEY), F.lit(groups))).checkpoint()
     for (part,) in sorted(todo.select("part").distinct().collect()):
-        own = todo.where(F.col("part") == part)
-        drafts = generate_messages(own, generator, source_kind, out).join(own.select(key), KEY)
+        drafts = generate_messages(todo.where(F.col("part") == part), generator, source_kind, out)
         drafts.select(*key, "source_kind", out).write.mode("append").parquet(out_path)
     drafted = spark.read.schema(schema).parquet(out_path)
     return drafted.join(asked.select(key), key, "left_semi").dropDuplicates(key).drop("prompt_id")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import logging
 
 from pyspark.ml.functions import vector_to_array
@@ -12,7 +13,7 @@ from lapsewatch.operators import explain, models, outreach, targeting, treeshap
 from lapsewatch.plans.feature_jobs import load_features
 from lapsewatch.plans.model_jobs import KEY, TREES, repeat_model
 from lapsewatch.plans.stages import materialised
-from lapsewatch.session import work_path
+from lapsewatch.session import checkpoint_root
 from lapsewatch.sources.schemas import FEATURE_COLUMNS, REPEAT_MODEL_FEATURES
 from lapsewatch.sources.tables import read_table
 
@@ -156,27 +157,37 @@ def _outreach_rows(rows: DataFrame) -> DataFrame:
     return outreach.retention_prompts(angled, "repeat_purchase_proba")
 
 
+def _drafts_path(spark: SparkSession, *campaign: object) -> str:
+    """The folder of a campaign's drafts: the same for the same ``campaign``, so that a stopped one resumes."""
+    name = hashlib.sha256(repr(campaign).encode()).hexdigest()[:32]
+    return f"{checkpoint_root(spark)}/drafts/{name}"
+
+
 def retention_campaign(spark: SparkSession, data_dir: str, top_n: int = 20, generator=None,
                        out_path: str | None = None, trees: int = TREES,
                        source_kind: str = "template") -> DataFrame:
     """Emails for the ``top_n`` highest-spending at-risk persons, each drafted once.
 
-    Drafts are appended to ``out_path`` (a new folder under the checkpoint root by
-    default); re-running with the same folder drafts only persons still missing.
+    Drafts are appended to ``out_path`` (by default one folder for each data folder and
+    ``source_kind`` under the checkpoint root); a further run drafts only what is missing there.
     """
     scored = scored_customers(spark, data_dir, trees)
     top = targeting.top_at_risk(scored, _thresholds(scored), top_n, "clv_target", "repeat_purchase_proba")
     prompts = _outreach_rows(top)
-    path = out_path or work_path(spark, "campaign")
+    path = out_path or _drafts_path(spark, "campaign", data_dir, source_kind)
     drafted = outreach.draft_once(prompts, path, generator, source_kind, "retention_email")
     return (top.join(drafted, KEY)
             .select(KEY, "clv_target", "repeat_purchase_proba", "churn_reason", "retention_email"))
 
 
 def run_retention_campaign_job(spark: SparkSession, data_dir: str, out_path: str, generator=None,
-                               trees: int = TREES) -> dict:
-    """Draft, preview three and write the campaign table."""
-    campaign = retention_campaign(spark, data_dir, 20, generator, f"{out_path}/drafts", trees)
+                               trees: int = TREES, source_kind: str | None = None) -> dict:
+    """Draft, preview three and write the campaign table.
+
+    Drafts are marked with ``source_kind``: by default ``template``, or ``generator`` where one is given.
+    """
+    kind = source_kind or ("generator" if generator else "template")
+    campaign = retention_campaign(spark, data_dir, 20, generator, f"{out_path}/drafts", trees, kind)
     campaign.write.mode("overwrite").parquet(f"{out_path}/campaign")
     written = spark.read.parquet(f"{out_path}/campaign")
     preview = [r.asDict() for r in written.orderBy(F.col("clv_target").desc(), KEY).limit(3).collect()]
@@ -194,5 +205,5 @@ def customer_retention_email(spark: SparkSession, data_dir: str, ids: DataFrame
     """
     scored = scored_customers(spark, data_dir)
     rows = scored if ids is None else scored.join(ids.select(KEY).distinct(), KEY, "left_semi")
-    drafted = outreach.draft_once(_outreach_rows(rows), work_path(spark, "emails"), generator, source_kind, "retention_email")
+    drafted = outreach.draft_once(_outreach_rows(rows), _drafts_path(spark, "emails", data_dir, source_kind), generator, source_kind, "retention_email")
     return drafted.select(KEY, "source_kind", "retention_email")

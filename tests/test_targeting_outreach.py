@@ -64,3 +64,14 @@ def test_caller_generator_per_task_with_capped_parallelism(spark):
     assert out.rdd.getNumPartitions() <= 2
     got = {r.customer_unique_id: (r.source_kind, r.email) for r in out.collect()}
     assert len(got) == 50 and got["p1"] == ("service", "Hello, this is a shipping note.")
+
+
+def test_two_prompts_for_one_person_keep_their_own_drafts(spark, tmp_path):
+    # Made-up stand-in for a hosted text service: repeats the prompt.
+    rows = spark.createDataFrame([("p1", "apology", "first"), ("p1", "shipping", "second"), ("p1", "shipping", "second")],
+                                 "customer_unique_id string, angle string, prompt string")
+    path = str(tmp_path / "drafts")
+    drafts = outreach.draft_once(rows, path, lambda batch: "on " + batch["prompt"], "service")
+    assert sorted((r.source_kind, r.email) for r in drafts.collect()) == [("service", "on first"), ("service", "on second")]
+    again = outreach.draft_once(rows, path, lambda batch: batch["prompt"] + " drafted again", "service")
+    assert sorted(r.email for r in again.collect()) == ["on first", "on second"]
