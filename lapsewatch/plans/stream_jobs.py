@@ -15,18 +15,18 @@ from lapsewatch.streaming import incremental, streams
 
 
 def streaming_order_master(spark: SparkSession, data_dir: str, store: str | None = None,
-                           checkpoint: str | None = None) -> DataFrame:
+                           checkpoint: str | None = None, buckets: int = incremental.DEFAULT_BUCKETS) -> DataFrame:
     """Stream the order tables into the maintained master and return it."""
     store = store or work_path(spark, "stream_store")
-    streams.maintain_order_tables(spark, data_dir, store, checkpoint or f"{store}/_checkpoints")
+    streams.maintain_order_tables(spark, data_dir, store, checkpoint or f"{store}/_checkpoints", buckets=buckets)
     return incremental.read_master(spark, store)
 
 
 def streaming_customer_features(spark: SparkSession, data_dir: str, store: str | None = None,
-                                checkpoint: str | None = None) -> DataFrame:
+                                checkpoint: str | None = None, buckets: int = incremental.DEFAULT_BUCKETS) -> DataFrame:
     """Stream the order tables into the maintained features and return them."""
     store = store or work_path(spark, "stream_store")
-    streams.maintain_order_tables(spark, data_dir, store, checkpoint or f"{store}/_checkpoints")
+    streams.maintain_order_tables(spark, data_dir, store, checkpoint or f"{store}/_checkpoints", buckets=buckets)
     return incremental.read_features(spark, store)
 
 

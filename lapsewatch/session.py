@@ -69,7 +69,7 @@ def recommended_conf(shuffle_partitions: int | None = None) -> dict[str, str]:
     Adaptive execution re-plans joins from runtime sizes, splits skewed join
     partitions (a person or product holding a large share of rows) and coalesces small
     shuffle partitions; input splits and shuffle partitions target about 256 MB so a
-    task's share fits executor memory at any scale.
+    task's share fits executor memory at any scale. Streams keep their state on disk.
     """
     conf = {
         "spark.sql.adaptive.enabled": "true",
@@ -79,6 +79,8 @@ def recommended_conf(shuffle_partitions: int | None = None) -> dict[str, str]:
         "spark.sql.files.maxPartitionBytes": str(256 * 1024 * 1024),
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.execution.arrow.maxRecordsPerBatch": "10000",
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     }
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(int(shuffle_partitions))

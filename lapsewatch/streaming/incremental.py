@@ -1,117 +1,112 @@
 """Incremental maintenance of the order master and the customer feature table.
 
-Rows of the five order tables arrive in batches, in any order: late orders, and
-lines, payments or reviews before their order. Each batch is appended to a raw store
-(one folder per table and batch id, written with overwrite, so a retried batch
-replaces itself instead of adding rows twice). Then only the orders the batch touches
-are rebuilt; the persons owning them change by the difference between the orders' old
-and new rows; and only the key buckets holding those orders and persons are rewritten.
+Rows of the five order tables arrive in batches, in any order: late orders, and lines,
+payments or reviews before their order. A batch adds folders of its own and changes no
+earlier one: its raw rows, new master rows of the orders it touches, and by how much it
+changes the persons behind them. An order's latest master rows count, and a person's
+changes are summed, so nothing stored is ever rewritten.
 
 Three values are table-wide: the median of all review scores (fills missing scores),
 the snapshot (latest delivered purchase plus one day) and the median of the persons'
-mean review scores. A new batch can move all three, so the maintained tables keep
-decomposable raw parts - the raw review score and whether a review row exists, and
-per person sums and counts - and the fills are applied when the tables are read,
-with one-row broadcast values. Reading therefore always equals a full rebuild.
-
-A merge may stop at any point. It first writes the new content of all touched buckets
-beside the tables, then marks it ready, and only then swaps it in. Before the mark the
-tables are as they were, so a retry starts afresh; after it, the next merge of any table
-swaps the same content in again.
+mean review scores. A new batch can move all three, so they are applied when the tables
+are read. Reading therefore always equals a full rebuild.
+
+A merge may stop at any point: a retry writes the same folders anew, and readers take
+only batches whose last folder is complete. Folders are split by hash of their key, so a
+small batch reads only the splits that hold its orders. A store keeps its history; where
+batches are many and small, start a new store from the raw tables now and then.
 """
 
 from __future__ import annotations
 
-import uuid
-from collections.abc import Callable
+from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lapsewatch.session import path_exists, storage
+from lapsewatch.session import storage
 from lapsewatch.functions.timestamps import plus_one_day, whole_days
 from lapsewatch.operators import orders
 from lapsewatch.operators.quantiles import exact_quantiles
 from lapsewatch.sources.schemas import FEATURE_COLUMNS, RAW_SCHEMAS
 
 ORDER_TABLES = ["purchases", "shoppers", "order_lines", "order_payments", "order_reviews"]
-# Key buckets of a maintained table. It is fixed for the life of a store; size it so a
-# bucket holds about a gigabyte (a merge rewrites whole buckets).
+# Splits of each folder by key. The number is fixed for the life of a store; more of them let a
+# small batch read less. Large splits are written by several tasks.
 DEFAULT_BUCKETS = 16
 PERSON = "customer_unique_id"
 TS = "order_purchase_timestamp"
+CUSTOMER_ORDERS = T.StructType([T.StructField("customer_id", T.StringType()), T.StructField("order_id", T.StringType())])
 
 
-# ----------------------------------------------------------------------------- raw store
+@dataclass
+class OrderStore:
+    """Folders of batches under ``path``: ``<part>/batch=<id>/bucket=<hash of key>``."""
 
-def raw_path(store: str, table: str) -> str:
-    return f"{store}/raw/{table}"
+    spark: SparkSession
+    path: str
+    buckets: int = DEFAULT_BUCKETS
 
+    def bucket(self, key: str):
+        return F.pmod(F.xxhash64(key), F.lit(self.buckets)).cast("int")
 
-def append_raw(df: DataFrame, store: str, table: str, batch_id: int) -> None:
-    """Idempotent append: the batch's rows replace any earlier attempt of the same batch."""
-    df.select(*RAW_SCHEMAS[table].fieldNames()).write.mode("overwrite").parquet(
-        f"{raw_path(store, table)}/batch={int(batch_id):012d}")
+    def last_batch(self) -> int:
+        """The latest batch that was merged completely; -1 before the first."""
+        files, pattern = storage(self.spark, f"{self.path}/persons/batch=*/_SUCCESS")
+        return max((int(f.getPath().getParent().getName().split("=")[1]) for f in files.globStatus(pattern) or []), default=-1)
 
+    def write(self, rows: DataFrame, part: str, batch_id: int, key: str) -> None:
+        """Write the batch's rows of one part, in place of those of an earlier attempt."""
+        (rows.withColumn("bucket", self.bucket(key)).hint("rebalance", "bucket")
+         .write.mode("overwrite").partitionBy("bucket").parquet(f"{self.path}/{part}/batch={batch_id}"))
 
-def read_raw(spark: SparkSession, store: str, table: str) -> DataFrame:
-    """All arrived rows of one raw table (empty before the first batch)."""
-    schema = RAW_SCHEMAS[table]
-    path = raw_path(store, table)
-    if not path_exists(spark, path):
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).option("basePath", path).parquet(f"{path}/batch=*").select(*schema.fieldNames())
+    def read(self, part: str, schema: T.StructType, until: int) -> DataFrame:
+        """Rows of one part that came up to batch ``until``, with their ``batch`` and ``bucket``."""
+        full = T.StructType([*schema.fields, T.StructField("batch", T.LongType()), T.StructField("bucket", T.IntegerType())])
+        files, folder = storage(self.spark, f"{self.path}/{part}")
+        if not files.exists(folder):
+            return self.spark.createDataFrame([], full)
+        return self.spark.read.schema(full).parquet(f"{self.path}/{part}").where(F.col("batch") <= until)
 
+    def read_keys(self, part: str, schema: T.StructType, until: int, keys: DataFrame) -> DataFrame:
+        """As ``read``, but only rows of ``keys`` (one column), from the splits that hold them."""
+        key = keys.columns[0]
+        splits = [r[0] for r in keys.select(self.bucket(key)).distinct().collect()]
+        return self.read(part, schema, until).where(F.col("bucket").isin(splits)).join(keys, key, "left_semi")
 
-def read_raw_tables(spark: SparkSession, store: str) -> dict[str, DataFrame]:
-    return {t: read_raw(spark, store, t) for t in ORDER_TABLES}
+    def reviews(self, until: int) -> DataFrame:
+        return self.read("raw/order_reviews", RAW_SCHEMAS["order_reviews"], until)
 
 
-# ----------------------------------------------------------------------------- master parts
+# ----------------------------------------------------------------------------- master rows
 
-def master_parts(tables: dict[str, DataFrame], order_ids: DataFrame | None = None) -> DataFrame:
-    """Master rows with the raw review score and a ``has_review`` flag, optionally only
-    for ``order_ids``. Every input is cut to those orders before any aggregation."""
-    t = dict(tables)
-    if order_ids is not None:
-        ids = order_ids.select("order_id").distinct()
-        for name in ("purchases", "order_lines", "order_payments", "order_reviews"):
-            t[name] = t[name].join(ids, "order_id", "left_semi")
-    kept = orders.delivered_orders(t["purchases"])
-    m = orders.attach_customers(kept, t["shoppers"])
-    m = orders.attach_item_totals(m, t["order_lines"])
-    m = orders.attach_payments(m, t["order_payments"])
-    reviews = t["order_reviews"].select("order_id", "review_score", F.lit(True).alias("has_review"))
+def master_parts(tables: dict[str, DataFrame]) -> DataFrame:
+    """Master rows with the raw review score and a ``has_review`` flag."""
+    m = orders.attach_customers(orders.delivered_orders(tables["purchases"]), tables["shoppers"])
+    m = orders.attach_payments(orders.attach_item_totals(m, tables["order_lines"]), tables["order_payments"])
+    reviews = tables["order_reviews"].select("order_id", "review_score", F.lit(True).alias("has_review"))
     m = m.join(reviews, "order_id", "left")
     return m.select(*orders.MASTER_COLUMNS, F.coalesce("has_review", F.lit(False)).alias("has_review"))
 
 
-def review_median(reviews: DataFrame) -> DataFrame:
-    return exact_quantiles(reviews, "review_score", {"_review_median": 0.5})
-
-
-def finish_master(parts: DataFrame, reviews: DataFrame) -> DataFrame:
-    """Apply the current review median to the stored parts: the order master."""
-    med = review_median(reviews).scalar()
-    filled = F.when(F.col("has_review"), F.coalesce(F.col("review_score"), med))
-    return parts.withColumn("review_score", filled).select(*orders.MASTER_COLUMNS)
+def latest(masters: DataFrame) -> DataFrame:
+    """The master rows that each order's last batch gave it."""
+    last = masters.groupBy("order_id").agg(F.max("batch").alias("batch"))
+    return masters.join(last, ["order_id", "batch"], "left_semi")
 
 
-def affected_orders(batch: DataFrame, table: str, tables: dict[str, DataFrame]) -> DataFrame:
-    """Orders whose master rows a batch of ``table`` can change."""
-    if table == "shoppers":
-        return tables["purchases"].join(batch.select("customer_id").distinct(), "customer_id",
-                                        "left_semi").select("order_id").distinct()
-    return batch.select("order_id").distinct()
+def review_median(reviews: DataFrame) -> DataFrame:
+    return exact_quantiles(reviews, "review_score", {"_review_median": 0.5})
 
 
-# ----------------------------------------------------------------------------- person parts
+# ----------------------------------------------------------------------------- persons
 
 def person_parts(parts: DataFrame) -> DataFrame:
-    """Per person, decomposable aggregates of master rows (before any fill)."""
+    """Per person, aggregates of master rows that add up over orders (before any fill)."""
     has = F.col("has_review")
-    return (parts.where(F.col(PERSON).isNotNull()).groupBy(PERSON).agg(
+    return parts.groupBy(PERSON).agg(
         F.max(TS).alias("last_purchase"), F.min(TS).alias("first_purchase"),
         F.count_distinct("order_id").alias("frequency"),
         F.sum("payment_value").alias("pay_sum"), F.count("payment_value").alias("pay_n"),
@@ -119,14 +114,28 @@ def person_parts(parts: DataFrame) -> DataFrame:
         F.count(F.when(has, F.col("review_score"))).alias("rev_n"),
         F.count_if(has & F.col("review_score").isNull()).alias("rev_fill_n"),
         F.sum("n_items").alias("items_sum"), F.count("n_items").alias("items_n"),
-        F.sum("total_freight").alias("freight_sum"), F.count("total_freight").alias("freight_n")))
+        F.sum("total_freight").alias("freight_sum"), F.count("total_freight").alias("freight_n"))
+
+
+def person_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """What persons gain when the ``old`` master rows of some orders give way to ``new`` ones."""
+    lost = person_parts(old)
+    added_up = lost.columns[3:]
+    return person_parts(new).unionByName(lost.withColumns({c: -F.col(c) for c in added_up}))
 
 
-def finish_features(persons: DataFrame, parts: DataFrame, reviews: DataFrame) -> DataFrame:
-    """Features from stored person parts and the current table-wide values."""
-    p = persons.withColumns({
+def summed(changes: DataFrame) -> DataFrame:
+    """Each person's parts after all changes; orders without a person share a row."""
+    return changes.groupBy(PERSON).agg(
+        F.max("last_purchase").alias("last_purchase"), F.min("first_purchase").alias("first_purchase"),
+        *[F.sum(c).alias(c) for c in changes.columns if c.endswith(("_sum", "_n", "frequency"))])
+
+
+def finish_features(changes: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Features from the persons' changes and the current table-wide values."""
+    p = summed(changes).where(F.col(PERSON).isNotNull()).withColumns({
         "_review_median": review_median(reviews).scalar(),
-        "snapshot": parts.agg(plus_one_day(F.max(TS))).scalar(),
+        "snapshot": changes.agg(plus_one_day(F.max("last_purchase"))).scalar(),
     })
     rev_n = F.col("rev_n") + F.when(F.col("_review_median").isNotNull(), F.col("rev_fill_n")).otherwise(0)
     rev_sum = (F.coalesce(F.col("rev_sum"), F.lit(0.0))
@@ -151,181 +160,72 @@ def finish_features(persons: DataFrame, parts: DataFrame, reviews: DataFrame) ->
             .select(*FEATURE_COLUMNS))
 
 
-# ----------------------------------------------------------------------------- maintained state
+# ----------------------------------------------------------------------------- merging and reading
 
-class BucketedTable:
-    """A maintained Parquet table partitioned by ``_bucket = pmod(xxhash64(key), buckets)``.
+def _master_schema(spark: SparkSession) -> T.StructType:
+    return master_parts({t: spark.createDataFrame([], RAW_SCHEMAS[t]) for t in ORDER_TABLES}).schema
 
-    Replacing the rows of some keys rewrites only the buckets holding them: ``stage``
-    writes the new content of those buckets to another folder, and ``swap`` puts it in
-    place with dynamic partition overwrite, so other buckets are never touched. Keys are
-    never removed (the raw store is append-only), so a touched bucket is never left empty.
-    """
 
-    BUCKET = "_bucket"
-
-    def __init__(self, spark: SparkSession, path: str, key: str, schema: T.StructType,
-                 buckets: int = DEFAULT_BUCKETS):
-        self.spark, self.path, self.key, self.schema, self.buckets = spark, path, key, schema, buckets
-
-    def bucket_of(self, col: str | None = None):
-        return F.pmod(F.xxhash64(F.col(col or self.key)), F.lit(self.buckets)).cast("int")
-
-    def _with_buckets(self, path: str) -> DataFrame:
-        full = T.StructType(self.schema.fields + [T.StructField(self.BUCKET, T.IntegerType())])
-        return self.spark.read.schema(full).option("basePath", path).parquet(path)
-
-    def read(self, buckets: list[int] | None = None) -> DataFrame:
-        if not path_exists(self.spark, self.path):
-            return self.spark.createDataFrame([], self.schema)
-        df = self._with_buckets(self.path)
-        if buckets is not None:
-            df = df.where(F.col(self.BUCKET).isin(buckets))
-        return df.select(*self.schema.fieldNames())
-
-    def touched_buckets(self, keys: DataFrame) -> list[int]:
-        """Bucket numbers of ``keys``: at most ``buckets`` small integers."""
-        return sorted(r[0] for r in keys.select(self.bucket_of().alias("b")).distinct().collect())
-
-    def stage(self, changed: DataFrame, keys: DataFrame, staging: str, touched: list[int]) -> None:
-        """Write to ``staging`` what the ``touched`` buckets hold once the rows of ``keys`` are replaced by ``changed``.
-
-        Rows are matched on all columns of ``keys``; ``touched`` are the buckets of these keys.
-        """
-        if not touched:
-            return
-        kept = self.read(touched).join(keys.distinct(), keys.columns, "left_anti")
-        content = kept.unionByName(changed.select(*self.schema.fieldNames()))
-        # One task per bucket, so every bucket is one file.
-        content = content.withColumn(self.BUCKET, self.bucket_of()).repartition(F.col(self.BUCKET))
-        content.write.partitionBy(self.BUCKET).parquet(staging)
-
-    def swap(self, staging: str) -> None:
-        """Put staged buckets in place; doing so again changes nothing."""
-        if path_exists(self.spark, staging):
-            (self._with_buckets(staging).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy(self.BUCKET).parquet(self.path))
-
-
-def merge_once(spark: SparkSession, log: str, name: str, tables: dict[str, BucketedTable],
-               prepare: Callable[[str], None]) -> None:
-    """Change ``tables`` together and once only, however often the merge called ``name`` is stopped and retried.
-
-    ``prepare(folder)`` stages the new buckets of each table under ``folder/<its name>`` and changes no table.
-    ``log`` is a folder that all merges of these tables share; merges run one at a time.
-    """
-    files, ready = storage(spark, f"{log}/pending/*/*/ready")
-
-    def finish(folder: str, merge: str) -> None:
-        for table, target in tables.items():
-            target.swap(f"{folder}/{table}")
-        files.create(storage(spark, f"{log}/done/{merge}")[1], True).close()
-
-    for mark in files.globStatus(ready) or []:
-        folder = mark.getPath().getParent()
-        if not path_exists(spark, f"{log}/done/{folder.getParent().getName()}"):
-            finish(folder.toString(), folder.getParent().getName())
-    if path_exists(spark, f"{log}/done/{name}"):
-        return
-    own = f"{log}/pending/{name}/{uuid.uuid4().hex}"
-    prepare(own)
-    files.create(storage(spark, f"{own}/ready")[1], True).close()
-    finish(own, name)
-    files.delete(storage(spark, own)[1], True)
-
-
-def _signed_person_deltas(old_rows: DataFrame, new_rows: DataFrame) -> DataFrame:
-    """Per person, new minus old contributions of the touched orders' master rows."""
-    rows = (new_rows.withColumn("_sign", F.lit(1)).unionByName(old_rows.withColumn("_sign", F.lit(-1)))
-            .where(F.col(PERSON).isNotNull()))
-    has, sign = F.col("has_review"), F.col("_sign")
-    per_order = rows.select(PERSON, "order_id", "_sign").distinct()
-    counts = per_order.groupBy(PERSON).agg(F.sum("_sign").alias("d_frequency"))
-    sums = rows.groupBy(PERSON).agg(
-        F.max(F.when(sign > 0, F.col(TS))).alias("d_last"), F.min(F.when(sign > 0, F.col(TS))).alias("d_first"),
-        F.sum(sign * F.col("payment_value")).alias("d_pay_sum"),
-        F.sum(sign * F.col("payment_value").isNotNull().cast("int")).alias("d_pay_n"),
-        F.sum(F.when(has, sign * F.col("review_score"))).alias("d_rev_sum"),
-        F.sum(F.when(has, sign * F.col("review_score").isNotNull().cast("int"))).alias("d_rev_n"),
-        F.sum(F.when(has & F.col("review_score").isNull(), sign)).alias("d_rev_fill_n"),
-        F.sum(sign * F.col("n_items")).alias("d_items_sum"),
-        F.sum(sign * F.col("n_items").isNotNull().cast("int")).alias("d_items_n"),
-        F.sum(sign * F.col("total_freight")).alias("d_freight_sum"),
-        F.sum(sign * F.col("total_freight").isNotNull().cast("int")).alias("d_freight_n"))
-    return sums.join(counts, PERSON)
-
-
-def _apply_deltas(current: DataFrame, deltas: DataFrame, schema: T.StructType) -> DataFrame:
-    j = deltas.join(current, PERSON, "left")
-
-    def add(col: str):
-        return F.coalesce(F.col(col), F.lit(0)) + F.coalesce(F.col(f"d_{col}"), F.lit(0))
-
-    out = j.select(
-        PERSON,
-        F.greatest("last_purchase", "d_last").alias("last_purchase"),
-        F.least("first_purchase", "d_first").alias("first_purchase"),
-        add("frequency").alias("frequency"), add("pay_sum").alias("pay_sum"), add("pay_n").alias("pay_n"),
-        add("rev_sum").alias("rev_sum"), add("rev_n").alias("rev_n"), add("rev_fill_n").alias("rev_fill_n"),
-        add("items_sum").alias("items_sum"), add("items_n").alias("items_n"),
-        add("freight_sum").alias("freight_sum"), add("freight_n").alias("freight_n"))
-    return out.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
+def _changes_schema(spark: SparkSession) -> T.StructType:
+    none = spark.createDataFrame([], _master_schema(spark))
+    return person_changes(none, none).schema
 
 
-def _master_schema(spark: SparkSession) -> T.StructType:
-    return master_parts({t: spark.createDataFrame([], RAW_SCHEMAS[t]) for t in ORDER_TABLES}).schema
+def _touched_orders(store: OrderStore, names: list[str], batch_id: int) -> DataFrame:
+    """Orders whose master rows the batch can change: those it names, and those of customers it names."""
+    def came(name: str, key: str) -> DataFrame:
+        return store.read(f"raw/{name}", RAW_SCHEMAS[name], batch_id).where(F.col("batch") == batch_id).select(key).distinct()
 
+    ids = [came(name, "order_id") for name in names if name != "shoppers"]
+    if "shoppers" in names:
+        ids.append(store.read_keys("customer_orders", CUSTOMER_ORDERS, batch_id, came("shoppers", "customer_id")).select("order_id"))
+    return reduce(DataFrame.union, ids).distinct()
 
-def _person_schema(spark: SparkSession) -> T.StructType:
-    return person_parts(spark.createDataFrame([], _master_schema(spark))).schema
 
+def merge_batch(spark: SparkSession, path: str, batch: dict[str, DataFrame], batch_id: int,
+                buckets: int = DEFAULT_BUCKETS) -> None:
+    """Add a batch of rows of any order tables to the store at ``path``.
 
-def master_table(spark: SparkSession, store: str, buckets: int = DEFAULT_BUCKETS) -> BucketedTable:
-    return BucketedTable(spark, f"{store}/master_parts", "order_id", _master_schema(spark), buckets)
+    Batches come one at a time, with growing ids. One whose id is not above the last
+    complete one was merged before and changes nothing.
+    """
+    store = OrderStore(spark, path, buckets)
+    if batch_id <= store.last_batch():
+        return
+    for name, rows in batch.items():
+        store.write(rows.select(*RAW_SCHEMAS[name].fieldNames()), f"raw/{name}", batch_id,
+                    "customer_id" if name == "shoppers" else "order_id")
+    if "purchases" in batch:
+        store.write(batch["purchases"].select("customer_id", "order_id").distinct(), "customer_orders", batch_id, "customer_id")
 
+    store.write(_touched_orders(store, list(batch), batch_id), "touched", batch_id, "order_id")
+    ids = T.StructType([T.StructField("order_id", T.StringType())])
+    touched = store.read("touched", ids, batch_id).where(F.col("batch") == batch_id).select("order_id")
 
-def person_table(spark: SparkSession, store: str, buckets: int = DEFAULT_BUCKETS) -> BucketedTable:
-    return BucketedTable(spark, f"{store}/person_parts", PERSON, _person_schema(spark), buckets)
+    tables = {name: store.read_keys(f"raw/{name}", RAW_SCHEMAS[name], batch_id, touched).drop("batch", "bucket")
+              for name in ORDER_TABLES if name != "shoppers"}
+    customers = tables["purchases"].select("customer_id").distinct()
+    tables["shoppers"] = store.read_keys("raw/shoppers", RAW_SCHEMAS["shoppers"], batch_id, customers).drop("batch", "bucket")
+    store.write(master_parts(tables), "masters", batch_id, "order_id")
 
+    rows = store.read_keys("masters", _master_schema(spark), batch_id, touched)
+    changes = person_changes(latest(rows.where(F.col("batch") < batch_id)), rows.where(F.col("batch") == batch_id))
+    store.write(changes, "persons", batch_id, PERSON)
 
-def merge_batch(spark: SparkSession, store: str, table: str, batch: DataFrame, batch_id: int,
-                buckets: int = DEFAULT_BUCKETS) -> None:
-    """Append one batch of ``table`` and merge its effect into the maintained tables.
 
-    Work is proportional to the touched orders and persons: their old master rows are
-    read from the touched buckets only, the person parts change by the signed
-    difference of old and new rows, and only touched buckets are rewritten. A batch that
-    was merged before changes nothing.
-    """
-    masters, persons = master_table(spark, store, buckets), person_table(spark, store, buckets)
-
-    def prepare(folder: str) -> None:
-        append_raw(batch, store, table, batch_id)
-        tables = read_raw_tables(spark, store)
-        touched = affected_orders(batch, table, tables)
-        order_buckets = masters.touched_buckets(touched)
-        old_rows = masters.read(order_buckets).join(touched, "order_id", "left_semi")
-        new_rows = master_parts(tables, touched)
-        masters.stage(new_rows, touched, f"{folder}/masters", order_buckets)
-        deltas = _signed_person_deltas(old_rows, new_rows)
-        deltas.write.parquet(f"{folder}/deltas")
-        deltas = spark.read.schema(deltas.schema).parquet(f"{folder}/deltas")
-        affected = deltas.select(PERSON)
-        person_buckets = persons.touched_buckets(affected)
-        current = persons.read(person_buckets).join(affected, PERSON, "left_semi")
-        persons.stage(_apply_deltas(current, deltas, persons.schema), affected, f"{folder}/persons", person_buckets)
-
-    merge_once(spark, f"{store}/merges", f"{table}-{int(batch_id):012d}", {"masters": masters, "persons": persons}, prepare)
-
-
-def read_master(spark: SparkSession, store: str) -> DataFrame:
+def read_master(spark: SparkSession, path: str) -> DataFrame:
     """The maintained order master, with the current review median applied."""
-    tables = read_raw_tables(spark, store)
-    return finish_master(master_table(spark, store).read(), tables["order_reviews"])
+    store = OrderStore(spark, path)
+    until = store.last_batch()
+    median = review_median(store.reviews(until)).scalar()
+    filled = F.when(F.col("has_review"), F.coalesce(F.col("review_score"), median))
+    return (latest(store.read("masters", _master_schema(spark), until))
+            .withColumn("review_score", filled).select(*orders.MASTER_COLUMNS))
 
 
-def read_features(spark: SparkSession, store: str) -> DataFrame:
+def read_features(spark: SparkSession, path: str) -> DataFrame:
     """The maintained feature table, with the current table-wide fills applied."""
-    tables = read_raw_tables(spark, store)
-    parts = master_table(spark, store).read()
-    return finish_features(person_table(spark, store).read(), parts, tables["order_reviews"])
+    store = OrderStore(spark, path)
+    until = store.last_batch()
+    changes = store.read("persons", _changes_schema(spark), until).drop("batch", "bucket")
+    return finish_features(changes, store.reviews(until))

@@ -1,22 +1,21 @@
-"""Structured Streaming jobs: each raw table read as a stream and merged per micro-batch.
+"""Structured Streaming jobs: the raw tables read as streams and merged per micro-batch.
 
 Sources are Parquet folders read with declared schemas; progress lives in a
-checkpoint per stream, so a restarted stream resumes after the last committed batch
+checkpoint per query, so a restarted stream resumes after the last committed batch
 and never processes a batch twice into the maintained tables (batch outputs are
 keyed by batch id and overwritten on retry).
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from lapsewatch.sources.schemas import RAW_SCHEMAS
 from lapsewatch.streaming import incremental
 
-STATUS_SCHEMA = "order_status string, orders bigint, rows bigint"
-
 
 def table_stream(spark: SparkSession, data_dir: str, table: str, files_per_batch: int = 1) -> DataFrame:
     """The raw table as a stream over ``<table>.parquet``, a file or a folder of part files, in
@@ -35,55 +34,38 @@ def _run(stream: DataFrame, checkpoint: str, handler) -> None:
 
 def maintain_order_tables(spark: SparkSession, data_dir: str, store: str, checkpoint: str,
                           tables=incremental.ORDER_TABLES, buckets: int = incremental.DEFAULT_BUCKETS) -> None:
-    """Stream every order table into the maintained master and feature tables."""
-    for table in tables:
-        def handle(batch: DataFrame, batch_id: int, table=table) -> None:
-            incremental.merge_batch(spark, store, table, batch, batch_id, buckets)
-        _run(table_stream(spark, data_dir, table), f"{checkpoint}/{table}", handle)
+    """Stream all order tables, as one query, into the maintained master and feature tables."""
+    arriving = [table_stream(spark, data_dir, name).select(F.lit(name).alias("source"), F.struct("*").alias(name)) for name in tables]
 
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        rows = {name: batch.where(F.col("source") == name).select(f"{name}.*") for name in tables}
+        incremental.merge_batch(spark, store, rows, batch_id, buckets)
+        batch.unpersist()
 
-# ----------------------------------------------------------------------------- status counts
+    _run(reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), arriving), f"{checkpoint}/orders", merge)
 
-SEEN_SCHEMA = T.StructType([T.StructField("order_id", T.StringType()),
-                            T.StructField("order_status", T.StringType()),
-                            T.StructField("first_batch", T.LongType())])
 
+# ----------------------------------------------------------------------------- status counts
 
-def _status_delta(spark: SparkSession, store: str, batch: DataFrame, batch_id: int,
-                  buckets: int = incremental.DEFAULT_BUCKETS) -> None:
-    """Rows per status in the batch, and orders new for their status.
+def maintain_status_counts(spark: SparkSession, data_dir: str, store: str, checkpoint: str) -> None:
+    """Count each batch's rows per status, and its orders that are new to their status.
 
-    Seen orders live in a table bucketed by order id, one row per status they had, so the
-    batch is compared only with the buckets it touches. A retried batch counts once.
+    Spark's deduplication state holds every order and status seen. Repeats may come at any
+    time, so it has no watermark and grows with the orders; keep it in RocksDB, as
+    ``recommended_conf`` does.
     """
-    seen = incremental.BucketedTable(spark, f"{store}/seen_orders", "order_id", SEEN_SCHEMA, buckets)
-
-    def prepare(folder: str) -> None:
-        pairs = batch.select("order_id", "order_status").distinct()
-        touched = seen.touched_buckets(pairs)
-        known = seen.read(touched).select(F.col("order_id").alias("seen_order"), F.col("order_status").alias("seen_status"))
-        fresh = pairs.where("order_id is not null").join(
-            known, F.col("order_id").eqNullSafe(F.col("seen_order")) & F.col("order_status").eqNullSafe(F.col("seen_status")), "left_anti")
-        rows = batch.groupBy("order_status").agg(F.count(F.lit(1)).alias("rows"), F.lit(0).cast("long").alias("orders"))
-        new_orders = fresh.groupBy("order_status").agg(F.lit(0).cast("long").alias("rows"), F.count(F.lit(1)).alias("orders"))
-        delta = rows.unionByName(new_orders).groupBy("order_status").agg(F.sum("orders").alias("orders"), F.sum("rows").alias("rows"))
-        delta.write.mode("overwrite").parquet(f"{store}/status_deltas/batch={int(batch_id):012d}")
-        first_seen = fresh.withColumn("first_batch", F.lit(int(batch_id)).cast("long"))
-        seen.stage(first_seen, fresh.select("order_id", "order_status"), f"{folder}/seen", touched)
-
-    incremental.merge_once(spark, f"{store}/status_merges", f"purchases-{int(batch_id):012d}", {"seen": seen}, prepare)
-
+    def count_into(part: str):
+        return lambda batch, batch_id: (batch.groupBy("order_status").agg(F.count("*").alias(part))
+                                        .write.mode("overwrite").parquet(f"{store}/{part}/batch={batch_id}"))
 
-def maintain_status_counts(spark: SparkSession, data_dir: str, store: str, checkpoint: str,
-                           buckets: int = incremental.DEFAULT_BUCKETS) -> None:
-    """Stream the purchases into per-batch status deltas."""
-    _run(table_stream(spark, data_dir, "purchases"), f"{checkpoint}/status",
-         lambda b, i: _status_delta(spark, store, b, i, buckets))
+    purchases = table_stream(spark, data_dir, "purchases").select("order_id", "order_status")
+    _run(purchases, f"{checkpoint}/rows", count_into("rows"))
+    _run(purchases.where("order_id is not null").dropDuplicates(), f"{checkpoint}/orders", count_into("orders"))
 
 
 def read_status_counts(spark: SparkSession, store: str) -> DataFrame:
-    """Status counts summed over all batch deltas."""
-    deltas = spark.read.schema(STATUS_SCHEMA).option("basePath", f"{store}/status_deltas").parquet(
-        f"{store}/status_deltas/batch=*")
-    return deltas.groupBy("order_status").agg(F.sum("orders").cast("bigint").alias("orders"),
-                                              F.sum("rows").cast("bigint").alias("rows"))
+    """Status counts summed over all batches."""
+    counted = [spark.read.schema(f"order_status string, {part} bigint").parquet(f"{store}/{part}/batch=*") for part in ("orders", "rows")]
+    return counted[0].unionByName(counted[1], allowMissingColumns=True).groupBy("order_status").agg(
+        *[F.coalesce(F.sum(part), F.lit(0)).alias(part) for part in ("orders", "rows")])

@@ -30,58 +30,62 @@ def test_hand_tables_to_features(spark):
 def test_incremental_merge_in_any_order_equals_rebuild(spark, tmp_path):
     t = hand_tables(spark)
     store = str(tmp_path / "store")
-    # Children first, the orders last and in two batches, one batch merged twice.
-    for i, name in enumerate(["order_reviews", "order_lines", "order_payments", "shoppers"]):
-        incremental.merge_batch(spark, store, name, t[name], 0)
+    # Children first, the orders in two batches, one merged twice, and the persons last.
+    for i, name in enumerate(["order_reviews", "order_lines", "order_payments"]):
+        incremental.merge_batch(spark, store, {name: t[name]}, i)
     early = t["purchases"].where("order_id in ('o1', 'o2', 'o3')")
     late = t["purchases"].where("order_id not in ('o1', 'o2', 'o3')")
-    incremental.merge_batch(spark, store, "purchases", late, 1)
-    incremental.merge_batch(spark, store, "purchases", early, 2)
-    incremental.merge_batch(spark, store, "purchases", early, 2)
+    incremental.merge_batch(spark, store, {"purchases": late}, 3)
+    incremental.merge_batch(spark, store, {"purchases": early}, 4)
+    incremental.merge_batch(spark, store, {"purchases": early}, 4)
+    incremental.merge_batch(spark, store, {"shoppers": t["shoppers"]}, 5)
     _check(incremental.read_features(spark, store))
     assert incremental.read_master(spark, store).count() == 7
 
 
 def test_merge_stopped_after_any_write_ends_right_when_retried(spark, tmp_path, monkeypatch):
     t = hand_tables(spark)
-    writes = [(incremental, "append_raw"), (incremental.BucketedTable, "stage"), (incremental.BucketedTable, "swap")]
-    left = [0]
-
-    def stopping(write):
-        def run(*args):
-            write(*args)
-            left[0] -= 1
-            if left[0] == 0:
-                raise InterruptedError
-        return run
-
-    for owner, name in writes:
-        monkeypatch.setattr(owner, name, stopping(getattr(owner, name)))
+    write, left = incremental.OrderStore.write, [0]
+
+    def stopping(*args):
+        write(*args)
+        left[0] -= 1
+        if left[0] == 0:
+            raise InterruptedError
+
+    monkeypatch.setattr(incremental.OrderStore, "write", stopping)
     store = str(tmp_path / "store")
-    for name in ["order_reviews", "order_lines", "order_payments", "shoppers"]:
-        incremental.merge_batch(spark, store, name, t[name], 0)
-    # One batch of orders for each of the five writes of a merge: the raw rows, two staged tables, two swaps.
+    incremental.merge_batch(spark, store, {name: t[name] for name in t if name in incremental.ORDER_TABLES and name != "purchases"}, 0)
+    # A merge of orders writes raw rows, orders by customer, touched orders, master rows and changes of persons.
     for stop in range(1, 6):
-        batch = t["purchases"].where(f"pmod(hash(order_id), 5) = {stop - 1}")
+        batch = {"purchases": t["purchases"].where(f"pmod(hash(order_id), 5) = {stop - 1}")}
+        before = incremental.read_master(spark, store).count()
         left[0] = stop
-        if not batch.isEmpty():
-            with pytest.raises(InterruptedError):
-                incremental.merge_batch(spark, store, "purchases", batch, stop)
-            incremental.merge_batch(spark, store, "purchases", batch, stop)
-    left[0] = 5
-    with pytest.raises(InterruptedError):
-        incremental.merge_batch(spark, store, "purchases", t["purchases"], 6)
-    # Another table's merge comes before the retry.
-    incremental.merge_batch(spark, store, "shoppers", t["shoppers"].limit(0), 1)
-    incremental.merge_batch(spark, store, "purchases", t["purchases"], 6)
+        with pytest.raises(InterruptedError):
+            incremental.merge_batch(spark, store, batch, stop)
+        if stop < 5:
+            assert incremental.read_master(spark, store).count() == before
+        incremental.merge_batch(spark, store, batch, stop)
     _check(incremental.read_features(spark, store))
 
 
+def test_a_small_batch_reads_only_its_own_splits(spark, tmp_path):
+    store = incremental.OrderStore(spark, str(tmp_path / "store"))
+    t = hand_tables(spark)
+    incremental.merge_batch(spark, store.path, {name: t[name] for name in incremental.ORDER_TABLES}, 0)
+    one = spark.createDataFrame([("o1",)], "order_id string")
+    rows = store.read_keys("raw/purchases", t["purchases"].schema, 0, one)
+    assert {r.order_id for r in rows.collect()} == {"o1"}
+    split = one.select(store.bucket("order_id")).first()[0]
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert f"= {split})" in plan.split("PartitionFilters: [")[1].split("PushedFilters")[0]
+
+
 def test_orders_count_once_for_each_status_they_had(spark, tmp_path):
-    store = str(tmp_path / "store")
     for i, rows in enumerate([[("a", "shipped"), ("b", "shipped")], [("a", "delivered")], [("a", "shipped"), (None, "shipped")]]):
-        batch = spark.createDataFrame(rows, "order_id string, order_status string")
-        streams._status_delta(spark, store, batch, i)
+        spark.createDataFrame(rows, "order_id string, order_status string").write.parquet(f"{tmp_path}/in/{i}/purchases.parquet")
+    store = str(tmp_path / "store")
+    streams.maintain_status_counts(spark, f"{tmp_path}/in", store, f"{store}/progress")
     got = {r.order_status: (r.orders, r["rows"]) for r in streams.read_status_counts(spark, store).collect()}
     assert got == {"shipped": (2, 4), "delivered": (1, 1)}
 
