@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lapsewatch.functions.timestamps import whole_days
@@ -65,6 +65,36 @@ def point_in_time_features(orders: DataFrame, order_reviews: DataFrame, cutoffs:
     return rows.select("s.cutoff", PERSON, *(f"s.{c}" for c in [*FORECAST_FEATURES, "bought_again"]))
 
 
+def spend_after(orders: DataFrame, cutoffs: list[datetime], horizon_days: int = 180) -> DataFrame:
+    """Per cutoff and person, what their orders from it until ``horizon_days`` later were paid with; no row without such orders."""
+    ahead = F.filter(F.array(*map(_moment, cutoffs)), lambda at: (F.col(TS) >= at) & (
+        F.col(TS) < at + F.expr(f"INTERVAL {int(horizon_days)} DAY")))
+    return (orders.where(F.col(PERSON).isNotNull()).select(PERSON, "payment_value", F.explode(ahead).alias("cutoff"))
+            .groupBy("cutoff", PERSON).agg(F.sum("payment_value").alias("spend")))
+
+
+def score_bands(scored: DataFrame, score: str, date: str = "cutoff") -> DataFrame:
+    """How the scores of each ``date`` spread over ten bands that hold a tenth each at the earliest date.
+
+    One row per date and band, empty bands too. ``psi`` is the date's distance from the earliest one, as in ``feature_drift``.
+    """
+    first = scored.agg(F.min(date)).scalar()
+    cells = scored.select(date, F.lit(score).alias("feature"), F.col(score).alias("value"))
+    bounds = baseline_bounds(cells.where(F.col(date) == first)).select("bounds").scalar()
+    band = F.size(F.filter("bounds", lambda b: b < F.col("value")))
+    counted = (cells.withColumn("bounds", bounds).groupBy(date, band.alias("band"))
+               .agg(F.count("*").alias("persons"), F.avg("value").alias("mean_score")))
+    # From here on at most ten rows per date.
+    every = counted.select(date).distinct().withColumn("band", F.explode(F.sequence(F.lit(0), F.lit(BINS - 1))))
+    full = every.join(counted, [date, "band"], "left").withColumn("persons", F.coalesce("persons", F.lit(0)))
+    share = F.col("persons") / F.sum("persons").over(Window.partitionBy(date))
+    full = full.withColumn("share", share)
+    base = F.greatest(F.first("share").over(Window.partitionBy("band").orderBy(date)), F.lit(LEAST_SHARE))
+    now = F.greatest("share", F.lit(LEAST_SHARE))
+    return full.withColumn("term", (now - base) * F.ln(now / base)).select(
+        date, "band", "persons", "share", "mean_score", F.sum("term").over(Window.partitionBy(date)).alias("psi"))
+
+
 def baseline_bounds(values: DataFrame) -> DataFrame:
     """Per ``feature`` nine bounds: the smallest ``value`` with at least k tenths of the non-null values at or below it."""
     counted = values.where("value is not null").groupBy("feature", "value").agg(F.count("*").alias("n"))

@@ -111,3 +111,47 @@ def test_requested_explanations_do_not_depend_on_the_others(spark, sf0001):
 def test_forecast_ranks_buyers_above_others(spark, sf001):
     reports = forecast_jobs.run_repeat_forecast_job(spark, sf001, trees=5)
     assert len(reports["cutoffs"]) == 5 and reports["roc_auc"][0]["roc_auc"] > 0.5
+
+
+def test_probabilities_are_the_best_rising_function_of_the_scores(spark, sf0001):
+    rows = forecast_jobs.calibrated_repeat_forecast(spark, sf0001, trees=5).collect()
+    fitted = sorted((r.score, r.actual, r.probability) for r in rows if r.cutoff == datetime(2023, 1, 1))
+    scores = sorted({s for s, _, _ in fitted})
+    # Shares of neighbouring scores are merged until none is below the one before it.
+    blocks = []
+    for score in scores:
+        blocks.append([[score], [a for s, a, _ in fitted if s == score]])
+        while len(blocks) > 1 and np.mean(blocks[-2][1]) >= np.mean(blocks[-1][1]):
+            last = blocks.pop()
+            blocks[-1] = [blocks[-1][0] + last[0], blocks[-1][1] + last[1]]
+    level = {score: np.mean(actual) for own, actual in blocks for score in own}
+    assert all(p == pytest.approx(level[s], abs=1e-12) for s, _, p in fitted)
+    later = [r for r in rows if r.cutoff == datetime(2023, 7, 1)]
+    assert later and all(r.probability == pytest.approx(np.interp(r.score, scores, [level[s] for s in scores]), abs=1e-9) for r in later)
+    assert set(forecast_jobs.run_calibrated_forecast_job(spark, sf0001, trees=5)) == {"mean_probability", "actual_share", "model_path"}
+
+
+def test_spend_forecast_adds_up_over_the_fitted_rows(spark, sf0001):
+    rows = forecast_jobs.spend_forecast_training(spark, sf0001, trees=5)
+    assert dict(rows.dtypes)["actual_spend"] == "decimal(28,2)"
+    sums = rows.where("cutoff < '2023-07-01'").agg(F.sum("actual_spend"), F.sum("predicted_spend")).first()
+    assert sums[0] > 0 and sums[1] == pytest.approx(float(sums[0]), rel=1e-6)
+    assert rows.where("predicted_spend is null or predicted_spend < 0 or actual_spend < 0").isEmpty()
+    bought = forecast_jobs.forecast_training_set(spark, sf0001).where("bought_again = 0").join(rows, ["cutoff", "customer_unique_id"])
+    assert bought.where("actual_spend != 0").isEmpty()
+    assert forecast_jobs.run_spend_forecast_job(spark, sf0001, trees=5)["rows"] > 0
+
+
+def test_score_bands_equal_a_plain_count(spark, sf0001):
+    days = {1: [0.1] * 5 + [0.2] * 6 + [0.9], 2: [0.05, 0.2, 0.95, 0.95]}
+    got = forecast.score_bands(spark.createDataFrame([(d, s) for d, own in days.items() for s in own], "day int, score double"), "score", "day").collect()
+    first = sorted(days[1])
+    bounds = [first[math.ceil(k * len(first) / 10) - 1] for k in range(1, 10)]
+    for day, own in days.items():
+        counts = np.bincount([sum(b < s for b in bounds) for s in own], minlength=10)
+        bands = sorted((r for r in got if r.day == day), key=lambda r: r.band)
+        assert [r.persons for r in bands] == counts.tolist()
+        s, b = (np.maximum(np.bincount([sum(b < v for b in bounds) for v in o], minlength=10) / len(o), 0.0001) for o in (own, days[1]))
+        assert all(r.psi == pytest.approx(float(((s - b) * np.log(s / b)).sum()), abs=1e-12) for r in bands)
+    monthly = forecast_jobs.prediction_drift(spark, sf0001, trees=5).collect()
+    assert len(monthly) == 70 and all(r.psi == 0 for r in monthly if r.scored_at == datetime(2023, 7, 1))

@@ -7,8 +7,11 @@ from lapsewatch.plans import cohort_jobs as cj
 from lapsewatch.plans import feature_jobs as fj
 from lapsewatch.plans import forecast_jobs as fcj
 from lapsewatch.plans import model_jobs as mj
+from lapsewatch.plans import offer_jobs as offj
 from lapsewatch.plans import order_jobs as oj
 from lapsewatch.plans import profile_jobs as pj
+from lapsewatch.plans import quarantine_jobs as qj
+from lapsewatch.plans import review_jobs as rj
 from lapsewatch.plans import stream_jobs as sj
 
 from conftest import assert_same_rows, duck_for
@@ -32,6 +35,8 @@ CASES = [
     (sj.streaming_status_counts, sj.STREAMING_STATUS_COUNTS_SQL),
     (cj.monthly_cohort_retention, cj.MONTHLY_COHORT_RETENTION_SQL),
     (fcj.forecast_training_set, fcj.FORECAST_TRAINING_SET_SQL), (catj.category_repeat_rates, catj.CATEGORY_REPEAT_RATES_SQL),
+    (qj.raw_record_quarantine, qj.RAW_RECORD_QUARANTINE_SQL), (rj.review_complaint_words, rj.REVIEW_COMPLAINT_WORDS_SQL),
+    (offj.next_category_offers, offj.NEXT_CATEGORY_OFFERS_SQL),
 ]
 
 
