@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -52,7 +53,21 @@ def as_text(samples: Column) -> Column:
     return F.coalesce(F.concat(*(F.lpad(F.lower(F.hex(samples[k])), 8, "0") for k in range(SAMPLES))), F.lit(""))
 
 
-def compare_with_next(docs: DataFrame, parts: int = 2000) -> DataFrame:
+def id_ranges(docs: DataFrame, parts: int) -> Column:
+    """A number for each row that rises with ``doc_id``: about ``parts`` ranges of ids with equally many rows each.
+
+    The ranges' bounds are quantiles, so ids may lie as far apart as they like.
+    """
+    side = max(2, math.isqrt(parts))
+    cuts = docs.agg(F.percentile_approx("doc_id", [k / side**2 for k in range(1, side**2)], 10 * side**2)).first()[0] or [0]
+    lists = [F.split(F.lit(",".join(map(str, some))), ",").cast("array<bigint>") for some in (cuts[side - 1::side], cuts)]
+    # First among every side-th bound, then among those between two of them.
+    below = lambda bounds: F.size(F.filter(bounds, lambda bound: bound < F.col("doc_id")))
+    block = below(lists[0]) * side
+    return F.when(F.col("doc_id").isNotNull(), block + below(F.slice(lists[1], block + 1, side - 1)))
+
+
+def compare_with_next(docs: DataFrame, parts: int | None = None) -> DataFrame:
     """Fingerprint every text, an edited version of it, and compare both with it and with the next text.
 
     The next document has the next smaller ``doc_id``; after the smallest comes the greatest. The edited text
@@ -60,13 +75,11 @@ def compare_with_next(docs: DataFrame, parts: int = 2000) -> DataFrame:
     must be an integer that is neither null nor repeated. Returns ``doc_id``, ``n_chars``, ``edited_sha256``, ``fingerprint``,
     ``edited_fingerprint``, ``near_edited`` and ``near_next``.
 
-    Texts move once: they are dealt to ``parts`` ranges of ids, and each range gets a copy of the first text
-    of the following one. Only the greatest id of each range is broadcast.
+    Texts move once: they are dealt to ``parts`` ranges of ids (16 for each shuffle partition), and each range gets
+    a copy of the first text of the following one. Only the greatest id of each range is broadcast.
     """
     own = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    low, high = own.agg(F.min("doc_id"), F.max("doc_id")).first()
-    width = max(1, -(-((high or 0) - (low or 0) + 1) // parts))
-    part = F.floor((F.col("doc_id") - F.lit(low or 0)) / width)
+    part = id_ranges(docs, parts or 16 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     tops = own.groupBy(part.alias("part")).agg(F.max("doc_id").alias("doc_id"))
     above = F.lead("part").over(Window.orderBy("part"))
     lowest = F.min("part").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))

@@ -132,6 +132,13 @@ def test_fingerprints_follow_weighted_likeness(docs):
     assert got[1].near_next > 0.8 and got[9].near_edited > 0.5 and got[5].near_next == 1
 
 
+def test_id_ranges_hold_equally_many_rows_however_far_ids_lie_apart(spark):
+    far = spark.createDataFrame([(-2**63,), (2**63 - 1,), *((i,) for i in range(1000))], "doc_id long")
+    rows = far.withColumn("part", fingerprints.id_ranges(far, 25)).orderBy("doc_id").collect()
+    parts = [r.part for r in rows]
+    assert parts == sorted(parts) and max(parts.count(p) for p in set(parts)) <= 60 and len(set(parts)) == 25
+
+
 def test_fingerprints_tell_many_words_apart(spark):
     span = lambda low, high: " ".join(f"w{k}" for k in range(low, high))
     long = spark.createDataFrame([(2, span(0, 4000)), (1, span(4000, 8000)), (0, span(6000, 10_000))], "doc_id long, text string")
