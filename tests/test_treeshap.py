@@ -83,6 +83,19 @@ def test_gbt_attributions_match_brute_force_and_model(spark, small_model):
     assert abs(tables.base_value - sum(_expected_value(t, [0, 0, 0], set()) for t in trees)) < 1e-9
 
 
+@pytest.mark.parametrize("most", [1, 20, 1024])
+def test_range_tables_equal_the_leaf_tables(spark, small_model, most):
+    trees = treeshap.gbt_trees(spark, models.tree_stage(small_model[1]), scale=2.0)
+    leaves = treeshap.build_leaf_tables(trees, 3)
+    ranges = treeshap.build_range_tables(leaves, most)
+    edges = np.array([n.threshold for t in trees for n in t if n.left >= 0])
+    x = np.random.default_rng(1).choice(np.concatenate([edges, edges + 1e-6, [-1.0, -9.0, 9.0]]), (3000, 3))
+    assert np.allclose(treeshap.attributions(ranges, x), treeshap.shap_matrix(leaves, x), atol=1e-12)
+    if most == 1024:
+        # A row looks up no more tables than there are trees.
+        assert len(ranges.contrib) <= len(trees)
+
+
 def test_model_scores_after_save_and_load(spark, small_model, tmp_path):
     df, model = small_model
     models.save_model(model, ["a", "b", "c"], str(tmp_path / "m"))
