@@ -96,6 +96,11 @@ def test_range_tables_equal_the_leaf_tables(spark, small_model, most):
         assert len(ranges.contrib) <= len(trees)
 
 
+def test_a_fit_spreads_its_rows(spark):
+    rows = spark.range(400_000).select(F.col("id").cast("string").alias(models.KEY), F.rand(1).alias("a"))
+    assert models._stable_layout(rows, None, ["a"]).rdd.getNumPartitions() == 3
+
+
 def test_model_scores_after_save_and_load(spark, small_model, tmp_path):
     df, model = small_model
     models.save_model(model, ["a", "b", "c"], str(tmp_path / "m"))
