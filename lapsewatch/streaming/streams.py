@@ -17,12 +17,17 @@ from lapsewatch.sources.schemas import RAW_SCHEMAS
 from lapsewatch.streaming import incremental
 
 
-def table_stream(spark: SparkSession, data_dir: str, table: str, files_per_batch: int = 1) -> DataFrame:
+#: What a batch reads of each table at most. A batch costs many small jobs and a look at the store
+#: whatever its size, so small files that wait together are merged together.
+BATCH_BYTES = 2 << 30
+
+
+def table_stream(spark: SparkSession, data_dir: str, table: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """The raw table as a stream over ``<table>.parquet``, a file or a folder of part files, in
     ``data_dir`` or in the folders of its deliveries."""
     file = f"{table}.parquet"
     return (spark.readStream.schema(RAW_SCHEMAS[table])
-            .option("maxFilesPerTrigger", files_per_batch)
+            .option("maxBytesPerTrigger", batch_bytes)
             .parquet(f"{data_dir.rstrip('/')}/{{{file},*/{file}}}"))
 
 

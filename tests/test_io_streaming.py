@@ -90,6 +90,16 @@ def test_status_stream_restarts_without_double_counting(spark, sf0001, tmp_path)
     assert_same_rows(out, duck_for(sf0001), stream_jobs.STREAMING_STATUS_COUNTS_SQL)
 
 
+def test_files_that_wait_together_are_merged_together(spark, sf0001, tmp_path):
+    for name, table in read_raw_tables(spark, sf0001, incremental.ORDER_TABLES).items():
+        table.repartition(5).write.parquet(f"{tmp_path}/{name}.parquet")
+    store = str(tmp_path / "s")
+    got = stream_jobs.streaming_order_master(spark, str(tmp_path), store)
+    assert incremental.OrderStore(spark, store).last_batch() == 0
+    want = order_jobs.order_master(spark, sf0001)
+    assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
+
+
 def test_streamed_master_and_features_equal_batch(spark, sf0001, tmp_path):
     store = str(tmp_path / "s")
     master = stream_jobs.streaming_order_master(spark, sf0001, store, f"{store}/ckpt")
