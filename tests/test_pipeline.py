@@ -99,3 +99,16 @@ def test_features_follow_new_orders_in_one_session(spark, tmp_path):
     t["purchases"].where("order_id not in ('o1', 'o2', 'o3')").write.mode("append").parquet(f"{tmp_path}/purchases.parquet")
     _check(feature_jobs.load_features(spark, str(tmp_path)))
     assert before < len(HAND_FEATURES)
+
+
+def test_features_read_the_master_once(spark, sf0001):
+    master = feature_jobs.load_master(spark, sf0001)
+    seen = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    features.build_customer_features(master.mapInArrow(count, master.schema)).collect()
+    assert seen.value == master.count()
