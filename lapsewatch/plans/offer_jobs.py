@@ -30,10 +30,13 @@ def category_likeness(baskets: DataFrame) -> DataFrame:
 
 def best_offers(baskets: DataFrame) -> DataFrame:
     """For each set of categories, the category outside it that is most like one inside; ties go to the lowest names."""
-    choices = (baskets.select("bought", F.explode("bought").alias("because_of")).join(category_likeness(baskets), "because_of")
-               .where(~F.array_contains("bought", F.col("offered_category"))))
-    best = F.min(F.struct((-F.col("likeness")).alias("minus"), "offered_category", "because_of")).alias("best")
-    return choices.groupBy("bought").agg(best).select(
+    # Each category's likest ones in order, so that a set takes the first it lacks and not a row for every other category.
+    item = F.struct((-F.col("likeness")).alias("minus"), "offered_category", "because_of")
+    likest = category_likeness(baskets).groupBy("because_of").agg(F.sort_array(F.collect_list(item)).alias("likest"))
+    choices = (baskets.select("bought", F.explode("bought").alias("because_of")).join(likest, "because_of")
+               .select("bought", F.get(F.filter("likest", lambda c: ~F.array_contains("bought", c["offered_category"])), F.lit(0)).alias("choice"))
+               .where("choice is not null"))
+    return choices.groupBy("bought").agg(F.min("choice").alias("best")).select(
         "bought", "best.offered_category", "best.because_of", (-F.col("best.minus")).alias("likeness"))
 
 

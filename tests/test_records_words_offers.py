@@ -31,3 +31,12 @@ def test_offers_follow_the_likest_category(spark):
     # a has 9 buyers, b 3 and c 1.
     assert got == {("a",): ("b", "a", round(3 / 27 ** 0.5, 9)), ("a", "b"): ("c", "a", round(1 / 3, 9)),
                    ("a", "c"): ("b", "a", round(3 / 27 ** 0.5, 9))}
+
+
+def test_offers_among_many_categories_equal_a_plain_search(spark):
+    sets = [[f"c{i:02}", f"c{j:02}"] for i in range(12) for j in range(i + 1, 12) if (i * j) % 5 != 1]
+    baskets = spark.createDataFrame([(s, 1 + k % 4) for k, s in enumerate(sets)], "bought array<string>, persons long")
+    likeness = {(r.because_of, r.offered_category): r.likeness for r in offer_jobs.category_likeness(baskets).collect()}
+    want = {tuple(s): min((-v, offered, because) for (because, offered), v in likeness.items() if because in s and offered not in s) for s in sets}
+    got = {tuple(r.bought): (-r.likeness, r.offered_category, r.because_of) for r in offer_jobs.best_offers(baskets).collect()}
+    assert got == want
