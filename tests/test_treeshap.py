@@ -3,7 +3,10 @@ from math import factorial
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
 
 from lapsewatch.operators import explain, models, treeshap
@@ -101,6 +104,33 @@ def test_a_fit_spreads_its_rows(spark):
     assert models._stable_layout(rows, None, ["a"]).rdd.getNumPartitions() == 3
 
 
+def test_a_fit_has_no_more_tasks_than_cores(spark):
+    rows = spark.range(1_200_000).select(F.col("id").cast("string").alias(models.KEY), F.rand(1).alias("a"))
+    assert models._stable_layout(rows, None, ["a"]).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+
+
+@pytest.mark.parametrize("logistic", [True, False])
+def test_trees_equal_those_of_mllib(spark, logistic):
+    rng = np.random.default_rng(5)
+    x = np.column_stack([rng.gamma(2.0, 50.0, 1500), rng.integers(0, 6, 1500), rng.normal(size=1500) ** 2])
+    y = x[:, 0] / 90 + x[:, 1] * x[:, 2] + rng.normal(size=1500)
+    y = (y > 5).astype(float) if logistic else y
+    df = spark.createDataFrame([(f"k{i}", *map(float, row), float(t), 1.0 + 3 * (i % 2)) for i, (row, t) in enumerate(zip(x, y))],
+                               f"{models.KEY} string, a double, b double, c double, y double, w double")
+    # Two levels only: in nodes of a few rows several splits are equally good, and rounding picks one.
+    settings = dict(featuresCol="features", labelCol="y", maxIter=6, maxDepth=2, stepSize=0.05, seed=42, maxBins=256)
+    if logistic:
+        own, plain = models.train_repeat_model(df, ["a", "b", "c"], "y", "w", max_iter=6, max_depth=2, partitions=2), GBTClassifier(weightCol="w", **settings)
+    else:
+        own, plain = models.train_clv_model(df, ["a", "b", "c"], "y", max_iter=6, max_depth=2, partitions=2), GBTRegressor(**settings)
+    known = plain.fit(VectorAssembler(inputCols=["a", "b", "c"], outputCol="features").transform(df).coalesce(1))
+    trees, expected = (treeshap.gbt_trees(spark, m, scale=1.0) for m in (models.tree_stage(own), known))
+    for tree, other in zip(trees, expected, strict=True):
+        for node, same in zip(tree, other, strict=True):
+            assert (node.node_id, node.left, node.right, node.feature) == (same.node_id, same.left, same.right, same.feature)
+            assert np.allclose([node.threshold, node.cover, node.value], [same.threshold, same.cover, same.value], atol=1e-9)
+
+
 def test_model_scores_after_save_and_load(spark, small_model, tmp_path):
     df, model = small_model
     models.save_model(model, ["a", "b", "c"], str(tmp_path / "m"))
