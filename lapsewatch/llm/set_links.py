@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -14,6 +14,9 @@ from lapsewatch.llm.components import connected_components
 from lapsewatch.llm.storage import keep
 from lapsewatch.llm.words import SPACED, hash_words, mix, runs_of, text_chunks
 
+#: Members of a bucket up to which comparing them all moves less than listing their differences.
+_FEW = 8
+
 
 def set_digest(shingles: np.ndarray) -> bytes | None:
     """128 bits that tell shingle sets apart; None for an empty one."""
@@ -54,19 +57,26 @@ def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 def _between_groups(members: DataFrame, groups: DataFrame, links: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Pairs (a, b) of one band but different groups; every link between such classes is among them.
 
-    Copies of one text share most shingles, so they are told apart by their differences from the band's
-    most linked class, its centre. Two classes of which one is not linked with the centre can only be linked
-    if their differences overlap by a number that follows from the sizes, and so share one of the first few
-    in any fixed order. The rarest around the centre come first. Edited copies then meet only those with
-    the same edits, and not a whole group.
+    A few members are paired as they are. In larger bands, copies of one text share most shingles, so they
+    are told apart by their differences from the band's most linked class, its centre. Two classes of which
+    one is not linked with the centre can only be linked if their differences overlap by a number that
+    follows from the sizes, and so share one of the first few in any fixed order. The rarest around the
+    centre come first. Edited copies then meet only those with the same edits, and not a whole group.
     """
     of_band = members.join(groups, "node", "left").withColumn("group", F.coalesce("component", "node")).drop("component")
     ties = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("ties"))
     # The two members of a smaller band have met.
     centres = of_band.join(ties, "node", "left").groupBy("band").agg(
         F.min(F.struct((-F.coalesce("ties", F.lit(0))).alias("ties"), F.col("node").alias("centre"), F.col("group").alias("centre_group"))).alias("c"),
-        F.min("group").alias("g"), F.max("group").alias("h"), F.count("*").alias("size")).where("g != h and size > 2").select("band", "c.centre", "c.centre_group")
-    around = of_band.join(centres, "band").where("node != centre").select("centre", "centre_group", "node", "group", "n").distinct()
+        F.min("group").alias("g"), F.max("group").alias("h"), F.count("*").alias("size")).where("g != h and size > 2").select("band", "c.centre", "c.centre_group", "size")
+    centres = keep(centres, "centres")
+    # All have met the head.
+    few = of_band.where("node != head").join(centres.where(F.col("size") <= _FEW).select("band"), "band").groupBy("band").agg(
+        F.collect_list(F.struct("node", "group", "n")).alias("met"))
+    few = few.select("met", F.explode("met").alias("x")).select("x", F.explode("met").alias("y")).where(
+        f"x.node > y.node and x.group != y.group and 100 * least(x.n, y.n) >= {percent} * greatest(x.n, y.n)").select(
+        F.col("x.node").alias("a"), F.col("y.node").alias("b"))
+    around = of_band.join(centres.where(F.col("size") > _FEW), "band").where("node != centre").select("centre", "centre_group", "node", "group", "n").distinct()
     gap, ratio, near = (100 - percent) / (100 + percent), (100 - percent) / percent, 1e-9
     apart = (around.join(sets.select(F.col("doc_id").alias("node"), F.col("shingles").alias("x")), "node")
              .join(sets.select(F.col("doc_id").alias("centre"), F.col("shingles").alias("y")), "centre")
@@ -78,8 +88,8 @@ def _between_groups(members: DataFrame, groups: DataFrame, links: DataFrame, set
 
     # Differences that no other class around the centre has come first, and cannot be shared: a number stands for them.
     items = apart.select("centre", "node", F.explode("items").alias("item"))
-    shared = items.groupBy("centre", "item").agg(F.count("*").alias("uses")).where("uses > 1")
-    rarest = items.join(shared, ["centre", "item"]).groupBy("centre", "node").agg(
+    uses = F.count("*").over(Window.partitionBy("centre", "item"))
+    rarest = items.withColumn("uses", uses).where("uses > 1").groupBy("centre", "node").agg(
         F.sort_array(F.collect_list(F.struct("uses", "item"))).getField("item").alias("items"))
     apart = keep(apart.drop("items").join(rarest, ["centre", "node"], "left").withColumn("alone", F.col("d") - F.coalesce(F.size("items"), F.lit(0))), "rarest")
 
@@ -96,7 +106,7 @@ def _between_groups(members: DataFrame, groups: DataFrame, links: DataFrame, set
         (F.col("group") != F.col("stray_group")) & (F.col("pos") + overlap <= F.col("d")) & (F.col("stray_pos") + overlap <= F.col("stray_d")))
     pairs = met.select("node", F.col("stray_node").alias("other")).unionByName(
         apart.where("not stray and group != centre_group").select("node", F.col("centre").alias("other")))
-    return pairs.select(F.greatest("node", "other").alias("a"), F.least("node", "other").alias("b")).distinct()
+    return pairs.select(F.greatest("node", "other").alias("a"), F.least("node", "other").alias("b")).unionByName(few).distinct()
 
 
 def linked_groups(docs: DataFrame, buckets: DataFrame, size: int, percent: int) -> DataFrame:
@@ -108,12 +118,15 @@ def linked_groups(docs: DataFrame, buckets: DataFrame, size: int, percent: int)
     """
     # A list of ids alone, written first, is small enough to leave the texts where they are.
     involved = keep(buckets.select(F.col("node").alias("doc_id")).distinct(), "involved")
-    sets = keep(_full_sets(docs.select("doc_id", "text").join(involved, "doc_id", "left_semi"), size).dropDuplicates(["doc_id"]), "sets")
+    sets = keep(_full_sets(docs.select("doc_id", "text").join(involved, "doc_id", "left_semi"), size), "sets")
+    # Sets are large, so they are only moved to find repeated ids where there are some.
+    if not sets.groupBy("doc_id").count().where("count > 1").isEmpty():
+        sets = keep(sets.dropDuplicates(["doc_id"]), "sets")
     pairs = buckets.where("node != head.node").where(f"100 * least(n, head.n) >= {percent} * greatest(n, head.n)").select(
         F.col("node").alias("a"), F.col("head.node").alias("b")).distinct()
     links = keep(_linked(pairs, sets, percent), "links")
     groups = connected_components(links)
-    late = keep(_linked(_between_groups(buckets.drop("head"), groups, links, sets, percent), sets, percent), "late")
+    late = keep(_linked(_between_groups(buckets.withColumn("head", F.col("head.node")), groups, links, sets, percent), sets, percent), "late")
     return connected_components(links.unionByName(late)) if not late.isEmpty() else groups
 
 

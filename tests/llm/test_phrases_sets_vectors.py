@@ -10,7 +10,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from lapsewatch.llm import collocations, jaccard_join, jobs, near_dedup, whitening
+from lapsewatch.llm import collocations, jaccard_join, jobs, near_dedup, set_links, whitening
 
 LETTERS = "abcdefghijklmnop"
 
@@ -61,6 +61,22 @@ def test_groups_equal_all_pairs(spark, percent):
     assert got == brute_groups(texts, 4, percent)
 
 
+def test_members_of_small_buckets_are_compared_without_lists_of_differences(spark, monkeypatch):
+    sizes, keep = [], set_links.keep
+
+    def noting(df, name, **kw):
+        kept = keep(df, name, **kw)
+        if name == "differences":
+            sizes.append(kept.count())
+        return kept
+
+    monkeypatch.setattr(set_links, "keep", noting)
+    texts = ["a b c d e", "a b c x y", "a b p x y", "q b p x y", "a b c d z", "a b c w v", "u b c d e"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in jaccard_join.jaccard_groups(docs, 1, 65).collect()}
+    assert got == brute_groups(texts, 1, 65) and sizes == [0]
+
+
 def test_nul_belongs_to_words_in_near_duplicates(spark):
     docs = spark.createDataFrame([(1, "a\0b c d e")], "doc_id long, text string")
     assert near_dedup.near_duplicates(docs, 4).first().n_shingles == 1
