@@ -166,24 +166,20 @@ def _bit(phrases: list[np.ndarray]) -> np.ndarray:
     return out % np.uint64(_FILTER_BITS)
 
 
-def _scan(docs: DataFrame, trie: Trie, frequent: np.ndarray | None) -> DataFrame:
-    """Occurrences of the trie's phrases (``id``; ``next`` null) and of each with the word that follows (``next``).
+def _scan(docs: DataFrame, trie: Trie, frequent: np.ndarray) -> DataFrame:
+    """Occurrences ``n`` of each of the trie's phrases (``id``) with the word that follows (``next``).
 
-    Of the latter there are only those whose last words may be frequent by the filter ``frequent``; without one, none.
+    Left out are those whose last words cannot be frequent by the filter ``frequent``.
     """
     shared = docs.sparkSession.sparkContext.broadcast((frequent, *vars(trie).values()))
-    size, words = len(trie.ids), trie.words
+    words = trie.words
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         frequent, *parts = shared.value
         trie = Trie(*parts)
-        total = np.zeros(size, np.int64)
         for batch in batches:
             for terms, follows, *_ in _terms(batch):
                 at, phrase = trie.find(terms, follows)
-                total += np.bincount(phrase, minlength=size)
-                if frequent is None:
-                    continue
                 after = at + words
                 goes_on = after < len(terms)
                 goes_on[goes_on] = follows[after[goes_on]]
@@ -194,8 +190,6 @@ def _scan(docs: DataFrame, trie: Trie, frequent: np.ndarray | None) -> DataFrame
                 _, first, n = np.unique(mix(phrase.astype(np.uint64) + mix(word)), return_index=True, return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(trie.ids[phrase[first]]), pa.array(word[first].view(np.int64)), pa.array(n)],
                                                  ["id", "next", "n"])
-        seen = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(trie.ids[seen]), pa.nulls(len(seen), pa.int64()), pa.array(total[seen])], ["id", "next", "n"])
 
     return docs.select("text", "lang").mapInArrow(run, "id long, next long, n long").groupBy("id", "next").agg(F.sum("n").alias("n"))
 
@@ -212,24 +206,23 @@ def count_phrases(docs: DataFrame, min_count: int = 10, max_words: int = 3, trie
     """All phrases of 1 to ``max_words`` words that occur ``min_count`` times, and the number of words of each language.
 
     Returns (``lang``, ``words``, ``count``) and (``lang``, ``n``). Level by level, tries of the frequent
-    phrases pass over the texts. They count their phrases, and gather which words follow these how often:
-    a longer phrase can only be frequent if its first words and its last words are, so the tries of the
-    next level hold nothing else. Each trie has about ``trie_phrases`` phrases at most, whatever the size
-    of the corpus; more phrases take more tries, whose counts are put together.
+    phrases pass over the texts and count which words follow these how often: a longer phrase can only be
+    frequent if its first words and its last words are. These are the counts of the next level, so the
+    longest phrases, the most numerous ones, need no tries and no pass of their own. Each trie has about
+    ``trie_phrases`` phrases at most, whatever the size of the corpus; more phrases take more tries.
     """
     words = keep(count_words(docs), "words")
     frequent = words.where(F.col("n") >= min_count)
-    level = keep(frequent.select("lang", F.array("term").alias("terms"), F.array("word").alias("words")), "phrases")
+    level = frequent.select("lang", F.array("term").alias("terms"), F.array("word").alias("words"), F.col("n").alias("count"))
     counted = []
-    for length in range(1, max_words + 1):
+    for length in range(1, max_words):
         level = keep(level.withColumn("id", F.monotonically_increasing_id()), "candidates")
+        counted.append(level)
         tries = -(-level.count() // trie_phrases)
-        frequent_bits = None
-        if length < max_words:
-            marked = np.zeros(_FILTER_BITS, bool)
-            for _, terms in _shards(level, tries, length):
-                marked[_bit(list(terms.T))] = True
-            frequent_bits = np.packbits(marked, bitorder="little")
+        marked = np.zeros(_FILTER_BITS, bool)
+        for _, terms in _shards(level, tries, length):
+            marked[_bit(list(terms.T))] = True
+        frequent_bits = np.packbits(marked, bitorder="little")
         scans = [keep(_scan(docs, build_trie(terms, ids), frequent_bits).where(F.col("n") >= min_count), "scan")
                  for ids, terms in _shards(level, tries, length)]
         if not scans:
@@ -237,13 +230,14 @@ def count_phrases(docs: DataFrame, min_count: int = 10, max_words: int = 3, trie
         found = scans[0]
         for more in scans[1:]:
             found = found.unionByName(more)
-        counted.append(level.join(found.where("next is null"), "id").select("lang", "words", F.col("n").alias("count")))
-        ahead = found.where("next is not null").select("id", F.col("next").alias("term"))
-        level = level.join(ahead, "id").join(frequent.select("term", "word"), "term").select(
-            "lang", F.array_append("terms", F.col("term")).alias("terms"), F.array_append("words", F.col("word")).alias("words"))
-    every = counted[0] if counted else level.select("lang", "words", F.lit(0).cast("long").alias("count")).limit(0)
+        ahead = found.select("id", F.col("next").alias("term"), "n")
+        level = level.drop("count").join(ahead, "id").join(frequent.select("term", "word"), "term").select(
+            "lang", F.array_append("terms", F.col("term")).alias("terms"), F.array_append("words", F.col("word")).alias("words"), F.col("n").alias("count"))
+    else:
+        counted.append(level)
+    every = counted[0].select("lang", "words", "count")
     for more in counted[1:]:
-        every = every.unionByName(more)
+        every = every.unionByName(more.select("lang", "words", "count"))
     return keep(every, "counts"), words.groupBy("lang").agg(F.sum("n").alias("n"))
 
 

@@ -134,6 +134,16 @@ def test_collocations_equal_a_plain_count(spark, trie_phrases):
     assert got == brute_collocations(rows, 6, 50, 15)
 
 
+def test_longest_phrases_take_no_pass_over_the_texts(spark, monkeypatch):
+    lengths, build = [], collocations.build_trie
+    monkeypatch.setattr(collocations, "build_trie", lambda phrases, ids: lengths.append(phrases.shape[1]) or build(phrases, ids))
+    docs = spark.createDataFrame([("en", "new york city " * 3)], "lang string, text string")
+    counts, _ = collocations.count_phrases(docs, 2, 3)
+    assert {" ".join(r.words): r["count"] for r in counts.collect()} == {
+        "new": 3, "york": 3, "city": 3, "new york": 3, "york city": 3, "city new": 2, "new york city": 3, "york city new": 2, "city new york": 2}
+    assert lengths == [1, 2]
+
+
 def test_trie_finds_exactly_its_phrases():
     rng = np.random.default_rng(3)
     phrases = np.unique(rng.zipf(1.3, (60_000, 2)).clip(0, 70_000).astype(np.uint64), axis=0)
