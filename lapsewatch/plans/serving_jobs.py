@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,11 +19,17 @@ FEATURES, REASONS, REPEAT_MODEL, CLV_MODEL = "features", "reasons", "repeat_mode
 
 
 def save_outputs(spark: SparkSession, data_dir: str, out_dir: str, trees: int = TREES) -> None:
-    """Save what serving needs under ``out_dir``: features, reasons and both models. An earlier save is an error."""
+    """Save what serving needs under ``out_dir``: features, reasons and both models. An earlier save is an error.
+
+    A fit is many short jobs that leave cores idle between them, so both models are fitted side by side.
+    """
     load_features(spark, data_dir).write.parquet(f"{out_dir}/{FEATURES}")
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        fits = [pool.submit(inheritable_thread_target(spark)(fit), spark, data_dir, trees) for fit in (repeat_model, clv_model)]
+        repeat, spend = (fit.result().model for fit in fits)
     repeat_explanations(spark, data_dir, trees).select(KEY, "churn_reason").write.parquet(f"{out_dir}/{REASONS}")
-    models.save_model(repeat_model(spark, data_dir, trees).model, REPEAT_MODEL_FEATURES, f"{out_dir}/{REPEAT_MODEL}", spark)
-    models.save_model(clv_model(spark, data_dir, trees).model, CLV_MODEL_FEATURES, f"{out_dir}/{CLV_MODEL}", spark)
+    models.save_model(repeat, REPEAT_MODEL_FEATURES, f"{out_dir}/{REPEAT_MODEL}", spark)
+    models.save_model(spend, CLV_MODEL_FEATURES, f"{out_dir}/{CLV_MODEL}", spark)
 
 
 def serve_outputs(spark: SparkSession, out_dir: str) -> DataFrame:

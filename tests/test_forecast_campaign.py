@@ -4,6 +4,7 @@ import math
 import os
 import subprocess
 import sys
+import threading
 from datetime import datetime, timedelta
 from decimal import Decimal
 
@@ -93,6 +94,21 @@ def test_a_second_application_serves_from_saved_files_alone(spark, sf0001, tmp_p
         serving_jobs.serve_outputs(spark, str(tmp_path / "nothing"))
 
 
+def test_both_models_are_fitted_side_by_side(spark, sf0001, tmp_path, monkeypatch):
+    both_started = threading.Barrier(2, timeout=120)
+
+    def meeting(fit):
+        def run(*args):
+            both_started.wait()
+            return fit(*args)
+        return run
+
+    for name in ("repeat_model", "clv_model"):
+        monkeypatch.setattr(serving_jobs, name, meeting(getattr(serving_jobs, name)))
+    serving_jobs.save_outputs(spark, sf0001, str(tmp_path / "saved"), trees=3)
+    assert serving_jobs.serve_outputs(spark, str(tmp_path / "saved")).count() > 0
+
+
 def test_requested_explanations_do_not_depend_on_the_others(spark, sf0001):
     ids = [r[0] for r in explain_jobs.load_features(spark, sf0001).select("customer_unique_id").limit(3).collect()]
 
